@@ -60,22 +60,24 @@ def best_price(
                 -a / (2.0 * slope) - weight * comp / (2.0 * (F.lit(1.0) - weight)),
             )
         )
-
-    def scored(c: Column) -> Column:
-        p = F.least(F.greatest(c, lo), hi)
-        q = demand(p, forecast, slope, base)
-        return F.when(
-            c.isNotNull(),
-            F.struct(
-                objective(p, q, comp, weight).alias("obj"),
-                (-F.abs(p - p0)).alias("near"),
-                (-p).alias("low"),
-                p.alias("price"),
-                q.alias("demand"),
-            ),
-        )
-
-    ranked = F.array_max(F.filter(F.array(*[scored(c) for c in candidates]), lambda s: s.isNotNull()))
+    # Staged through arrays so each candidate's price is computed once and
+    # referenced by name, keeping the expression small.
+    known = F.filter(F.array(*candidates), lambda c: c.isNotNull())
+    clamped = F.transform(known, lambda c: F.least(F.greatest(c, lo), hi))
+    with_demand = F.transform(
+        clamped, lambda p: F.struct(p.alias("p"), demand(p, forecast, slope, base).alias("q"))
+    )
+    scored = F.transform(
+        with_demand,
+        lambda s: F.struct(
+            objective(s["p"], s["q"], comp, weight).alias("obj"),
+            (-F.abs(s["p"] - p0)).alias("near"),
+            (-s["p"]).alias("low"),
+            s["p"].alias("price"),
+            s["q"].alias("demand"),
+        ),
+    )
+    ranked = F.array_max(scored)
     ok = (lo <= hi) & p0.isNotNull() & forecast.isNotNull() & slope.isNotNull()
     return F.when(
         ok,

@@ -56,52 +56,87 @@ def sufficient_statistics(rows: DataFrame, with_weather: bool) -> DataFrame:
 
 
 def _node_struct(t: Column, center: Column, scale: Column, pr: ElasticityPriors, weather: bool) -> Column:
-    """Posterior quantities at one grid node ``log sigma = center + scale * t``."""
+    """Posterior quantities at one grid node ``log sigma = center + scale * t``.
+
+    Built in stages (node, matrix, inverse, weight): each stage reads named
+    fields of the previous one, so no subexpression is repeated.
+    """
     n = F.col("n").cast("double")
-    log_sigma = center + scale * t
-    sigma = F.exp(log_sigma)
-    tau = F.exp(-2.0 * log_sigma)
-    la, lb = 1.0 / pr.alpha_sd**2, 1.0 / pr.beta_sd**2
-    va = la * pr.alpha_mean + tau * F.col("s_y")
-    vb = lb * pr.beta_mean + tau * F.col("s_py")
-    if not weather:
-        det, i00, i01, i11 = sym2_inverse(la + tau * n, tau * F.col("s_p"), lb + tau * F.col("s_pp"))
-        ma = i00 * va + i01 * vb
-        mb = i01 * va + i11 * vb
-        mg = F.lit(0.0)
-        quad = tau * F.col("s_yy") - (va * ma + vb * mb)
-        var_b = i11
-    else:
-        lg = 1.0 / pr.gamma_sd**2
-        vg = lg * pr.gamma_mean + tau * F.col("s_sy")
-        det, i00, i01, i02, i11, i12, i22 = sym3_inverse(
-            la + tau * n,
-            tau * F.col("s_p"),
-            tau * F.col("s_s"),
-            lb + tau * F.col("s_pp"),
-            tau * F.col("s_ps"),
-            lg + tau * F.col("s_ss"),
+    la, lb, lg = 1.0 / pr.alpha_sd**2, 1.0 / pr.beta_sd**2, 1.0 / pr.gamma_sd**2
+    ls = center + scale * t
+    node = F.struct(ls.alias("ls")).withField("tau", F.exp(-2.0 * ls))
+
+    def matrix(e: Column) -> Column:
+        tau = e["tau"]
+        fields = [
+            e["ls"].alias("ls"),
+            tau.alias("tau"),
+            (la + tau * n).alias("a"),
+            (tau * F.col("s_p")).alias("b"),
+            (lb + tau * F.col("s_pp")).alias("d"),
+            (la * pr.alpha_mean + tau * F.col("s_y")).alias("va"),
+            (lb * pr.beta_mean + tau * F.col("s_py")).alias("vb"),
+        ]
+        if weather:
+            fields += [
+                (tau * F.col("s_s")).alias("c"),
+                (tau * F.col("s_ps")).alias("e"),
+                (lg + tau * F.col("s_ss")).alias("f"),
+                (lg * pr.gamma_mean + tau * F.col("s_sy")).alias("vg"),
+            ]
+        return F.struct(*fields)
+
+    def inverse(e: Column) -> Column:
+        if weather:
+            det, i00, i01, i02, i11, i12, i22 = sym3_inverse(e["a"], e["b"], e["c"], e["d"], e["e"], e["f"])
+            return F.struct(
+                e["ls"].alias("ls"), e["tau"].alias("tau"), e["va"].alias("va"), e["vb"].alias("vb"),
+                e["vg"].alias("vg"), det.alias("det"), i00.alias("i00"), i01.alias("i01"), i02.alias("i02"),
+                i11.alias("i11"), i12.alias("i12"), i22.alias("i22"),
+            )
+        det, i00, i01, i11 = sym2_inverse(e["a"], e["b"], e["d"])
+        return F.struct(
+            e["ls"].alias("ls"), e["tau"].alias("tau"), e["va"].alias("va"), e["vb"].alias("vb"),
+            det.alias("det"), i00.alias("i00"), i01.alias("i01"), i11.alias("i11"),
         )
-        ma = i00 * va + i01 * vb + i02 * vg
-        mb = i01 * va + i11 * vb + i12 * vg
-        mg = i02 * va + i12 * vb + i22 * vg
-        quad = tau * F.col("s_yy") - (va * ma + vb * mb + vg * mg)
-        var_b = i11
-    log_w = (
-        -(n - 1.0) * log_sigma
-        - 0.5 * F.log(det)
-        - 0.5 * quad
-        - sigma * sigma / (2.0 * pr.sigma_scale**2)
-    )
-    return F.struct(
-        log_sigma.alias("ls"),
-        sigma.alias("sigma"),
-        log_w.alias("lw"),
-        ma.alias("ma"),
-        mb.alias("mb"),
-        mg.alias("mg"),
-        var_b.alias("vb"),
-    )
+
+    def means(e: Column) -> Column:
+        if weather:
+            ma = e["i00"] * e["va"] + e["i01"] * e["vb"] + e["i02"] * e["vg"]
+            mb = e["i01"] * e["va"] + e["i11"] * e["vb"] + e["i12"] * e["vg"]
+            mg = e["i02"] * e["va"] + e["i12"] * e["vb"] + e["i22"] * e["vg"]
+        else:
+            ma = e["i00"] * e["va"] + e["i01"] * e["vb"]
+            mb = e["i01"] * e["va"] + e["i11"] * e["vb"]
+            mg = F.lit(0.0)
+        fields = [e[k].alias(k) for k in ("ls", "tau", "va", "vb", "det", "i11")]
+        if weather:
+            fields.append(e["vg"].alias("vg"))
+        return F.struct(*fields, ma.alias("ma"), mb.alias("mb"), mg.alias("mg"))
+
+    def weight(e: Column) -> Column:
+        vm = e["va"] * e["ma"] + e["vb"] * e["mb"]
+        if weather:
+            vm = vm + e["vg"] * e["mg"]
+        quad = e["tau"] * F.col("s_yy") - vm
+        sigma = F.exp(e["ls"])
+        log_w = (
+            -(n - 1.0) * e["ls"]
+            - 0.5 * F.log(e["det"])
+            - 0.5 * quad
+            - F.exp(2.0 * e["ls"]) / (2.0 * pr.sigma_scale**2)
+        )
+        return F.struct(
+            e["ls"].alias("ls"),
+            sigma.alias("sigma"),
+            log_w.alias("lw"),
+            e["ma"].alias("ma"),
+            e["mb"].alias("mb"),
+            e["mg"].alias("mg"),
+            e["i11"].alias("vb"),
+        )
+
+    return node, [matrix, inverse, means, weight]
 
 
 def _weighted(nodes: Column, value) -> Column:
@@ -125,10 +160,13 @@ def posterior_moments(stats: DataFrame, priors: ElasticityPriors, with_weather:
     s0 = F.sqrt(F.greatest(rss / F.greatest(n - 2.0, F.lit(1.0)), F.lit(1e-6)))
     df = stats.withColumn("_c", F.log(s0)).withColumn("_h", 1.0 / F.sqrt(2.0 * n))
     for idx, (t_lo, t_hi, k) in enumerate(_PASSES):
+        stages = _node_struct(F.lit(0.0), F.col("_c"), F.col("_h"), priors, with_weather)[1]
         nodes = F.transform(
             _grid(t_lo, t_hi, k),
-            lambda t: _node_struct(t, F.col("_c"), F.col("_h"), priors, with_weather),
+            lambda t: _node_struct(t, F.col("_c"), F.col("_h"), priors, with_weather)[0],
         )
+        for stage in stages:
+            nodes = F.transform(nodes, stage)
         df = df.withColumn("_nodes", nodes)
         if idx < len(_PASSES) - 1:
             mean_ls = _weighted(F.col("_nodes"), lambda e: e["ls"])

@@ -65,18 +65,16 @@ def pricing_inputs(
     )
 
 
-def _optimum(with_competitor: bool) -> Column:
+def _optimum_columns(df: DataFrame, with_competitor: bool) -> DataFrame:
     lo, hi = _lo_hi(F.col("current_price"))
+    staged = df.withColumn("_lo", lo).withColumn("_hi", hi)
     comp = F.col("competitor_price") if with_competitor else None
     weight = F.col("competitor_weight") if with_competitor else None
-    return best_price(
-        F.col("current_price"), F.col("forecast"), F.col("slope"), F.col("base_price"), lo, hi, comp, weight
+    opt = best_price(
+        F.col("current_price"), F.col("forecast"), F.col("slope"), F.col("base_price"),
+        F.col("_lo"), F.col("_hi"), comp, weight,
     )
-
-
-def _optimum_columns(df: DataFrame, with_competitor: bool) -> DataFrame:
-    lo, hi = _lo_hi(F.col("current_price"))
-    staged = df.withColumn("_opt", _optimum(with_competitor)).withColumn("_lo", lo).withColumn("_hi", hi)
+    staged = staged.withColumn("_opt", opt)
     return staged.select(
         "*",
         F.col("_opt.price").alias("optimal_price"),
