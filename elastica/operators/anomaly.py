@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from elastica.config import AnomalySettings
+from elastica.session import ship_library, spread_by_series
 
 ROLLING_WINDOWS = (3, 7, 14)
 
@@ -153,8 +154,9 @@ def _score_groups(
             }
         )
 
+    ship_library(scored_input.sparkSession)
     cols = ["series_id", "ds", "y", "_train", *Z_FEATURES]
-    return scored_input.select(*cols).groupBy("series_id").applyInPandas(per_series, SCORE_SCHEMA)
+    return spread_by_series(scored_input.select(*cols)).groupBy("series_id").applyInPandas(per_series, SCORE_SCHEMA)
 
 
 def detect(series: DataFrame, method: str = "knn", settings: AnomalySettings = AnomalySettings()) -> DataFrame:

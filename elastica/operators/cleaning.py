@@ -87,10 +87,14 @@ def ingest_daily_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_clean_history(clean: DataFrame, path: str) -> None:
-    """Write the clean history partitioned by year, replacing any earlier run."""
+    """Write the clean history partitioned by year, replacing any earlier run.
+
+    Every task writes its own rows (no repartition by year, which would leave a
+    handful of tasks writing everything); sorting within the task by year
+    keeps one open file per task at a time.
+    """
     (
-        clean.repartition("year")
-        .sortWithinPartitions("series_id", "date")
+        clean.sortWithinPartitions("year", "series_id", "date")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(path)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from elastica.session import ship_library
+
 
 def draws_hdi(draws: DataFrame, mass: float = 0.95) -> DataFrame:
     """Mean, population sd and the shortest interval holding ``floor(mass * n)`` steps of sorted draws."""
@@ -82,6 +84,7 @@ def draws_diagnostics(draws: DataFrame) -> DataFrame:
             }
         )
 
+    ship_library(draws.sparkSession)
     return (
         draws.select("series_id", "param", "chain", "draw", "value")
         .groupBy("series_id", "param")

@@ -185,11 +185,16 @@ def posterior_moments(stats: DataFrame, priors: ElasticityPriors, with_weather:
         lambda e: e["vb"] + (e["mb"] - F.col("elasticity_mean")) * (e["mb"] - F.col("elasticity_mean")),
     )
     df = df.withColumn("elasticity_std", F.sqrt(F.greatest(spread, F.lit(0.0))))
-    cols = ["series_id", F.col("n").cast("long").alias("n"), "alpha_mean", "elasticity_mean", "elasticity_std"]
+    names = ["n", "alpha_mean", "elasticity_mean", "elasticity_std"]
     if with_weather:
-        cols.append("gamma_mean")
-    cols.append("sigma_mean")
-    return df.select(*cols)
+        names.append("gamma_mean")
+    names.append("sigma_mean")
+    moments = df.withColumn("n", F.col("n").cast("long")).select("series_id", *names)
+    # The rows are already one per series and partitioned by series_id, so this
+    # aggregation adds no exchange. It keeps later filters on the moments above
+    # it; pushed through the refinement passes they would be inlined into every
+    # pass and grow exponentially.
+    return moments.groupBy("series_id").agg(*[F.first(c).alias(c) for c in names])
 
 
 def elasticity_posterior(

@@ -21,6 +21,7 @@ from elastica.config import ForecastSettings
 from elastica.functions.columns import normal_z
 from elastica.operators.cleaning import CLEAN_SALES_CTE
 from elastica.schemas import FORECAST
+from elastica.session import ship_library, spread_by_series
 
 KNOWN_MODELS = ("auto_arima", "auto_ets", "seasonal_naive")
 FORECAST_COLUMNS = [f.name for f in FORECAST.fields]
@@ -116,7 +117,9 @@ def learned_forecast(series: DataFrame, name: str, settings: ForecastSettings) -
             }
         )
 
-    return series.select("series_id", "ds", "y").groupBy("series_id").applyInPandas(per_series, FORECAST)
+    ship_library(series.sparkSession)
+    rows = spread_by_series(series.select("series_id", "ds", "y"))
+    return rows.groupBy("series_id").applyInPandas(per_series, FORECAST)
 
 
 def fallback_interval(forecast: DataFrame) -> DataFrame:

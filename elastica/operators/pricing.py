@@ -312,7 +312,13 @@ def price_path_flat(current, forecast, posterior, policies, limits: PriceLimits
 
 def revenue_uplift(inputs: DataFrame) -> DataFrame:
     """Percent revenue gain of the optimum over keeping the current price."""
-    priced = _optimum_columns(inputs, with_competitor=False).filter(F.col("success"))
+    # Keep the series whose optimum exists before computing it: a filter on the
+    # optimum itself would be pushed below the projection that builds it.
+    lo, hi = _lo_hi(F.col("current_price"))
+    feasible = inputs.filter(
+        (lo <= hi) & F.col("current_price").isNotNull() & F.col("forecast").isNotNull() & F.col("slope").isNotNull()
+    )
+    priced = _optimum_columns(feasible, with_competitor=False)
     q0 = demand(F.col("current_price"), F.col("forecast"), F.col("slope"), F.col("base_price"))
     cur = F.col("current_price") * q0
     return priced.select(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -57,3 +59,49 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint folder for one job's written tables."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/elastica-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``elastica`` importable in the Python workers before a pandas UDF runs.
+
+    Grouped pandas functions import the numeric kernels on the executors. A
+    job submitted with ``--py-files`` already carries the package; otherwise
+    the package is zipped once per application on the driver and handed to
+    ``addPyFile``, which serves it to every executor, including ones that
+    join later.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    submitted = spark.conf.get("spark.submit.pyFiles", "") or ""
+    if "elastica" not in submitted:
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="elastica-pyfiles-"), "elastica.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, dirs, names in os.walk(package_dir):
+                dirs[:] = [x for x in dirs if x != "__pycache__"]
+                for name in names:
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def spread_by_series(df: DataFrame, key: str = "series_id") -> DataFrame:
+    """Hash-partition ``df`` by ``key`` over every core before a grouped model fit.
+
+    Fitting a model per series costs far more than moving its rows, but the
+    rows are few, so adaptive execution would coalesce the shuffle into a
+    handful of tasks and run the fits nearly serially. An explicit partition
+    count is kept as is, and the grouped operator that follows reuses this
+    partitioning instead of shuffling again.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = max(spark.sparkContext.defaultParallelism, shuffle)
+    return df.repartition(n, key)

@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from elastica.config import AnomalySettings
 from elastica.operators import anomaly
 from elastica.schemas import DAILY_SALES
+from elastica.session import ship_library
 
 HISTORY = 13
 _EPOCH = dt.date(1970, 1, 1)
@@ -192,6 +193,7 @@ def start_anomaly_stream(
     files_per_batch: int = 1,
 ):
     """Process every sales file now in ``source_dir`` and stop; call again to resume."""
+    ship_library(spark)
     seeds = spark.read.parquet(paths["seeds"])
     stream = (
         spark.readStream.schema(DAILY_SALES)
