@@ -369,10 +369,24 @@ def confidence_level_job(spark, d):
     return _scored(spark, d)[2]
 
 
+def _written(spark, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under a fresh work folder and read it back, so later stages reuse it."""
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _governed_parts(spark, d):
-    """Decisions of the flagship with the confidence scores and levels of the priced series."""
+    """Decisions of the flagship with the confidence scores and levels of the priced series.
+
+    Scores and levels are written once: routing, the recommendations and the
+    review queue all read them, and recomputing them would refit the detector.
+    """
     decisions = price_tomorrow_job(spark, d)
     _, scores, levels, _ = _scored(spark, d)
+    scored = _written(spark, scores.join(levels.select("series_id", "preset", "level"), "series_id"), "confidence")
+    scores = scored.select("series_id", "score", "details")
+    levels = scored.select("series_id", "score", "preset", "level")
     routes = governance.route_decisions(decisions, levels)
     return decisions, scores, levels, routes
 
@@ -384,8 +398,9 @@ def route_decisions_job(spark, d):
 def recommendations_job(spark, d):
     decisions, scores, levels, routes = _governed_parts(spark, d)
     recs = governance.recommendations(decisions, scores, levels, routes)
-    recs.write.mode("append").parquet(work_path(spark, "recommendation-log"))
-    return recs
+    log_path = work_path(spark, "recommendation-log")
+    recs.write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)
 
 
 def decision_history_job(spark, d):
@@ -411,7 +426,9 @@ def governed_recommendations_job(spark, d):
     resolved = governance.resolve_decisions(decisions, routes, latest)
     out = work_path(spark, "governed")
     governance.review_queue_of(routes).write.mode("overwrite").parquet(f"{out}/review_queue")
-    return recs.join(resolved.select("series_id", "final_price", "approved", "human_reviewed"), "series_id", "left")
+    published = recs.join(resolved.select("series_id", "final_price", "approved", "human_reviewed"), "series_id", "left")
+    published.write.mode("overwrite").parquet(f"{out}/recommendations")
+    return spark.read.parquet(f"{out}/recommendations")
 
 
 # Recommendation log and feedback.
