@@ -31,11 +31,30 @@ def active_spans(log: DataFrame) -> DataFrame:
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One request per ``request_id``: the earliest received copy (repeats and retries count once)."""
-    first = requests.groupBy("request_id").agg(
-        F.min(F.struct("received_at", "submitted_at", "recommendation_id", "human_price", "notes", "reviewer_name")).alias("r")
+    """One request per ``request_id``: the earliest received copy (repeats and retries count once).
+
+    Copies received at the same instant are ordered by submission time, then
+    recommendation id, then a copy that carries a price (and notes, reviewer)
+    before one that does not, so the choice never depends on row order. The
+    ``min`` over a struct is combined map-side before the shuffle.
+    """
+    ordered = F.struct(
+        "received_at",
+        "submitted_at",
+        "recommendation_id",
+        F.col("human_price").isNull().alias("_no_price"),
+        "human_price",
+        F.col("notes").isNull().alias("_no_notes"),
+        "notes",
+        F.col("reviewer_name").isNull().alias("_no_reviewer"),
+        "reviewer_name",
+    )
+    first = requests.groupBy("request_id").agg(F.min(ordered).alias("r"))
+    return first.select(
+        "request_id",
+        *[F.col(f"r.{c}").alias(c) for c in
+          ("received_at", "submitted_at", "recommendation_id", "human_price", "notes", "reviewer_name")],
     )
-    return first.select("request_id", "r.*")
 
 
 OVERRIDE_COLUMNS = [
@@ -274,7 +293,9 @@ _OVERRIDES_CTE = """
 req AS (
   SELECT * EXCLUDE (rk_) FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id
-                                 ORDER BY received_at, submitted_at, recommendation_id) AS rk_
+                                 ORDER BY received_at, submitted_at, recommendation_id,
+                                          human_price IS NULL, human_price, notes IS NULL, notes,
+                                          reviewer_name IS NULL, reviewer_name) AS rk_
     FROM override_requests) WHERE rk_ = 1),
 spans AS (
   SELECT *, lead(issued_at) OVER (PARTITION BY series_id ORDER BY issued_at, recommendation_id) AS until_
@@ -330,9 +351,10 @@ WHERE requires_review
 
 _ACTUALS_CTE = """
 lat AS (
-  SELECT recommendation_id, arg_max(actual_demand, (reported_at, actual_demand)) AS actual_demand,
-         max(reported_at) AS reported_at
-  FROM actual_reports GROUP BY recommendation_id),
+  SELECT recommendation_id, actual_demand, reported_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY recommendation_id
+                                 ORDER BY reported_at DESC, actual_demand DESC NULLS LAST) AS rk_
+    FROM actual_reports) WHERE rk_ = 1),
 att AS (
   SELECT l.recommendation_id, g.series_id, g.price_date, g.forecasted_demand, g.optimal_price,
          l.actual_demand, l.reported_at,
