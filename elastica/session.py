@@ -99,9 +99,14 @@ def spread_by_series(df: DataFrame, key: str = "series_id") -> DataFrame:
     rows are few, so adaptive execution would coalesce the shuffle into a
     handful of tasks and run the fits nearly serially. An explicit partition
     count is kept as is, and the grouped operator that follows reuses this
-    partitioning instead of shuffling again.
+    partitioning instead of shuffling again. Two partitions per core even out
+    series of different lengths. The count never equals the shuffle
+    partitions: then Spark would take this exchange for the one a window
+    over ``key`` already made, drop it, and coalesce that one instead.
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    n = max(spark.sparkContext.defaultParallelism, shuffle)
+    n = 2 * spark.sparkContext.defaultParallelism
+    if n == shuffle:
+        n += 1
     return df.repartition(n, key)
