@@ -25,56 +25,65 @@ def average_path(n: np.ndarray | float) -> np.ndarray:
     return out
 
 
-def _grow(x: np.ndarray, rng: np.random.Generator, limit: int):
-    """One tree as flat arrays: feature, threshold, left, right, size (leaf: feature -1)."""
-    feat, thr, left, right, size, depth = [], [], [], [], [], []
-    stack = [(np.arange(len(x)), 0, -1, False)]
-    while stack:
-        rows, d, parent, is_right = stack.pop()
-        node = len(feat)
-        feat.append(-1)
-        thr.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        size.append(len(rows))
-        depth.append(d)
-        if parent >= 0:
-            (right if is_right else left)[parent] = node
-        if d >= limit or len(rows) <= 1:
-            continue
-        sub = x[rows]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if len(usable) == 0:
-            continue
-        f = int(rng.choice(usable))
-        t = float(rng.uniform(lo[f], hi[f]))
-        feat[node] = f
-        thr[node] = t
-        go_left = sub[:, f] < t
-        stack.append((rows[~go_left], d + 1, node, True))
-        stack.append((rows[go_left], d + 1, node, False))
-    return (
-        np.array(feat),
-        np.array(thr),
-        np.array(left),
-        np.array(right),
-        np.array(size),
-        np.array(depth),
-    )
+def _grow_forest(x: np.ndarray, rng: np.random.Generator, n_trees: int, sample: int, limit: int):
+    """All trees at once, level by level, in heap layout (children of node k are 2k+1, 2k+2).
 
+    Returns per tree and node the split feature (-1 for a leaf), the split
+    threshold and the number of sampled rows that reached the node. Each
+    level is a few array reductions over every tree's nodes of that level.
+    """
+    n, d = x.shape
+    width = 2 ** (limit + 1) - 1
+    feat = np.full((n_trees, width), -1, dtype=np.int64)
+    thr = np.zeros((n_trees, width))
+    size = np.zeros((n_trees, width), dtype=np.int64)
+    rows = np.stack([rng.choice(n, size=sample, replace=False) for _ in range(n_trees)])
+    vals = x[rows].reshape(-1, d)
+    tree = np.repeat(np.arange(n_trees), sample)
+    node = np.zeros(n_trees * sample, dtype=np.int64)
+    for depth in range(limit + 1):
+        key = tree * width + node
+        order = np.argsort(key, kind="stable")
+        groups, starts, counts = np.unique(key[order], return_index=True, return_counts=True)
+        t_of, k_of = np.divmod(groups, width)
+        size[t_of, k_of] = counts
+        if depth == limit:
+            break
+        ordered = vals[order]
+        lo = np.minimum.reduceat(ordered, starts, axis=0)
+        hi = np.maximum.reduceat(ordered, starts, axis=0)
+        usable = hi > lo
+        n_usable = usable.sum(axis=1)
+        split = (counts > 1) & (n_usable > 0) & (feat[t_of, k_of] == -1) & (k_of >= 2**depth - 1)
+        # A random usable feature per node, then a uniform cut inside its range.
+        pick = np.floor(rng.random(len(groups)) * n_usable).astype(np.int64)
+        f = np.argmax(np.cumsum(usable, axis=1) > pick[:, None], axis=1)
+        idx = np.arange(len(groups))
+        cut = lo[idx, f] + rng.random(len(groups)) * (hi[idx, f] - lo[idx, f])
+        feat[t_of[split], k_of[split]] = f[split]
+        thr[t_of[split], k_of[split]] = cut[split]
+        member = np.empty(len(key), dtype=np.int64)
+        member[order] = np.repeat(idx, counts)
+        moving = split[member]
+        left = vals[np.arange(len(key)), f[member]] < cut[member]
+        node = np.where(moving, np.where(left, 2 * node + 1, 2 * node + 2), node)
+    return feat, thr, size
 
-def _path_lengths(tree, points: np.ndarray) -> np.ndarray:
-    feat, thr, left, right, size, depth = tree
-    node = np.zeros(len(points), dtype=np.int64)
-    active = feat[node] >= 0
-    while active.any():
-        cur = node[active]
-        f = feat[cur]
-        go_left = points[np.flatnonzero(active), f] < thr[cur]
-        node[active] = np.where(go_left, left[cur], right[cur])
-        active = feat[node] >= 0
-    return depth[node] + average_path(size[node])
+
+def _path_lengths(forest, points: np.ndarray, limit: int) -> np.ndarray:
+    """Mean over trees of the isolation path length of each point."""
+    feat, thr, size = forest
+    n_trees = feat.shape[0]
+    tree = np.arange(n_trees)[:, None]
+    node = np.zeros((n_trees, len(points)), dtype=np.int64)
+    cols = np.arange(len(points))[None, :]
+    for _ in range(limit):
+        f = feat[tree, node]
+        inner = f >= 0
+        left = points[cols, np.maximum(f, 0)] < thr[tree, node]
+        node = np.where(inner, np.where(left, 2 * node + 1, 2 * node + 2), node)
+    depth = np.floor(np.log2(node + 1.0))
+    return (depth + average_path(size[tree, node])).mean(axis=0)
 
 
 def isolation_scores(
@@ -89,17 +98,10 @@ def isolation_scores(
     sample = min(max_samples, n)
     limit = int(math.ceil(math.log2(max(sample, 2))))
     rng = np.random.default_rng(seed)
-    total = np.zeros(n)
-    total_other = np.zeros(len(score_points)) if score_points is not None else None
-    for _ in range(n_trees):
-        rows = rng.choice(n, size=sample, replace=False)
-        tree = _grow(points[rows], rng, limit)
-        total += _path_lengths(tree, points)
-        if score_points is not None and len(score_points):
-            total_other += _path_lengths(tree, score_points)
+    forest = _grow_forest(np.asarray(points, dtype=float), rng, n_trees, sample, limit)
     norm = float(average_path(np.array([sample]))[0]) or 1.0
-    scores = np.power(2.0, -(total / n_trees) / norm)
+    scores = np.power(2.0, -_path_lengths(forest, points, limit) / norm)
     other = None
-    if total_other is not None:
-        other = np.power(2.0, -(total_other / n_trees) / norm)
+    if score_points is not None:
+        other = np.power(2.0, -_path_lengths(forest, np.asarray(score_points, dtype=float), limit) / norm)
     return scores, other
