@@ -1,8 +1,10 @@
 """Continuous processing of human price overrides.
 
 Requests are read as a stream in arrival order. Repeats and retries of a
-request id within the watermark delay count once
-(``dropDuplicatesWithinWatermark``). Each request is judged against the
+request id within the watermark delay count once: a small stateful step per
+request id keeps the earliest received copy, breaking ties between copies
+received at the same instant exactly as the batch operator does, and forgets
+the id once the watermark passes. Each request is judged against the
 static recommendation log (a stream-static join on the id), accepted ones
 are appended to the feedback log, and every judged request (rejects with
 their reason) is written per micro-batch, replacing a replayed batch.
@@ -10,13 +12,38 @@ their reason) is written per micro-batch, replacing a replayed batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from elastica.operators import feedback
 from elastica.schemas import OVERRIDE_REQUESTS
+from elastica.session import ship_library
 from elastica.sources import feedback as feedback_io
 
+# Order of copies of one request: the same keys, nulls last, as dedupe_requests.
+_COPY_ORDER = ["received_at", "submitted_at", "recommendation_id", "human_price", "notes", "reviewer_name"]
+_REQUEST_COLUMNS = [f.name for f in OVERRIDE_REQUESTS.fields]
+
+
+def _first_copy(delay_ms: int):
+    def first_copy(key, batches: Iterator[pd.DataFrame], state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches))
+        if state.exists:
+            return
+        first = rows.sort_values(_COPY_ORDER, na_position="last", kind="stable").iloc[:1]
+        received_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
+        state.update((True,))
+        state.setTimeoutTimestamp(received_ms + delay_ms)
+        yield first[_REQUEST_COLUMNS]
+
+    return first_copy
+
 
 def start_override_stream(
     spark: SparkSession,
@@ -29,12 +56,17 @@ def start_override_stream(
     files_per_batch: int = 1,
 ):
     """Process every request file now in ``source_dir`` and stop; call again to resume."""
+    ship_library(spark)
+    delay_ms = int(pd.Timedelta(delay).total_seconds() * 1000)
     requests = (
         spark.readStream.schema(OVERRIDE_REQUESTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
         .withWatermark("received_at", delay)
-        .dropDuplicatesWithinWatermark(["request_id"])
+        .groupBy("request_id")
+        .applyInPandasWithState(
+            _first_copy(delay_ms), OVERRIDE_REQUESTS, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+        )
     )
     judged = feedback.match_overrides(requests, log)
 
