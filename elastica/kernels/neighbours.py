@@ -1,7 +1,7 @@
 """Nearest-neighbour outlier scores (kNN distance, local outlier factor).
 
-Distances are computed in row blocks so memory stays ``block * n`` even for
-a long series. A row is never its own neighbour; distance ties go to the
+Distances are computed in row blocks, each one matrix product, so memory
+stays ``block * n`` even for a long series. A row is never its own neighbour; distance ties go to the
 earlier row (rows arrive sorted by date).
 """
 
@@ -21,10 +21,12 @@ def _block_neighbours(queries: np.ndarray, refs: np.ndarray, k: int, exclude_off
     nq = len(queries)
     idx_out = np.empty((nq, k), dtype=np.int64)
     dist_out = np.empty((nq, k), dtype=float)
+    ref_sq = np.einsum("ij,ij->i", refs, refs)
     for start in range(0, nq, _BLOCK):
         q = queries[start : start + _BLOCK]
-        diff = q[:, None, :] - refs[None, :, :]
-        d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+        # |q - r|^2 = |q|^2 + |r|^2 - 2 q.r: one matrix product, block * n memory.
+        sq = np.einsum("ij,ij->i", q, q)[:, None] + ref_sq[None, :] - 2.0 * (q @ refs.T)
+        d = np.sqrt(np.maximum(sq, 0.0))
         if exclude_offset is not None:
             rows = np.arange(len(q))
             d[rows, exclude_offset + start + rows] = np.inf
