@@ -187,6 +187,47 @@ def holdout_accuracy(series: DataFrame, horizon: int = 7) -> DataFrame:
     return forecast_accuracy(test, fc)
 
 
+COMPARED_MODELS = ("seasonal_naive", "auto_arima", "auto_ets")
+
+
+def model_comparison(series: DataFrame, models: Sequence[str] = COMPARED_MODELS, horizon: int = 7) -> DataFrame:
+    """Holdout accuracy of several forecasters per series, ranked by MAE, to pick one per series.
+
+    Every model is trained on the same first 80% of each series and scored on
+    the next ``horizon`` rows. ``rank`` 1 (``is_best``) is the lowest MAE;
+    ties and series a model could not score go to the model named first.
+    """
+    from functools import reduce
+
+    from elastica.operators.cleaning import time_split
+
+    split = time_split(series, horizon=horizon)
+    train = split.filter(F.col("split") == "train").select("series_id", "ds", "y")
+    test = split.filter(F.col("split") == "test").select("series_id", "ds", "y")
+    settings = ForecastSettings(horizon=horizon)
+    scored = []
+    for order, name in enumerate(models):
+        resolve_model([name])
+        acc = forecast_accuracy(test, demand_forecast(train, [name], settings))
+        scored.append(
+            acc.select(
+                "series_id",
+                F.lit(name).alias("model"),
+                F.lit(order).alias("_order"),
+                "n_matched",
+                "mae",
+                "rmse",
+                "smape_standard",
+            )
+        )
+    table = reduce(DataFrame.unionByName, scored)
+    w = Window.partitionBy("series_id").orderBy(F.col("mae").asc_nulls_last(), F.col("_order"))
+    ranked = table.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.select(
+        "series_id", "model", "n_matched", "mae", "rmse", "smape_standard", "rank", (F.col("rank") == 1).alias("is_best")
+    )
+
+
 # Reference SQL (DuckDB) of the seasonal naive forecast and what reads it.
 _SNAIVE_CTE = """,
 pos AS (

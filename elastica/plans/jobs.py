@@ -176,6 +176,10 @@ def forecast_accuracy_job(spark, d):
     return forecast.holdout_accuracy(_series(spark, d))
 
 
+def forecast_model_comparison_job(spark, d):
+    return forecast.model_comparison(_series(spark, d))
+
+
 def conformal_intervals_job(spark, d):
     return conformal.conformal_intervals(_series(spark, d))
 

@@ -9,6 +9,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from elastica.config import AnomalySettings
 from elastica.operators import anomaly, draws, elasticity, forecast
@@ -129,3 +130,18 @@ def test_draw_diagnostics(spark):
     hdi = draws.draws_hdi(_draws(spark)).first()
     assert hdi.hdi_lower < -2.0 < hdi.hdi_upper
     assert hdi.hdi_upper - hdi.hdi_lower == pytest.approx(2 * 1.96 * 0.25, rel=0.1)
+
+
+def test_model_comparison_ranks_every_model(spark):
+    two = _seasonal(spark).unionByName(
+        _seasonal(spark, seed=2).withColumn("series_id", F.lit("s2"))
+    )
+    got = forecast.model_comparison(two).toPandas()
+    assert len(got) == 6
+    for _, g in got.groupby("series_id"):
+        assert sorted(g.model) == ["auto_arima", "auto_ets", "seasonal_naive"]
+        assert g.is_best.sum() == 1
+        g = g.sort_values("rank")
+        assert list(g["rank"]) == [1, 2, 3]
+        assert g.mae.is_monotonic_increasing
+        assert (g.n_matched == 7).all()
