@@ -258,6 +258,29 @@ def review_queue(log: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
+def reviewer_key(name: F.Column) -> F.Column:
+    """Reviewer name folded for grouping: no-break spaces as spaces, runs of space collapsed, trimmed, lower case."""
+    spaced = F.regexp_replace(F.regexp_replace(name, "\u00a0", " "), "\\s+", " ")
+    return F.lower(F.trim(spaced))
+
+
+def reviewer_stats(judged: DataFrame) -> DataFrame:
+    """Per reviewer: accepted overrides, mean price change against the recommendation, share above it.
+
+    Names are folded with :func:`reviewer_key`; requests without a reviewer
+    form their own group with a null name. The aggregation is combined
+    map-side, so a reviewer who writes a large share of the requests is one
+    partial row per task before the shuffle.
+    """
+    accepted = judged.filter(F.col("status") == "OVERRIDDEN")
+    return accepted.groupBy(reviewer_key(F.col("reviewer_name")).alias("reviewer")).agg(
+        F.count(F.lit(1)).alias("n_overrides"),
+        F.avg("price_difference").alias("mean_price_difference"),
+        F.avg(F.col("price_difference") / F.col("original_price")).alias("mean_change_pct"),
+        F.avg((F.col("price_difference") > 0).cast("double")).alias("share_above"),
+    )
+
+
 def recommendation_accuracy(actuals: DataFrame, log: DataFrame, judged: DataFrame) -> DataFrame:
     """Per series: error and interval hit rate of published forecasts, and overridden count."""
     rec = log.select("recommendation_id", "demand_lower", "demand_upper")
@@ -378,3 +401,16 @@ WHERE a.valid AND NOT (a.forecasted_demand = 0 AND g.demand_lower = 0 AND g.dema
 GROUP BY a.series_id
 """
 )
+
+REVIEWER_STATS_SQL = (
+    "WITH"
+    + _OVERRIDES_CTE
+    + """
+SELECT lower(trim(regexp_replace(replace(reviewer_name, chr(160), ' '), '\\s+', ' ', 'g'))) AS reviewer,
+       count(*) AS n_overrides, avg(price_difference) AS mean_price_difference,
+       avg(price_difference / original_price) AS mean_change_pct,
+       avg(CASE WHEN price_difference > 0 THEN 1.0 ELSE 0.0 END) AS share_above
+FROM judged WHERE status = 'OVERRIDDEN'
+GROUP BY 1
+"""
+)

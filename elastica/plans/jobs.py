@@ -464,6 +464,10 @@ def feedback_records_job(spark, d):
     return feedback.feedback_records(_judged(spark, d))
 
 
+def override_reviewer_stats_job(spark, d):
+    return feedback.reviewer_stats(_judged(spark, d))
+
+
 def review_queue_job(spark, d):
     return feedback.review_queue(_log(spark, d), _judged(spark, d))
 
