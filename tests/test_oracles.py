@@ -125,6 +125,6 @@ def test_reviewer_stats(judged, tables_dir):
 
 def test_reviewer_names_fold(spark):
     # Made-up spellings of one reviewer: case, surrounding and doubled spaces, a no-break space.
-    names = spark.createDataFrame([("Ana  Ruiz",), (" ana ruiz ",), ("ANA RUIZ",), (None,)], "name string")
+    names = spark.createDataFrame([("Ana  Ruiz",), (" ana ruiz ",), ("ANA\u00a0RUIZ",), (None,)], "name string")
     got = {r.k for r in names.select(feedback.reviewer_key(F.col("name")).alias("k")).collect()}
     assert got == {"ana ruiz", None}
