@@ -1,7 +1,7 @@
-"""Streamed sales ingest equals the batch load, across a restart.
+"""Streaming jobs across restarts: sales ingest equals the batch load; the anomaly stream marks late rows.
 
-The sales rows are made up for the test: two series, a restatement, a late
-row, an exact repeat and a latest load with a bad price.
+The sales rows are made up for the tests: restatements, late rows, an exact
+repeat, a latest load with a bad price and a demand spike.
 """
 
 import datetime as dt
@@ -12,7 +12,7 @@ import pandas as pd
 
 from elastica.operators import cleaning
 from elastica.schemas import DAILY_SALES
-from elastica.streaming import sales_ingest
+from elastica.streaming import anomaly_check, sales_ingest
 
 
 def _row(series, day, qty, price, loaded):
@@ -59,3 +59,29 @@ def test_stream_equals_batch_across_restart(spark):
     assert restated.quantity_sold.iloc[0] == 999
     quarantine = sales_ingest.read_streamed_quarantine(spark, changes).toPandas()
     assert list(quarantine.reason) == ["bad_price"]
+
+
+def test_anomaly_stream_marks_late_rows(spark):
+    root = tempfile.mkdtemp(prefix="stream-anomaly-")
+    source, out, ckpt = (os.path.join(root, x) for x in ("in", "out", "ckpt"))
+    # 60 training days before the cutoff (2024-04-30), then arrivals after it.
+    history = [_row("1-WX-0001", d, 100 + (d % 7) * 3, 15.0, d) for d in range(60)]
+    series = cleaning.to_series(cleaning.clean_sales(spark.createDataFrame(pd.DataFrame(history), DAILY_SALES)))
+    paths = anomaly_check.fit_stream_model(series, "2024-04-30", os.path.join(root, "model"))
+    first = [_row("1-WX-0001", d, 110, 15.0, d) for d in (60, 61, 63, 64)]
+    second = [
+        _row("1-WX-0001", 62, 110, 15.0, 70),  # first arrival, but day 64 is already accepted: late
+        _row("1-WX-0001", 63, 500, 15.0, 70),  # restatement of an accepted day: no new row
+        _row("1-WX-0001", 65, 400, 15.0, 70),  # a spike, scored
+    ]
+    _write(spark, first, os.path.join(source, "part-0"))
+    anomaly_check.start_anomaly_stream(spark, source + "/*", paths, "2024-04-30", out, ckpt)
+    _write(spark, second, os.path.join(source, "part-1"))
+    anomaly_check.start_anomaly_stream(spark, source + "/*", paths, "2024-04-30", out, ckpt)
+    got = anomaly_check.read_stream_scores(spark, out).toPandas().sort_values("date")
+    day = {(r.date - dt.date(2024, 3, 1)).days: r for r in got.itertuples()}
+    assert sorted(day) == [60, 61, 62, 63, 64, 65]
+    assert day[62].status == "late" and pd.isna(day[62].score)
+    assert day[63].quantity_sold == 110
+    assert all(day[d].status == "scored" for d in (60, 61, 63, 64, 65))
+    assert day[65].is_anomaly and not day[60].is_anomaly
