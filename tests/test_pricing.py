@@ -106,6 +106,11 @@ def test_price_path_chains_the_optimum(spark):
     )
     path = pricing.price_path(current, fc, post, policies).orderBy("series_id", "step").toPandas()
     assert len(path) == 14
+    flat = pricing.price_path_flat(current, fc, post, policies).orderBy("series_id", "step").toPandas()
+    assert (flat.forecasted_demand == 75.0).all()  # every day reuses the step-1 forecast
+    for _, g in flat.groupby("series_id"):
+        g = g.reset_index(drop=True)
+        assert all(g.current_price[k] == pytest.approx(g.optimal_price[k - 1]) for k in range(1, len(g)))
     for _, g in path.groupby("series_id"):
         g = g.reset_index(drop=True)
         for k in range(1, len(g)):
