@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from elastica.operators import pricing
@@ -118,3 +119,26 @@ def test_price_path_chains_the_optimum(spark):
         for _, r in g.iterrows():
             assert r.optimal_price <= r.current_price * 1.3 + 1e-9
             assert r.optimal_price >= max(r.current_price * 0.7, 8.0) - 1e-9
+
+
+def test_backtest_replays_the_last_days(spark):
+    days = [DAY + dt.timedelta(days=i) for i in range(60)]
+    y = [100.0 + (i % 7) for i in range(60)]
+    series = spark.createDataFrame(
+        pd.DataFrame({"series_id": "a", "ds": days, "y": y}), "series_id string, ds date, y double"
+    )
+    clean = spark.createDataFrame(
+        pd.DataFrame({"series_id": "a", "date": days, "price": 15.0}), "series_id string, date date, price double"
+    )
+    post = spark.createDataFrame([("a", -2.0)], "series_id string, elasticity_mean double")
+    policies = spark.createDataFrame(
+        [("a", None, None, None, None, None, None, 0.3)],
+        "series_id string, min_price double, max_price double, max_change double, break_even_price double, "
+        "base_price double, competitor_price double, competitor_weight double",
+    )
+    got = pricing.pricing_backtest(series, clean, post, policies).first()
+    actual = np.array(y[-30:])
+    assert got.days == 30
+    assert got.mean_demand == pytest.approx(actual.mean())
+    assert got.mean_revenue / got.mean_demand == pytest.approx(got.weighted_price)
+    assert 15.0 <= got.weighted_price <= 15.0 * 1.3**30
