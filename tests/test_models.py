@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from elastica.config import AnomalySettings
-from elastica.operators import anomaly, draws, elasticity, forecast
+from elastica.operators import anomaly, cleaning, conformal, draws, elasticity, features, forecast
+from elastica.sources.tables import read_table
 
 START = dt.date(2023, 1, 1)
 
@@ -145,3 +146,17 @@ def test_model_comparison_ranks_every_model(spark):
         assert list(g["rank"]) == [1, 2, 3]
         assert g.mae.is_monotonic_increasing
         assert (g.n_matched == 7).all()
+
+
+def test_demand_regression_band(spark, tables_dir):
+    clean = cleaning.clean_sales(read_table(spark, tables_dir, "daily_sales"))
+    series = cleaning.to_series(clean)
+    feats = features.demand_features(clean).join(
+        series.select("series_id", F.col("ds").alias("date"), "y"), ["series_id", "date"]
+    )
+    got = conformal.demand_regression(feats, cleaning.calibration_split(series), num_trees=10).toPandas()
+    assert len(got) == series.count()
+    assert (got.lower <= got.prediction).all() and (got.prediction <= got.upper).all()
+    calibration = got[got.is_calibration]
+    covered = ((calibration.y >= calibration.lower) & (calibration.y <= calibration.upper)).mean()
+    assert 0.85 <= covered <= 0.97
