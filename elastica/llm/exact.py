@@ -1,11 +1,13 @@
 """Exact duplicates by sorting content.
 
-Rows are dealt to partitions by sampled splitters over the text (a bounded
-prefix, then its digest, then the identifier), so equal texts lie side by side
-in the order of the whole table, and a text with very many copies still spreads
-over several partitions. Each partition is sorted externally, and a sorted
-aggregation compares every whole text with its neighbour and keeps one
-identifier for each run; the runs of one text are then merged.
+Rows are dealt to partitions by sampled splitters over the start of the
+normalised text and its hash, so equal texts meet in one partition whose rows
+are sorted externally. A sorted aggregation then compares every whole text with
+its neighbour and keeps one row of each run; texts are shuffled once.
+
+A text that makes up a large share of the table would overload its partition.
+Such texts are few by definition; they are found by counting hashes and reduced
+to one row per task before they are shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from elastica.llm.common import ascii_lower, read_corpus
 
 #: Characters of a text that take part in a splitter, which bounds what the sampling collects.
 SPLITTER_CHARS = 48
+#: A text is frequent if more than this many rows, and more than one row in this many, have it.
+FREQUENT = 1_000
 
 
 def normalised(text: Column) -> Column:
@@ -28,11 +32,11 @@ def digest(text: Column) -> Column:
     return F.coalesce(F.sha2(text, 256), F.lit(""))
 
 
-def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "min") -> DataFrame:
+def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "min", columns: list[str] | None = None) -> DataFrame:
     """One row per different text: ``text_sha256``, ``row`` and ``group_size``.
 
     Texts are equal if they are identical after lower-casing A-Z; a null text
-    counts as empty. ``row`` is the whole row that stays, the one with the
+    counts as empty. ``row`` has the ``columns`` (all, if not given) of the row that stays, the one with the
     ``min`` or ``max`` identifier. Rows without identifier stay only if a group
     has no other, and among rows that repeat the identifier the order of their
     columns decides.
@@ -40,12 +44,25 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     missing = F.col(id_col).isNull()
     # A struct as aggregation buffer makes Spark aggregate by sorting, one neighbour after the other.
     best = {"min": F.min(F.struct(missing, id_col, "_row")), "max": F.max(F.struct(~missing, id_col, "_row"))}[keep]
-    rows = docs.select(normalised(F.col(text_col)).alias("_text"), id_col, F.struct(*docs.columns).alias("_row"))
-    dealt = rows.repartitionByRange(F.substring("_text", 1, SPLITTER_CHARS), F.xxhash64("_text"), id_col)
-    groups = dealt.groupBy("_text").agg(best.alias("_best"), F.count("*").alias("group_size"))
+    reduced = (best.alias("_best"), F.count("*").alias("group_size"))
+    text = normalised(F.col(text_col))
+    rows = docs.select(text.alias("_text"), F.xxhash64(text).alias("_hash"), id_col, F.struct(*(columns or docs.columns)).alias("_row"))
+
+    frequent = frequent_hashes(docs.select(F.xxhash64(text).alias("_hash")))
+    others = rows.where(~F.col("_hash").isin(frequent)) if frequent else rows
+    dealt = others.withColumn("_start", F.substring("_text", 1, SPLITTER_CHARS)).repartitionByRange("_start", "_hash")
+    groups = dealt.groupBy("_start", "_hash", "_text").agg(*reduced).drop("_start", "_hash")
+    if frequent:
+        groups = groups.union(rows.where(F.col("_hash").isin(frequent)).groupBy("_text").agg(*reduced))
     return groups.select(digest(F.col("_text")).alias("text_sha256"), F.col("_best._row").alias("row"), "group_size")
 
 
+def frequent_hashes(hashes: DataFrame) -> list[int]:
+    """Hashes of frequent texts, fewer than ``FREQUENT`` of them."""
+    least = max(FREQUENT, hashes.count() // FREQUENT)
+    return [row[0] for row in hashes.groupBy("_hash").count().where(F.col("count") > least).collect()]
+
+
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "min") -> DataFrame:
     """One row of ``docs`` for each different text; see ``exact_groups``."""
     return exact_groups(docs, id_col, text_col, keep).select("row.*")
@@ -58,7 +75,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for nothing tells them apart. A row without identifier is kept only if its
     whole group has none.
     """
-    groups = exact_groups(docs.select(id_col, text_col), id_col, text_col, keep)
+    groups = exact_groups(docs, id_col, text_col, keep, columns=[id_col])
     groups = groups.select("text_sha256", F.col("row")[id_col].alias("keep_id"), "group_size")
     kept = F.col(id_col).eqNullSafe(F.col("keep_id"))
     clash = [c for c in docs.columns if c in ("keep_id", "group_size", "kept", "text_sha256")]
