@@ -32,8 +32,8 @@ from pyspark.sql.types import StructType
 from elastica.llm.common import read_corpus
 
 #: Encoded words, and transitions looked up, that one Python worker remembers before it starts anew.
-KNOWN_WORDS = 600_000
-KNOWN_ARCS = 1_000_000
+KNOWN_WORDS = 250_000
+KNOWN_ARCS = 400_000
 
 
 def byte_symbols() -> list[str]:

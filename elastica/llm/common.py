@@ -12,7 +12,7 @@ from elastica.session import ship_library, work_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Hashed words that one Python worker remembers before it starts anew.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

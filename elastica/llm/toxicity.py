@@ -92,19 +92,19 @@ def train(labelled: DataFrame, settings: FtrlSettings = FtrlSettings()) -> tuple
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            slots = [np.unique(pattern_slots(t or "", hashes, settings.slot_bits)) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("order"), batch.column("label"), pa.array(slots, pa.list_(pa.int64()))], ["order", "label", "slots"])
+            slots = [np.unique(pattern_slots(t or "", hashes, settings.slot_bits)).astype(np.int32) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("order"), batch.column("label"), pa.array(slots, pa.list_(pa.int32()))], ["order", "label", "slots"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
         for batch in batches:
             labels += batch.column("label").to_pylist()
-            rows += [x.values.to_numpy().astype(np.int32) for x in batch.column("slots")]
+            rows += [x.values.to_numpy() for x in batch.column("slots")]
         slots, weights, bias = fit_ftrl(rows, labels, settings)
         yield pa.RecordBatch.from_pydict({"slot": [-1, *slots.tolist()], "weight": [bias, *weights.tolist()]})
 
     ordered = labelled.select(F.xxhash64("text", "label").alias("order"), F.col("label").cast("int"), "text")
-    features = ordered.mapInArrow(featurise, "order long, label int, slots array<long>")
+    features = ordered.mapInArrow(featurise, "order long, label int, slots array<int>")
     model = features.repartition(1).sortWithinPartitions("order").mapInArrow(fit, "slot long, weight double").toPandas()
     found = model[model.slot >= 0].sort_values("slot")
     return found.slot.to_numpy(), found.weight.to_numpy(), float(model.weight[model.slot < 0].sum())
