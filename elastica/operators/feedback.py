@@ -163,6 +163,19 @@ def feedback_records(judged: DataFrame) -> DataFrame:
     )
 
 
+def overrides_for_run(judged: DataFrame, log: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The latest accepted human price of each series, for the day and series a run has priced.
+
+    An override of an earlier day's recommendation says nothing about this run,
+    and a series whose pricing failed has no price to override.
+    """
+    priced = decisions.filter(F.col("status") == "completed").select("series_id", F.col("date").alias("price_date"))
+    days = log.select("recommendation_id", "price_date")
+    accepted = judged.filter(F.col("status") == "OVERRIDDEN").select("recommendation_id", "series_id", "human_price", "submitted_at")
+    current = accepted.join(days, "recommendation_id").join(priced, ["series_id", "price_date"])
+    return current.groupBy("series_id").agg(F.max_by("human_price", "submitted_at").alias("human_price"))
+
+
 def recent_feedback(records: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` latest records (ties: greater line number), returned oldest first with a rank."""
     if n < 0:

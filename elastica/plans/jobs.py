@@ -58,6 +58,8 @@ def ingest_daily_sales_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def to_series_job(spark, d):
+    """The modelling series; series too short to forecast are written beside as failed."""
+    _written(spark, cleaning.short_series(_clean(spark, d)), "short-series")
     return _series(spark, d)
 
 
@@ -160,7 +162,11 @@ def forecast_auto_ets_job(spark, d):
 
 
 def demand_forecast_job(spark, d):
-    """The dispatcher with an unknown name first: it skips it and fits seasonal naive."""
+    """The dispatcher with an unknown name first: it skips it and fits seasonal naive.
+
+    Series too short to forecast are written beside as failed.
+    """
+    _written(spark, cleaning.short_series(_clean(spark, d)), "short-series")
     return forecast.demand_forecast(_series(spark, d), ["naive_x", "seasonal_naive"])
 
 
@@ -205,8 +211,10 @@ def rolling_features_job(spark, d):
 
 
 def standardize_features_job(spark, d):
-    z, scaler = anomaly.standardize_features(anomaly.rolling_features(_series(spark, d)))
-    return z
+    """Standardised features; the scaler that new values need is written as a table."""
+    rolled = anomaly.rolling_features(_series(spark, d))
+    scaler = _written(spark, anomaly.fit_scaler(rolled), "scaler")
+    return anomaly.apply_scaler(rolled, scaler)
 
 
 def anomaly_knn_job(spark, d):
@@ -396,7 +404,10 @@ def _governed_parts(spark, d):
 
 
 def route_decisions_job(spark, d):
-    return _governed_parts(spark, d)[3]
+    """Where each decision goes; what waits for a person is written as the review queue."""
+    routes = _written(spark, _governed_parts(spark, d)[3], "routes")
+    _written(spark, governance.review_queue_of(routes), "review-queue")
+    return routes
 
 
 def recommendations_job(spark, d):
@@ -422,11 +433,7 @@ def governed_recommendations_job(spark, d):
     """Price, score, route, apply overrides that target this run, publish; review queue stored beside."""
     decisions, scores, levels, routes = _governed_parts(spark, d)
     recs = governance.recommendations(decisions, scores, levels, routes)
-    judged = feedback.apply_overrides(
-        read_table(spark, d, "override_requests"), read_table(spark, d, "recommendation_log")
-    )
-    accepted = judged.filter(F.col("status") == "OVERRIDDEN").filter(F.col("series_id").isNotNull())
-    latest = accepted.groupBy("series_id").agg(F.max_by("human_price", "submitted_at").alias("human_price"))
+    latest = feedback.overrides_for_run(_judged(spark, d), _log(spark, d), decisions)
     resolved = governance.resolve_decisions(decisions, routes, latest)
     out = work_path(spark, "governed")
     governance.review_queue_of(routes).write.mode("overwrite").parquet(f"{out}/review_queue")
@@ -454,9 +461,13 @@ def active_recommendations_job(spark, d):
 
 
 def apply_overrides_job(spark, d):
+    """Judge all override requests; rejected ones and the feedback of accepted ones are written beside."""
     judged = _judged(spark, d)
     out = work_path(spark, "overrides")
     judged.filter(F.col("status") == "REJECTED").write.mode("overwrite").parquet(f"{out}/rejected")
+    known, _ = feedback_io.parse_feedback_lines(read_table(spark, d, "feedback_lines"))
+    records = feedback.feedback_records(judged)
+    feedback_io.append_feedback(records, known, f"{out}/feedback-log")
     return judged.select(*feedback.OVERRIDE_COLUMNS)
 
 
@@ -473,7 +484,9 @@ def review_queue_job(spark, d):
 
 
 def attach_actuals_job(spark, d):
+    """Observed demand per recommendation; reports that name no known one are written beside."""
     matched, unknown = feedback.attach_actuals(read_table(spark, d, "actual_reports"), _log(spark, d))
+    _written(spark, unknown, "unknown-reports")
     return matched
 
 
@@ -483,7 +496,9 @@ def recommendation_accuracy_job(spark, d):
 
 
 def read_feedback_job(spark, d):
+    """The feedback log as typed records; malformed lines are written beside for repair."""
     records, malformed = feedback_io.parse_feedback_lines(read_table(spark, d, "feedback_lines"))
+    _written(spark, malformed, "malformed-feedback")
     return records
 
 

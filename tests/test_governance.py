@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from elastica.operators import governance
+from elastica.operators import feedback, governance
 
 PRICED = (
     "series_id string, demand_lower double, demand_upper double, forecasted_demand double, "
@@ -84,3 +84,18 @@ def test_route_and_resolve(spark):
     assert final["mid"].final_price == 18.5 and final["mid"].human_override_price == 18.5
     assert not final["mid"].approved and final["mid"].human_reviewed
     assert final["mid2"].final_price == 17.0 and final["mid2"].approved and final["mid2"].human_reviewed
+
+
+def test_only_overrides_of_this_run_change_its_prices(spark):
+    # Made-up overrides: one of an earlier day, one of the priced day, one of a series that failed.
+    judged = spark.createDataFrame(
+        [("r1", "a", 11.0, "OVERRIDDEN"), ("r2", "b", 12.0, "OVERRIDDEN"), ("r3", "c", 13.0, "OVERRIDDEN"), ("r2", "b", 99.0, "REJECTED")],
+        "recommendation_id string, series_id string, human_price double, status string",
+    ).withColumn("submitted_at", F.to_timestamp(F.lit("2024-12-31 20:00:00")))
+    log = spark.createDataFrame([("r1", "2024-11-02"), ("r2", "2025-01-01"), ("r3", "2025-01-01")], "recommendation_id string, price_date string")
+    log = log.withColumn("price_date", F.to_date("price_date"))
+    decisions = spark.createDataFrame(
+        [("a", "2025-01-01", "completed"), ("b", "2025-01-01", "completed"), ("c", None, "failed")], "series_id string, date string, status string"
+    ).withColumn("date", F.to_date("date"))
+    found = feedback.overrides_for_run(judged, log, decisions).collect()
+    assert [(r.series_id, r.human_price) for r in found] == [("b", 12.0)]
