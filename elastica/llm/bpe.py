@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from elastica.llm.common import read_corpus
+from elastica.llm.common import in_parts, read_corpus
 
 #: Encoded words, and transitions looked up, that one Python worker remembers before it starts anew.
 KNOWN_WORDS = 250_000
@@ -239,9 +239,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str, digests: bool = False) -> Dat
     rows = docs.drop(*added.names)
     carried = [c for c in rows.columns if not digests or c != "text"]
     schema = StructType([*rows.select(*carried).schema.fields, *added.fields])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = compiled(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             counts, first, second = [], [], []
             for text in batch.column("text"):
                 ids = tokenizer.encode(text.as_py() or "")

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +20,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Hashed words that one Python worker remembers before it starts anew.
 KNOWN_WORDS = 200_000
 
+#: Bytes of text that a worker turns into results before it hands them on.
+PART_BYTES = 4 << 20
+
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the corpus folder; workers can import this library afterwards."""
@@ -42,6 +51,20 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``PART_BYTES`` of text, or of one longer text.
+
+    What Spark sends at once may hold thousands of long texts; results several
+    times their size would otherwise be in memory together.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        for start, stop in pairwise([*starts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
 class WordHashes(dict):
     """64-bit hash of every word seen, computed once."""
 

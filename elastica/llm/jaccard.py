@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from elastica.llm.common import WordHashes, read_corpus, written
+from elastica.llm.common import WordHashes, in_parts, read_corpus, written
 from elastica.llm.components import connected_components
 
 #: Chance that a pair exactly at the threshold shares no band.
@@ -218,7 +218,7 @@ def gather(docs: DataFrame, chosen: DataFrame, settings: JoinSettings) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             grams = [gram_set(t or "", settings.words, hashes) for t in batch.column("text").to_pylist()]
             same = pa.array([set_key(g) == k for g, k in zip(grams, batch.column("key").to_pylist())], pa.bool_())
             columns = [*(batch.column(f.name) for f in rest), pa.array([g.tobytes() for g in grams], pa.binary())]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from elastica.llm.common import WordHashes, read_corpus
+from elastica.llm.common import WordHashes, in_parts, read_corpus
 
 #: Odd constants that give each word position in a pattern a hash of its own.
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
@@ -91,7 +91,7 @@ def train(labelled: DataFrame, settings: FtrlSettings = FtrlSettings()) -> tuple
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             slots = [np.unique(pattern_slots(t or "", hashes, settings.slot_bits)).astype(np.int32) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("order"), batch.column("label"), pa.array(slots, pa.list_(pa.int32()))], ["order", "label", "slots"])
 

@@ -5,10 +5,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from elastica.llm import bpe, chat, exact, jaccard, mixing, nearest, pii, toxicity, urls, warc
+from elastica.llm.common import PART_BYTES, in_parts
 from elastica.session import ship_library, work_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -23,6 +25,14 @@ def docs(spark, rows):
     return spark.createDataFrame([(i, t, "en", s, None) for i, t, s in rows], DOCS)
 
 
+def test_long_texts_are_handled_in_small_parts():
+    texts = ["a", None, "b" * (2 * PART_BYTES), "", *["c" * (PART_BYTES // 4)] * 9]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "n": range(len(texts))})
+    parts = list(in_parts([batch, batch.slice(0, 0)]))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert len(parts) > 3 and all(p.num_rows == 1 or sum(len(t or "") for t in p["text"].to_pylist()) <= 3 * PART_BYTES for p in parts)
+
+
 def test_archives_round_trip_with_revisits(spark):
     pages = [(3, "u3", b"same"), (1, "u1\r\nX: y", b"same"), (2, None, None), (5, "u5", b""), (None, "u0", b"a\r\n\r\nb"), (7, "u7", bytes(range(256)) * 4000)]
     table = spark.createDataFrame(pages, "record_id long, target_uri string, payload binary")
