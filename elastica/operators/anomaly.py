@@ -163,8 +163,7 @@ def detect(series: DataFrame, method: str = "knn", settings: AnomalySettings = A
     """Score every row of every series with one detector fitted on the whole series."""
     min_rows = {"knn": settings.knn_k + 1, "lof": settings.lof_k + 1, "iforest": 2}[method]
     feats = rolling_features(series)
-    z, _ = standardize_features(feats)
-    staged = z.join(series.select("series_id", "ds", "y"), ["series_id", "ds"]).withColumn("_train", F.lit(True))
+    staged = apply_scaler(feats, fit_scaler(feats), keep=["y"]).withColumn("_train", F.lit(True))
     return _score_groups(staged, method, settings, min_rows)
 
 

@@ -5,8 +5,9 @@ noise normal with sd ``sigma``; independent normal priors on the coefficients
 and a half-normal prior on ``sigma``. Given ``sigma`` the posterior of the
 coefficients is Gaussian in closed form, so the exact posterior moments need
 only a one-dimensional integral over ``sigma``. The integral is a trapezoid
-rule over ``log sigma`` (spectrally accurate for this smooth integrand),
-refined twice around the posterior mass.
+rule over ``log sigma`` (spectrally accurate for this smooth integrand). Its
+first pass spans an interval that must hold the posterior's mode whatever the
+size of the demand; two more passes close in on the posterior mass.
 
 All of it is column algebra: one grouped aggregation of sufficient statistics
 per series, then array higher-order functions over the grid nodes inside the
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from elastica.config import ElasticityPriors
 from elastica.functions.linalg import sym2_inverse, sym3_inverse
 
-_PASSES = ((-8.0, 8.0, 33), (-8.0, 8.0, 33), (-8.0, 8.0, 65))
+#: Grid nodes of each pass; a grid reaches ``_REACH`` scale units to either side of its centre.
+_PASSES = (33, 33, 65)
+_REACH = 8.0
 
 
 def sufficient_statistics(rows: DataFrame, with_weather: bool) -> DataFrame:
@@ -152,17 +155,46 @@ def _grid(t_lo: float, t_hi: float, k: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.lit(t_lo) + i.cast("double") * step)
 
 
+def _noise_bracket(pr: ElasticityPriors, weather: bool) -> tuple[Column, Column]:
+    """Logarithms of two noise sds between which the posterior of the noise has its mode.
+
+    At the mode the noise variance ``u`` solves ``rss / u - u / scale^2 = k``. Here
+    ``rss`` lies between the least-squares fit's squared error and the prior mean's,
+    and ``k`` between ``n - 1`` less the number of coefficients and ``n - 1``.
+    """
+    n = F.col("n").cast("double")
+    a, b, g = pr.alpha_mean, pr.beta_mean, pr.gamma_mean
+    least = F.col("c_yy") - F.col("c_py") * F.col("c_py") / F.col("c_pp")
+    most = F.col("s_yy") + n * a * a + b * b * F.col("s_pp")
+    most = most + 2.0 * (a * b * F.col("s_p") - a * F.col("s_y") - b * F.col("s_py"))
+    if weather:
+        c_ps = F.col("s_ps") - F.col("s_p") * F.col("s_s") / n
+        c_sy = F.col("s_sy") - F.col("s_s") * F.col("s_y") / n - c_ps * F.col("c_py") / F.col("c_pp")
+        c_ss = F.col("s_ss") - F.col("s_s") * F.col("s_s") / n - c_ps * c_ps / F.col("c_pp")
+        least = least - F.when(c_ss > 1e-9, c_sy * c_sy / c_ss).otherwise(0.0)
+        most = most + g * g * F.col("s_ss") + 2.0 * g * (a * F.col("s_s") + b * F.col("s_ps") - F.col("s_sy"))
+    least = F.greatest(least, 1e-6 * n)
+
+    def log_sd(rss: Column, k: Column) -> Column:
+        return 0.5 * F.log(2.0 * rss / (k + F.sqrt(k * k + 4.0 * rss / pr.sigma_scale**2)))
+
+    coefficients = 3.0 if weather else 2.0
+    return log_sd(least, n - 1.0), log_sd(F.greatest(most, least), F.greatest(n - 1.0 - coefficients, F.lit(0.0)))
+
+
 def posterior_moments(stats: DataFrame, priors: ElasticityPriors, with_weather: bool) -> DataFrame:
     """Integrate the closed-form conditional posteriors over ``log sigma``."""
-    n = F.col("n").cast("double")
-    # Starting centre: the price-only least-squares residual sd, floored.
-    rss = F.greatest(F.col("c_yy") - F.col("c_py") * F.col("c_py") / F.col("c_pp"), F.lit(0.0))
-    s0 = F.sqrt(F.greatest(rss / F.greatest(n - 2.0, F.lit(1.0)), F.lit(1e-6)))
-    df = stats.withColumn("_c", F.log(s0)).withColumn("_h", 1.0 / F.sqrt(2.0 * n))
-    for idx, (t_lo, t_hi, k) in enumerate(_PASSES):
+    low, high = _noise_bracket(priors, with_weather)
+    df = stats.withColumns({"_low": low, "_high": high}).withColumns(
+        {
+            "_c": (F.col("_low") + F.col("_high")) / 2.0,
+            "_h": (F.col("_high") - F.col("_low")) / (2.0 * _REACH) + 1.0 / F.sqrt(2.0 * F.col("n")),
+        }
+    )
+    for idx, k in enumerate(_PASSES):
         stages = _node_struct(F.lit(0.0), F.col("_c"), F.col("_h"), priors, with_weather)[1]
         nodes = F.transform(
-            _grid(t_lo, t_hi, k),
+            _grid(-_REACH, _REACH, k),
             lambda t: _node_struct(t, F.col("_c"), F.col("_h"), priors, with_weather)[0],
         )
         for stage in stages:
@@ -173,8 +205,10 @@ def posterior_moments(stats: DataFrame, priors: ElasticityPriors, with_weather:
             df = df.withColumn("_m", mean_ls)
             var_ls = _weighted(F.col("_nodes"), lambda e: (e["ls"] - F.col("_m")) * (e["ls"] - F.col("_m")))
             df = df.withColumn("_v", var_ls)
+            # Where one node holds all the weight, the next grid still spans two steps to either side of it.
+            two_steps = 2.0 * (2.0 * _REACH / (k - 1)) / _REACH
             df = df.withColumn(
-                "_h", F.greatest(F.sqrt(F.greatest(F.col("_v"), F.lit(0.0))), 0.25 / F.sqrt(2.0 * n))
+                "_h", F.greatest(F.sqrt(F.greatest(F.col("_v"), F.lit(0.0))), two_steps * F.col("_h"))
             ).withColumn("_c", F.col("_m"))
     df = df.withColumn("alpha_mean", _weighted(F.col("_nodes"), lambda e: e["ma"]))
     df = df.withColumn("elasticity_mean", _weighted(F.col("_nodes"), lambda e: e["mb"]))

@@ -10,12 +10,13 @@ never grows with the size of the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from elastica.config import ForecastSettings
 from elastica.functions.columns import normal_z
@@ -25,6 +26,8 @@ from elastica.session import ship_library, spread_by_series
 
 KNOWN_MODELS = ("auto_arima", "auto_ets", "seasonal_naive")
 FORECAST_COLUMNS = [f.name for f in FORECAST.fields]
+#: Half-width of a missing interval, in standard deviations of the series' forecasts.
+FALLBACK_WIDTH = 1.645 * 0.2
 
 
 def seasonal_naive(series: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
@@ -93,39 +96,84 @@ def demand_forecast(
 
 
 def learned_forecast(series: DataFrame, name: str, settings: ForecastSettings) -> DataFrame:
-    """Fit ARIMA or ETS per series in Arrow batches (one series per group)."""
+    """Fit ARIMA or ETS per series; a series whose fit fails gives no rows."""
     from elastica.kernels import arima, ets
 
     fit = {"auto_arima": arima.forecast_series, "auto_ets": ets.forecast_series}[name]
-    h, m, level = settings.horizon, settings.season, settings.level
+    m, level = settings.season, settings.level
+
+    def forecaster(history: pd.DataFrame, horizon: int):
+        return fit(history["y"].to_numpy(dtype=float), horizon, m, level)[:3]
+
+    return forecast_rows(attempt_forecasts(series, forecaster, name, settings))
+
+
+#: A caller's forecaster: takes one series' history (``ds``, ``y``, by date) and the horizon, and returns
+#: one forecast per step, or a tuple of forecasts, lower bounds and upper bounds.
+Forecaster = Callable[[pd.DataFrame, int], Sequence[float] | tuple[Sequence[float], Sequence[float], Sequence[float]]]
+
+
+def attempt_forecasts(
+    series: DataFrame, forecaster: Forecaster, model: str, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """Run any forecaster on every series: forecast rows, and one row with a ``reason`` per failed series.
+
+    A series fails alone, if its forecaster raises or returns too few steps or
+    a value that is not finite. Missing bounds are filled as by
+    ``fallback_interval``. Write the result before using both ``forecast_rows``
+    and ``failed_series``, or every model is fitted twice.
+    """
+    h = settings.horizon
+
+    def checked(history: pd.DataFrame) -> pd.DataFrame:
+        found = forecaster(history, h)
+        mean, lower, upper = found if isinstance(found, tuple) else (found, None, None)
+        mean = np.asarray(mean, dtype=float)
+        if len(mean) != h:
+            raise ValueError(f"{len(mean)} forecasts for {h} steps")
+        half = FALLBACK_WIDTH * mean.std()
+        lower = mean - half if lower is None else np.asarray(lower, dtype=float)
+        upper = mean + half if upper is None else np.asarray(upper, dtype=float)
+        if not np.isfinite([mean, lower, upper]).all():
+            raise ValueError("a forecast or bound is not finite")
+        last = pd.Timestamp(history["ds"].iloc[-1])
+        dates = [(last + pd.Timedelta(days=s)).date() for s in range(1, h + 1)]
+        steps = np.arange(1, h + 1, dtype="int32")
+        return pd.DataFrame({"step": steps, "date": dates, "forecast": mean, "lower_bound": lower, "upper_bound": upper})
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        y = pdf["y"].to_numpy(dtype=float)
-        mean, lower, upper, used = fit(y, h, m, level)
-        last = pd.Timestamp(pdf["ds"].iloc[-1])
-        steps = np.arange(1, h + 1)
-        return pd.DataFrame(
-            {
-                "series_id": pdf["series_id"].iloc[0],
-                "step": steps.astype("int32"),
-                "date": [(last + pd.Timedelta(days=int(s))).date() for s in steps],
-                "forecast": mean,
-                "lower_bound": lower,
-                "upper_bound": upper,
-                "model": used,
-            }
-        )
+        try:
+            rows = checked(pdf[["ds", "y"]].sort_values("ds", ignore_index=True)).assign(reason=None)
+        except Exception as error:  # whatever a caller's forecaster raises fails this series only
+            rows = pd.DataFrame({**dict.fromkeys(FORECAST_COLUMNS), "reason": [f"{type(error).__name__}: {error}"]})
+        rows = rows.assign(series_id=pdf["series_id"].iloc[0], model=model)
+        return rows.reindex(columns=[*FORECAST_COLUMNS, "reason"])
 
     ship_library(series.sparkSession)
     rows = spread_by_series(series.select("series_id", "ds", "y"))
-    return rows.groupBy("series_id").applyInPandas(per_series, FORECAST)
+    schema = StructType([*FORECAST.fields, StructField("reason", StringType())])
+    return rows.groupBy("series_id").applyInPandas(per_series, schema)
+
+
+def forecast_rows(attempts: DataFrame) -> DataFrame:
+    return attempts.filter(F.col("reason").isNull()).select(*FORECAST_COLUMNS)
+
+
+def failed_series(attempts: DataFrame) -> DataFrame:
+    return attempts.filter(F.col("reason").isNotNull()).select("series_id", "model", "reason")
+
+
+def weekday_mean(history: pd.DataFrame, horizon: int) -> list[float]:
+    """Forecaster: the mean of the latest four rows on the same weekday, or of all of them if fewer."""
+    days = pd.to_datetime(history["ds"])
+    recent = history["y"].groupby(days.dt.weekday).apply(lambda y: y.tail(4).mean())
+    return [float(recent[(days.iloc[-1].weekday() + step) % 7]) for step in range(1, horizon + 1)]
 
 
 def fallback_interval(forecast: DataFrame) -> DataFrame:
     """Fill missing bounds with ``forecast ± 1.645 * 0.2 * sd`` of the series' forecast path."""
     sd = F.stddev_pop("forecast").over(Window.partitionBy("series_id"))
-    half = F.lit(1.645 * 0.2) * sd
+    half = F.lit(FALLBACK_WIDTH) * sd
     return forecast.select(
         "series_id",
         "step",
@@ -162,12 +210,12 @@ def forecast_accuracy(test: DataFrame, forecast: DataFrame) -> DataFrame:
     ``smape_standard`` is the usual one. A metric with no qualifying row is null.
     """
     joined = test.select("series_id", F.col("ds").alias("date"), "y").join(
-        forecast.select("series_id", "date", "forecast"), ["series_id", "date"]
+        forecast.select("series_id", "date", "forecast"), ["series_id", "date"], "left"
     )
     e = F.abs(F.col("y") - F.col("forecast"))
     denom = F.abs(F.col("y")) + F.abs(F.col("forecast"))
     return joined.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("n_matched"),
+        F.count("forecast").alias("n_matched"),
         F.avg(e).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
         (F.lit(100.0) * F.avg(F.when(F.col("y") != 0, e / F.abs(F.col("y"))))).alias("mape"),
@@ -287,18 +335,39 @@ test AS (SELECT series_id, ds, y FROM sp WHERE position > floor(0.8 * cnt_) AND
 """
     + _SNAIVE_CTE.replace("FROM series)", "FROM train)")
     + """
-SELECT t.series_id, count(*) AS n_matched, avg(abs(t.y - f.forecast)) AS mae,
+SELECT t.series_id, count(f.forecast) AS n_matched, avg(abs(t.y - f.forecast)) AS mae,
        sqrt(avg(abs(t.y - f.forecast) ^ 2)) AS rmse,
        100.0 * avg(CASE WHEN t.y != 0 THEN abs(t.y - f.forecast) / abs(t.y) END) AS mape,
        100.0 * avg(CASE WHEN abs(t.y) + abs(f.forecast) != 0
                    THEN 4 * abs(t.y - f.forecast) / (abs(t.y) + abs(f.forecast)) END) AS smape,
        100.0 * avg(CASE WHEN abs(t.y) + abs(f.forecast) != 0
                    THEN 2 * abs(t.y - f.forecast) / (abs(t.y) + abs(f.forecast)) END) AS smape_standard
-FROM test t JOIN snaive f ON t.series_id = f.series_id AND t.ds = f.date
+FROM test t LEFT JOIN snaive f ON t.series_id = f.series_id AND t.ds = f.date
 GROUP BY t.series_id
 """
 )
 
+WEEKDAY_MEAN_SQL = (
+    "WITH"
+    + CLEAN_SALES_CTE
+    + """,
+ranked AS (
+  SELECT series_id, isodow(ds) AS dow, y, row_number() OVER (PARTITION BY series_id, isodow(ds) ORDER BY ds DESC) AS back
+  FROM series),
+means AS (SELECT series_id, dow, avg(y) AS forecast FROM ranked WHERE back <= 4 GROUP BY series_id, dow),
+steps AS (
+  SELECT series_id, CAST(range AS INTEGER) AS step, CAST(max(ds) + CAST(range AS INTEGER) AS DATE) AS date
+  FROM series CROSS JOIN range(1, 8) GROUP BY series_id, range),
+path AS (
+  SELECT s.series_id, s.step, s.date, m.forecast, count(*) OVER (PARTITION BY s.series_id) AS found,
+         stddev_pop(m.forecast) OVER (PARTITION BY s.series_id) AS sd
+  FROM steps s JOIN means m ON m.series_id = s.series_id AND m.dow = isodow(s.date))
+SELECT series_id, step, date, forecast, forecast - 1.645 * 0.2 * sd AS lower_bound,
+       forecast + 1.645 * 0.2 * sd AS upper_bound, 'weekday_mean' AS model
+FROM path WHERE found = 7
+"""
+)
+
 FALLBACK_INTERVAL_SQL = (
     "WITH"
     + CLEAN_SALES_CTE

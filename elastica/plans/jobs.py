@@ -119,7 +119,6 @@ def write_sales_job(spark, d):
     clean = _clean(spark, d)
     path = work_path(spark, "sales") + ".csv"
     files.write_sales(clean, path)
-    files.write_sales(clean, path)
     return files.read_sales(spark, path)
 
 
@@ -170,6 +169,13 @@ def demand_forecast_job(spark, d):
     return forecast.demand_forecast(_series(spark, d), ["naive_x", "seasonal_naive"])
 
 
+def custom_forecaster_job(spark, d, forecaster: forecast.Forecaster = forecast.weekday_mean):
+    """Forecasts of any caller's forecaster; series it fails on are written beside with the reason."""
+    attempts = _written(spark, forecast.attempt_forecasts(_series(spark, d), forecaster, forecaster.__name__), "forecasts")
+    _written(spark, forecast.failed_series(attempts), "failed-series")
+    return forecast.forecast_rows(attempts)
+
+
 def forecast_summary_job(spark, d):
     return forecast.forecast_summary(forecast.seasonal_naive(_series(spark, d)))
 
@@ -244,8 +250,9 @@ def check_candidate_job(spark, d):
 # Pricing.
 
 
-def _pricing_parts(spark, d, limits=OPTIMIZER_LIMITS):
-    clean = _clean(spark, d)
+def _pricing_parts(spark, d):
+    """Series, forecast, slope and current price, all from one written table of clean sales."""
+    clean = _written(spark, _clean(spark, d), "clean-sales")
     series = cleaning.to_series(clean)
     fc = forecast.seasonal_naive(series)
     post = elasticity.elasticity_with_weather(clean)

@@ -92,21 +92,20 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+#: Partitions of per-series model fits for each shuffle partition.
+FIT_SPLITS = 4
+
+
 def spread_by_series(df: DataFrame, key: str = "series_id") -> DataFrame:
-    """Hash-partition ``df`` by ``key`` over every core before a grouped model fit.
+    """Hash-partition ``df`` by ``key`` finely before a grouped model fit.
 
     Fitting a model per series costs far more than moving its rows, but the
     rows are few, so adaptive execution would coalesce the shuffle into a
     handful of tasks and run the fits nearly serially. An explicit partition
     count is kept as is, and the grouped operator that follows reuses this
-    partitioning instead of shuffling again. Two partitions per core even out
-    series of different lengths. The count never equals the shuffle
-    partitions: then Spark would take this exchange for the one a window
-    over ``key`` already made, drop it, and coalesce that one instead.
+    partitioning instead of shuffling again. The count follows the session's
+    shuffle partitions, not the executors registered so far, so it is the same
+    while a cluster is still growing.
     """
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    n = 2 * spark.sparkContext.defaultParallelism
-    if n == shuffle:
-        n += 1
-    return df.repartition(n, key)
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(FIT_SPLITS * shuffle, key)

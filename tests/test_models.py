@@ -1,8 +1,4 @@
-"""Recovery of planted parameters by the model operators, on series built here.
-
-All series below are made up for the tests: seeded noise around a known
-demand curve, a weekly pattern or planted outliers.
-"""
+"""Model operators against exact computations and known outliers, on series made up for these tests."""
 
 import datetime as dt
 
@@ -11,77 +7,84 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from elastica.config import AnomalySettings
+from elastica.config import AnomalySettings, ElasticityPriors, ForecastSettings
 from elastica.operators import anomaly, cleaning, conformal, draws, elasticity, features, forecast
 from elastica.sources.tables import read_table
 
-START = dt.date(2023, 1, 1)
+FIRST_DAY = dt.date(2021, 3, 4)
+PROFILE = [40.0, 38.0, 45.0, 52.0, 71.0, 64.0, 30.0]  # demand by position in the week
 
 
-def _sales(spark, n=181, slope=-2.0, seed=42, series_id="s1"):
-    rng = np.random.default_rng(seed)
-    price = np.clip(15 + np.cumsum(rng.normal(0, 0.5, n)), 10.5, 19.5)
-    sunny = rng.random(n) < 0.5
-    dates = [START + dt.timedelta(days=i) for i in range(n)]
-    weekend = np.array([d.weekday() >= 5 for d in dates])
-    q = 100 + slope * (price - 15) + 10 * sunny + 13 * weekend + rng.normal(0, 5, n)
-    pdf = pd.DataFrame(
-        {
-            "series_id": series_id,
-            "date": dates,
-            "price": price,
-            "quantity_sold": np.maximum(q, 0).astype("int64"),
-            "is_sunny": sunny,
-        }
+def promotions(series_id, days, level, slope, noise, seed):
+    """A shop that moves between four price tags, as a pandas frame."""
+    draw = np.random.default_rng(seed)
+    price = draw.choice([9.5, 11.0, 12.5, 16.0], days)
+    sunny = draw.integers(0, 2, days).astype(bool)
+    sold = level + slope * price + 8 * sunny + draw.normal(0, noise, days)
+    dates = [FIRST_DAY + dt.timedelta(days=k) for k in range(days)]
+    return pd.DataFrame(
+        {"series_id": series_id, "date": dates, "price": price, "quantity_sold": sold.round().astype("int64"), "is_sunny": sunny}
     )
-    return spark.createDataFrame(pdf, "series_id string, date date, price double, quantity_sold long, is_sunny boolean")
 
 
-def _weekly(spark, n=365, seed=0, planted=None, series_id="s1"):
-    rng = np.random.default_rng(seed)
-    pos = np.arange(n)
-    y = 100 + 20 * (pos % 7 >= 5) + rng.normal(0, 5, n)
-    for i, v in (planted or {}).items():
-        y[i] = v
-    pdf = pd.DataFrame({"series_id": series_id, "ds": [START + dt.timedelta(days=int(i)) for i in pos], "y": y})
-    return spark.createDataFrame(pdf, "series_id string, ds date, y double")
+def exact_slope(rows, with_weather):
+    """Posterior mean and sd of the slope by brute force: 40,000 noise levels from e^-6 to e^14."""
+    pr = ElasticityPriors()
+    columns = [np.ones(len(rows)), rows.price, *([rows.is_sunny] if with_weather else [])]
+    x, y = np.column_stack(columns).astype(float), rows.quantity_sold.to_numpy(float)
+    mean = np.array([pr.alpha_mean, pr.beta_mean, pr.gamma_mean][: x.shape[1]])
+    inverse = np.diag(np.array([pr.alpha_sd, pr.beta_sd, pr.gamma_sd][: x.shape[1]]) ** -2.0)
+    log_sd = np.linspace(-6, 14, 40_000)
+    tau = np.exp(-2 * log_sd)[:, None]
+    cov = np.linalg.inv(inverse + tau[..., None] * (x.T @ x))
+    coef = np.einsum("kij,kj->ki", cov, inverse @ mean + tau * (x.T @ y))
+    gram, moment = x.T @ x, x.T @ y
+    rss = y @ y - 2 * coef @ moment + np.einsum("ki,ij,kj->k", coef, gram, coef)
+    away = np.einsum("ki,ij,kj->k", coef - mean, inverse, coef - mean)
+    log_w = -(len(y) - 1) * log_sd + 0.5 * np.linalg.slogdet(cov)[1] - 0.5 * (rss * tau[:, 0] + away) - np.exp(2 * log_sd) / (2 * pr.sigma_scale**2)
+    w = np.exp(log_w - log_w.max())
+    w /= w.sum()
+    slope = w @ coef[:, 1]
+    return slope, np.sqrt(w @ (cov[:, 1, 1] + (coef[:, 1] - slope) ** 2))
 
 
 @pytest.mark.parametrize("with_weather", [False, True])
-def test_slope_is_recovered(spark, with_weather):
-    sales = _sales(spark)
+def test_slopes_equal_a_dense_integration(spark, with_weather):
+    """Tiny, usual and very large demand and noise: the posterior must not depend on where the search starts."""
+    shops = [("calm", 300, 90, -1.5, 0.4), ("usual", 500, 130, -3, 7), ("noisy", 365, 900, -20, 900), ("large", 700, 8000, -90, 60), ("short", 9, 80, -2, 15)]
+    tables = {name: promotions(name, *shape, seed=k) for k, (name, *shape) in enumerate(shops)}
+    sales = spark.createDataFrame(pd.concat(tables.values()), "series_id string, date date, price double, quantity_sold long, is_sunny boolean")
     fit = elasticity.elasticity_with_weather if with_weather else elasticity.elasticity_posterior
-    post = fit(sales).first()
-    assert abs(post.elasticity_mean + 2.0) < 1.0
-    assert post.elasticity_std > 0
-    band = elasticity.elasticity_interval(fit(sales), 0.95).first()
-    assert band.lower < -2.0 < band.upper
+    found = {r.series_id: r for r in fit(sales).collect()}
+    for name, rows in tables.items():
+        mean, sd = exact_slope(rows, with_weather)
+        assert found[name].elasticity_mean == pytest.approx(mean, rel=0.002), name
+        assert found[name].elasticity_std == pytest.approx(sd, rel=0.002), name
+    band = elasticity.elasticity_interval(fit(sales), 0.5).where("series_id = 'usual'").first()
+    assert band.upper - band.lower == pytest.approx(2 * 0.67449 * found["usual"].elasticity_std, rel=1e-4)
 
 
-def test_slope_is_independent_of_other_series(spark):
-    one = elasticity.elasticity_posterior(_sales(spark)).first()
-    both = _sales(spark).unionByName(_sales(spark, slope=-5.0, seed=3, series_id="s2"))
-    got = {r.series_id: r for r in elasticity.elasticity_posterior(both.repartition(3)).collect()}
-    assert got["s1"].elasticity_mean == pytest.approx(one.elasticity_mean, rel=1e-9)
-    # The N(-2, 1) prior shrinks the steeper planted slope towards -2.
-    assert got["s2"].elasticity_mean < got["s1"].elasticity_mean - 1.0
+def weeks(days, seed, changes=None, trend=0.0):
+    """Demand that follows the weekly profile, with noise of a tenth of the level."""
+    draw = np.random.default_rng(seed)
+    y = np.resize(PROFILE, days) * draw.normal(1, 0.1, days) + trend * np.arange(days)
+    for day, value in (changes or {}).items():
+        y[day] = value
+    dates = [FIRST_DAY + dt.timedelta(days=k) for k in range(days)]
+    return pd.DataFrame({"series_id": f"w{seed}", "ds": dates, "y": y})
 
 
-def test_planted_anomalies_are_found(spark):
-    planted = {50: 200.0, 100: 20.0, 200: 180.0, 300: 30.0}
-    series = _weekly(spark, planted=planted)
-    for method in ("iforest", "knn", "lof"):
-        scored = anomaly.detect(series, method).toPandas()
-        assert len(scored) == 365
-        flagged = set(pd.to_datetime(scored[scored.is_anomaly].ds).dt.date)
-        for i in planted:
-            assert START + dt.timedelta(days=i) in flagged, (method, i)
-        assert scored.is_anomaly.mean() <= 0.10, method
+def as_series(spark, *frames):
+    return spark.createDataFrame(pd.concat(frames), "series_id string, ds date, y double")
 
 
-def test_clean_series_has_few_anomalies(spark):
-    scored = anomaly.anomaly_iforest(_weekly(spark, seed=5)).toPandas()
-    assert scored.is_anomaly.mean() <= 0.10
+@pytest.mark.parametrize("method", ["iforest", "knn", "lof"])
+def test_a_stock_clearance_stands_out(spark, method):
+    clearance = {77: 390.0, 191: 450.0}
+    scored = anomaly.detect(as_series(spark, weeks(240, 8, clearance)), method).toPandas().set_index("ds")
+    assert len(scored) == 240 and scored.is_anomaly.sum() <= 12
+    for day in clearance:
+        assert scored.is_anomaly[FIRST_DAY + dt.timedelta(days=day)], day
 
 
 def test_contamination_is_checked():
@@ -89,29 +92,45 @@ def test_contamination_is_checked():
         AnomalySettings(contamination=0.6)
 
 
-def _seasonal(spark, n=730, seed=1):
-    rng = np.random.default_rng(seed)
-    days = [START + dt.timedelta(days=i) for i in range(n)]
-    y = [
-        100 + 20 * (d.weekday() >= 5) + 10 * np.sin(2 * np.pi * d.timetuple().tm_yday / 365) + rng.normal(0, 5)
-        for d in days
-    ]
-    pdf = pd.DataFrame({"series_id": "s1", "ds": days, "y": y})
-    return spark.createDataFrame(pdf, "series_id string, ds date, y double")
-
-
 @pytest.mark.parametrize("model", ["auto_arima", "auto_ets"])
-def test_learned_forecasts(spark, model):
-    series = _seasonal(spark)
-    fc = forecast.demand_forecast(series, [model]).orderBy("step").toPandas()
-    assert list(fc.step) == list(range(1, 8))
-    assert fc.date.iloc[0] == START + dt.timedelta(days=730)
-    assert (fc.lower_bound <= fc.forecast).all() and (fc.forecast <= fc.upper_bound).all()
-    assert ((fc.upper_bound - fc.lower_bound) < 100).all()
-    assert fc.forecast.between(70, 160).all()
-    weekend = fc[[d.weekday() >= 5 for d in fc.date]].forecast.mean()
-    weekday = fc[[d.weekday() < 5 for d in fc.date]].forecast.mean()
-    assert weekend > weekday
+def test_learned_forecasts_are_no_worse_than_the_last_week(spark, model):
+    """Series of 30 days to two years; the mean error stays within 1.2 times that of seasonal naive."""
+    lengths = [37, 44, 60, 95, 150, 240, 365, 500, 737]
+    whole = [weeks(days, seed, trend=0.02 * (seed % 3)) for seed, days in enumerate(lengths)]
+    train = as_series(spark, *[w.iloc[:-7] for w in whole])
+    test = as_series(spark, *[w.iloc[-7:] for w in whole])
+    learned = forecast.demand_forecast(train, [model]).cache()
+    assert learned.where("not (lower_bound <= forecast and forecast <= upper_bound)").count() == 0
+    error = forecast.forecast_accuracy(test, learned).toPandas()
+    naive = forecast.forecast_accuracy(test, forecast.seasonal_naive(train)).toPandas()
+    assert (error.n_matched == 7).all() and len(error) == len(lengths)
+    assert error.mae.mean() <= 1.2 * naive.mae.mean()
+
+
+def test_a_failing_forecaster_fails_its_series_only(spark):
+    def forecaster(history, horizon):
+        if len(history) == 40:
+            return [1.0]
+        if len(history) == 50:
+            return [float("nan")] * horizon
+        if len(history) == 60:
+            raise RuntimeError("no stock")
+        return list(range(horizon))
+
+    series = as_series(spark, *[weeks(days, days) for days in (40, 50, 60, 70)])
+    tried = forecast.attempt_forecasts(series, forecaster, "mine", ForecastSettings(horizon=3)).cache()
+    rows = forecast.forecast_rows(tried).orderBy("step").collect()
+    assert [(r.series_id, r.step, r.forecast, r.model) for r in rows] == [("w70", k + 1, float(k), "mine") for k in range(3)]
+    assert rows[0].upper_bound == pytest.approx(1.645 * 0.2 * np.std([0, 1, 2]))
+    reasons = {r.series_id: r.reason for r in forecast.failed_series(tried).collect()}
+    assert set(reasons) == {"w40", "w50", "w60"} and reasons["w60"] == "RuntimeError: no stock"
+
+
+def test_held_out_days_without_a_forecast_are_reported(spark):
+    held_out = as_series(spark, weeks(10, 1))
+    late = forecast.seasonal_naive(as_series(spark, weeks(60, 1)))
+    row = forecast.forecast_accuracy(held_out, late).first()
+    assert row.n_matched == 0 and row.mae is None
 
 
 def _draws(spark, shift=0.0, seed=0):
@@ -134,9 +153,7 @@ def test_draw_diagnostics(spark):
 
 
 def test_model_comparison_ranks_every_model(spark):
-    two = _seasonal(spark).unionByName(
-        _seasonal(spark, seed=2).withColumn("series_id", F.lit("s2"))
-    )
+    two = as_series(spark, weeks(400, 3), weeks(300, 4))
     got = forecast.model_comparison(two).toPandas()
     assert len(got) == 6
     for _, g in got.groupby("series_id"):

@@ -29,6 +29,11 @@ def test_seasonal_naive(series, tables_dir):
     assert (got.lower_bound <= got.forecast).all() and (got.forecast <= got.upper_bound).all()
 
 
+def test_callers_forecaster(series, tables_dir):
+    fc = forecast.forecast_rows(forecast.attempt_forecasts(series, forecast.weekday_mean, "weekday_mean"))
+    check_against_sql(fc, forecast.WEEKDAY_MEAN_SQL, tables_dir, ["series_id", "step"])
+
+
 def test_unknown_model_names_are_skipped(series, tables_dir):
     fc = forecast.demand_forecast(series, ["no_such_model", "seasonal_naive"])
     check_against_sql(fc, forecast.SEASONAL_NAIVE_SQL, tables_dir, ["series_id", "step"])
