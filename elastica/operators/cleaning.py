@@ -80,7 +80,11 @@ def ingest_daily_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``bad_price`` (null or not positive) or ``bad_quantity`` (null or negative).
     Rows that lose to a later load appear in neither output.
     """
-    latest = latest_loads(raw)
+    return split_loads(latest_loads(raw))
+
+
+def split_loads(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean rows and quarantined rows of the latest loads; write those first if both are used."""
     clean = latest.filter(_valid_row())
     quarantine = latest.filter(~_valid_row()).withColumn("reason", _reject_reason())
     return clean, quarantine

@@ -50,7 +50,7 @@ def _series(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_daily_sales_job(spark: SparkSession, d: str) -> DataFrame:
-    clean, quarantine = cleaning.ingest_daily_sales(_raw(spark, d))
+    clean, quarantine = cleaning.split_loads(_written(spark, cleaning.latest_loads(_raw(spark, d)), "latest-loads"))
     out = work_path(spark, "ingest")
     cleaning.write_clean_history(clean, f"{out}/clean")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -322,12 +322,11 @@ def pricing_backtest_job(spark, d):
 
 def anomaly_aware_price_job(spark, d):
     clean, series, fc, post, current, policies = _pricing_parts(spark, d)
-    return anomaly_aware_price(series, fc, post, current, policies)
+    return anomaly_aware_price(series, fc, pricing.price_for_step(current, fc, post, policies, step=1))
 
 
-def anomaly_aware_price(series, fc, post, current, policies, method: str = "knn") -> DataFrame:
+def anomaly_aware_price(series, fc, priced, method: str = "knn") -> DataFrame:
     """Tag the step-1 price ANOMALY or NORMAL by checking its forecast against the history."""
-    priced = pricing.price_for_step(current, fc, post, policies, step=1)
     candidate = pricing.step_forecast(fc, 1).select("series_id", F.col("date").alias("ds"), F.col("forecast").alias("y"))
     checked = anomaly.check_candidate(anomaly.with_candidate(series, candidate), method)
     joined = priced.join(checked.select("series_id", F.col("is_anomaly").alias("_a")), "series_id", "left")
@@ -345,11 +344,14 @@ def anomaly_aware_price(series, fc, post, current, policies, method: str = "knn"
 # Flagship and governance.
 
 
+def _priced_run(spark, d):
+    """Decisions of one run of the flagship, and the tables it fitted."""
+    raw, policies = _raw(spark, d), read_table(spark, d, "price_policies")
+    return flagship.decisions_for_run(spark, raw, policies, AS_OF, work_path(spark, "price-tomorrow"))
+
+
 def price_tomorrow_job(spark, d):
-    decisions, _ = flagship.decisions_for_run(
-        spark, _raw(spark, d), read_table(spark, d, "price_policies"), AS_OF, work_path(spark, "price-tomorrow")
-    )
-    return decisions.select(*flagship.DECISION_COLUMNS)
+    return _priced_run(spark, d)[0].select(*flagship.DECISION_COLUMNS)
 
 
 def write_decisions_job(spark, d):
@@ -360,20 +362,23 @@ def write_decisions_job(spark, d):
     return back.select("series_id", "as_of", "date", "current_price", "optimal_price", "confidence", "status")
 
 
-def _scored(spark, d):
-    """Step-1 prices with slope and kNN anomaly flag, then factors, score and level."""
-    clean, series, fc, post, current, policies = _pricing_parts(spark, d)
-    aware = anomaly_aware_price(series, fc, post, current, policies)
-    priced = pricing.price_for_step(current, fc, post, policies, step=1)
+def _scored(spark, d, parts=None):
+    """Confidence factors, scores and levels of the step-1 prices, from ``_pricing_parts``.
+
+    What the scores need is one row per series; it is written once, so the
+    three results do not fit the detector again.
+    """
+    clean, series, fc, post, current, policies = parts or _pricing_parts(spark, d)
+    priced = _written(spark, pricing.price_for_step(current, fc, post, policies, step=1), "step-prices")
+    aware = anomaly_aware_price(series, fc, priced)
     rows = (
         priced.select("series_id", "forecasted_demand", "demand_lower", "demand_upper")
         .join(post.select("series_id", "elasticity_mean", "elasticity_std"), "series_id")
         .join(aware.select("series_id", "anomaly_detected"), "series_id", "left")
     )
-    factors = governance.confidence_factors(rows)
+    factors = governance.confidence_factors(_written(spark, rows, "confidence-inputs"))
     scores = governance.confidence_score(factors)
-    levels = governance.confidence_level(scores, policies)
-    return factors, scores, levels, policies
+    return factors, scores, governance.confidence_level(scores, policies)
 
 
 def confidence_factors_job(spark, d):
@@ -396,16 +401,11 @@ def _written(spark, df: DataFrame, name: str) -> DataFrame:
 
 
 def _governed_parts(spark, d):
-    """Decisions of the flagship with the confidence scores and levels of the priced series.
-
-    Scores and levels are written once: routing, the recommendations and the
-    review queue all read them, and recomputing them would refit the detector.
-    """
-    decisions = price_tomorrow_job(spark, d)
-    _, scores, levels, _ = _scored(spark, d)
-    scored = _written(spark, scores.join(levels.select("series_id", "preset", "level"), "series_id"), "confidence")
-    scores = scored.select("series_id", "score", "details")
-    levels = scored.select("series_id", "score", "preset", "level")
+    """Decisions of the flagship with confidence scores and levels, built on the tables it fitted."""
+    decisions, fitted = _priced_run(spark, d)
+    policies = read_table(spark, d, "price_policies")
+    fc = forecast.seasonal_naive(fitted.series)
+    _, scores, levels = _scored(spark, d, (fitted.clean, fitted.series, fc, fitted.posterior, fitted.current, policies))
     routes = governance.route_decisions(decisions, levels)
     return decisions, scores, levels, routes
 
@@ -514,10 +514,14 @@ def recent_feedback_job(spark, d, n: int = 10):
 
 
 def extend_training_job(spark, d):
+    """Feedback rows new to the sales history; they are appended to it, and their number is written beside."""
     records = read_feedback_job(spark, d)
-    clean = _clean(spark, d)
-    policies = read_table(spark, d, "price_policies")
-    new = feedback.extend_training(records, clean, policies)
+    history = work_path(spark, "training-sales")
+    cleaning.write_clean_history(_clean(spark, d), history)
+    added = feedback.extend_training(records, cleaning.read_clean_history(spark, history), read_table(spark, d, "price_policies"))
+    new = _written(spark, added, "new-training-rows")
+    new.write.mode("append").partitionBy("year").parquet(history)
+    _written(spark, new.agg(F.count("*").alias("new_rows")), "new-training-count")
     return new.select(
         "series_id", "date", "price", "quantity_sold", "revenue", "is_raining", "is_sunny", "temperature",
         "day_of_week", "is_weekend", "month", "year", "loaded_at",

@@ -5,8 +5,9 @@ training points and the threshold of the kNN detector, plus a seed of the
 last training values. The stream keeps, per series, only the last 13 values
 and the last accepted date (``applyInPandasWithState``), enough for the
 14-row rolling features; a row dated on or before the last accepted date is
-``late`` and not scored. Repeats of a series-day are dropped within the
-watermark. Each micro-batch then standardises its rows and scores them
+``late`` and not scored. Of several copies of a series-day the one loaded
+first counts, wherever it stands in its file; the state also remembers the days
+that arrived within the lateness limit, so that later copies give no row. Each micro-batch then standardises its rows and scores them
 against the training points of their series (a cogrouped pandas task).
 """
 
@@ -52,7 +53,7 @@ RESULT = T.StructType(
     ]
 )
 
-STATE = T.StructType([T.StructField("last_day", T.LongType()), T.StructField("values", T.ArrayType(T.DoubleType()))])
+STATE = "last_day long, values array<double>, seen_days array<long>, seen_at array<long>"
 
 
 def fit_stream_model(series: DataFrame, cutoff: str, model_dir: str, settings: AnomalySettings = AnomalySettings()):
@@ -102,32 +103,41 @@ def _features(values: list[float], y: float, day: int, first_day: int | None) ->
     return out
 
 
-def _stateful(key, batches: Iterator[pd.DataFrame], state):
-    rows = pd.concat(list(batches)).sort_values(["loaded_at", "date"])
-    if state.exists:
-        last_day, values = state.get
-        values = list(values)
-    else:
+def _stateful(lateness_s: int):
+    """State function that gives one row per first arrival of a series-day."""
+
+    def first_arrivals(key, batches: Iterator[pd.DataFrame], state):
+        rows = pd.concat(list(batches)).sort_values(["loaded_at", "date", "quantity_sold"])
         first = rows.iloc[0]
-        values = [float(v) for v in first["seed_values"]] if first["seed_values"] is not None else []
-        last_day = (first["last_ds"] - _EPOCH).days if first["last_ds"] is not None else None
-    first_ds = rows.iloc[0]["first_ds"]
-    first_day = (first_ds - _EPOCH).days if first_ds is not None else None
-    out = []
-    for r in rows.itertuples(index=False):
-        day = (r.date - _EPOCH).days
-        base = {"series_id": r.series_id, "date": r.date, "quantity_sold": int(r.quantity_sold)}
-        if last_day is not None and day <= last_day:
-            out.append({**base, "status": "late", **{c: None for c in anomaly.FEATURES}})
-            continue
-        y = float(r.quantity_sold)
-        out.append({**base, "status": "scored", **_features(values, y, day, first_day if first_day is not None else day)})
-        values = (values + [y])[-HISTORY:]
-        last_day = day
-        if first_day is None:
-            first_day = day
-    state.update((last_day, values))
-    yield pd.DataFrame(out, columns=[f.name for f in FEATURE_ROW.fields])
+        if state.exists:
+            last_day, values, seen_days, seen_at = state.get
+            values, seen = list(values), dict(zip(seen_days, seen_at))
+        else:
+            values = [float(v) for v in first["seed_values"]] if first["seed_values"] is not None else []
+            last_day = (first["last_ds"] - _EPOCH).days if first["last_ds"] is not None else None
+            seen = {}
+        first_day = (first["first_ds"] - _EPOCH).days if first["first_ds"] is not None else None
+        out = []
+        for r in rows.itertuples(index=False):
+            day = (r.date - _EPOCH).days
+            if day in seen:
+                continue
+            seen[day] = int(r.loaded_at.timestamp())
+            base = {"series_id": r.series_id, "date": r.date, "quantity_sold": int(r.quantity_sold)}
+            if last_day is not None and day <= last_day:
+                out.append({**base, "status": "late", **{c: None for c in anomaly.FEATURES}})
+                continue
+            y = float(r.quantity_sold)
+            first_day = day if first_day is None else first_day
+            out.append({**base, "status": "scored", **_features(values, y, day, first_day)})
+            values = (values + [y])[-HISTORY:]
+            last_day = day
+        oldest = int(rows["loaded_at"].iloc[-1].timestamp()) - lateness_s
+        seen = {day: at for day, at in seen.items() if at >= oldest}
+        state.update((last_day, values, list(seen), list(seen.values())))
+        yield pd.DataFrame(out, columns=[f.name for f in FEATURE_ROW.fields])
+
+    return first_arrivals
 
 
 def _score_batch(rows: DataFrame, paths: dict, settings: AnomalySettings) -> DataFrame:
@@ -190,9 +200,13 @@ def start_anomaly_stream(
     checkpoint_dir: str,
     settings: AnomalySettings = AnomalySettings(),
     lateness: str = "41 days",
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ):
-    """Process every sales file now in ``source_dir`` and stop; call again to resume."""
+    """Process every sales file now in ``source_dir`` and stop; call again to resume.
+
+    Rows of one micro-batch are taken in the order of ``loaded_at``. A copy that
+    arrives more than ``lateness`` after the first one may be taken for new.
+    """
     ship_library(spark)
     seeds = spark.read.parquet(paths["seeds"])
     stream = (
@@ -207,12 +221,10 @@ def start_anomaly_stream(
             & (F.col("quantity_sold") >= 0)
         )
         .select("series_id", "date", "quantity_sold", "loaded_at")
-        .withWatermark("loaded_at", lateness)
-        .dropDuplicatesWithinWatermark(["series_id", "date"])
         .join(seeds, "series_id", "left")
     )
     features = stream.groupBy("series_id").applyInPandasWithState(
-        _stateful, FEATURE_ROW, STATE, "append", GroupStateTimeout.NoTimeout
+        _stateful(int(pd.Timedelta(lateness).total_seconds())), FEATURE_ROW, STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -53,7 +53,7 @@ def start_override_stream(
     feedback_log_dir: str,
     checkpoint_dir: str,
     delay: str = "5 days",
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ):
     """Process every request file now in ``source_dir`` and stop; call again to resume."""
     ship_library(spark)

@@ -6,7 +6,9 @@ load does. A watermark on the business date bounds the state: a series-day
 more than ``lateness`` behind the newest date seen is final and its state is
 dropped. Each micro-batch's updated keys go to their own folder of the
 changes table (overwritten if the batch is replayed, so a restart never
-duplicates rows); the clean history is the latest change per key.
+duplicates rows); the clean history is the latest change per key. After a run
+``publish_history`` writes it, and the quarantine, as tables that readers use as
+they are.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from elastica.functions.columns import nan_to_null
-from elastica.operators.cleaning import SALES_COLUMNS, _reject_reason, _valid_row
+from elastica.operators.cleaning import SALES_COLUMNS, read_clean_history, split_loads, write_clean_history
 from elastica.schemas import DAILY_SALES
 
 _ORDER = ["loaded_at", "quantity_sold", "price"]
@@ -32,7 +34,7 @@ def start_sales_ingest(
     changes_dir: str,
     checkpoint_dir: str,
     lateness: str = "41 days",
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ):
     """Process every file now in ``source_dir`` and stop; call again to resume."""
     stream = (
@@ -69,10 +71,15 @@ def _latest_changes(spark: SparkSession, changes_dir: str) -> DataFrame:
     return latest.select(*cols).withColumn("temperature", nan_to_null("temperature"))
 
 
-def read_streamed_clean(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The clean history: latest change per series-day, kept when valid."""
-    return _latest_changes(spark, changes_dir).filter(_valid_row())
+def publish_history(spark: SparkSession, changes_dir: str, history_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean history and the quarantine as of now under ``history_dir``; returns both read back.
 
-
-def read_streamed_quarantine(spark: SparkSession, changes_dir: str) -> DataFrame:
-    return _latest_changes(spark, changes_dir).filter(~_valid_row()).withColumn("reason", _reject_reason())
+    The clean history is partitioned by year. Give each run a folder of its own,
+    so that readers of the previous one are not disturbed.
+    """
+    folder = history_dir.rstrip("/")
+    _latest_changes(spark, changes_dir).write.parquet(f"{folder}/latest")
+    clean, quarantine = split_loads(spark.read.parquet(f"{folder}/latest"))
+    write_clean_history(clean, f"{folder}/clean")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    return read_clean_history(spark, f"{folder}/clean"), spark.read.parquet(f"{folder}/quarantine")

@@ -77,6 +77,9 @@ def test_route_and_resolve(spark):
     got = {r.series_id: r for r in routes.collect()}
     assert got["hi"].route == "approve" and not got["hi"].requires_review
     assert got["mid"].route == "review" and got["bad"].route == "review"
+    unusual = decisions.withColumn("anomaly_detected", F.col("series_id") == "hi")
+    careful = governance.route_decisions(unusual, levels, review_anomalies=True)
+    assert careful.where("route = 'review'").count() == 4
     overrides = spark.createDataFrame([("hi", 30.0), ("mid", 18.5)], "series_id string, human_price double")
     final = {r.series_id: r for r in governance.resolve_decisions(decisions, routes, overrides).collect()}
     # An approved series ignores an override.

@@ -48,7 +48,8 @@ def test_stream_equals_batch_across_restart(spark):
     sales_ingest.start_sales_ingest(spark, source + "/*", changes, ckpt)
     sales_ingest.start_sales_ingest(spark, source + "/*", changes, ckpt)  # nothing new: no change
 
-    streamed = sales_ingest.read_streamed_clean(spark, changes).toPandas()
+    clean, quarantine = sales_ingest.publish_history(spark, changes, os.path.join(root, "history"))
+    streamed = clean.toPandas()
     batch = cleaning.clean_sales(spark.createDataFrame(pd.DataFrame(first + second), DAILY_SALES)).toPandas()
     key = ["series_id", "date"]
     streamed = streamed.sort_values(key).reset_index(drop=True)
@@ -57,8 +58,7 @@ def test_stream_equals_batch_across_restart(spark):
     assert len(streamed) == 6 + 3
     restated = streamed[(streamed.series_id == "1-WX-0001") & (streamed.date == dt.date(2024, 3, 3))]
     assert restated.quantity_sold.iloc[0] == 999
-    quarantine = sales_ingest.read_streamed_quarantine(spark, changes).toPandas()
-    assert list(quarantine.reason) == ["bad_price"]
+    assert list(quarantine.toPandas().reason) == ["bad_price"]
 
 
 def test_anomaly_stream_marks_late_rows(spark):
@@ -68,7 +68,8 @@ def test_anomaly_stream_marks_late_rows(spark):
     history = [_row("1-WX-0001", d, 100 + (d % 7) * 3, 15.0, d) for d in range(60)]
     series = cleaning.to_series(cleaning.clean_sales(spark.createDataFrame(pd.DataFrame(history), DAILY_SALES)))
     paths = anomaly_check.fit_stream_model(series, "2024-04-30", os.path.join(root, "model"))
-    first = [_row("1-WX-0001", d, 110, 15.0, d) for d in (60, 61, 63, 64)]
+    restated = [_row("1-WX-0001", 61, 700, 15.0, 66)]  # stands before the first load of its day
+    first = restated + [_row("1-WX-0001", d, 110, 15.0, d) for d in (64, 61, 60, 63)]
     second = [
         _row("1-WX-0001", 62, 110, 15.0, 70),  # first arrival, but day 64 is already accepted: late
         _row("1-WX-0001", 63, 500, 15.0, 70),  # restatement of an accepted day: no new row
@@ -82,6 +83,6 @@ def test_anomaly_stream_marks_late_rows(spark):
     day = {(r.date - dt.date(2024, 3, 1)).days: r for r in got.itertuples()}
     assert sorted(day) == [60, 61, 62, 63, 64, 65]
     assert day[62].status == "late" and pd.isna(day[62].score)
-    assert day[63].quantity_sold == 110
+    assert day[63].quantity_sold == day[61].quantity_sold == 110
     assert all(day[d].status == "scored" for d in (60, 61, 63, 64, 65))
     assert day[65].is_anomaly and not day[60].is_anomaly
