@@ -83,12 +83,6 @@ def apply_scaler(features: DataFrame, scaler: DataFrame, keep: list[str] | None
     return joined.select("series_id", "ds", *extra, *z)
 
 
-def standardize_features(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Z-scores of the rolling features with the series' own statistics, and the scaler table."""
-    scaler = fit_scaler(features)
-    return apply_scaler(features, scaler), scaler
-
-
 SCORE_SCHEMA = T.StructType(
     [
         T.StructField("series_id", T.StringType()),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from elastica.config import CONFIDENCE_PRESETS
 from elastica.operators.cleaning import SALES_COLUMNS
 
 
@@ -212,6 +213,34 @@ def attach_actuals(reports: DataFrame, log: DataFrame) -> tuple[DataFrame, DataF
     return matched, unknown
 
 
+def policy_replay(log: DataFrame, reports: DataFrame) -> DataFrame:
+    """Review load and forecast quality that each approval preset would have given on the log.
+
+    Each preset is replayed with and without sending every anomaly to a person.
+    Always one row per preset and choice, also over an empty log.
+    """
+    choices = [(name, flag, high) for name, (high, _) in CONFIDENCE_PRESETS.items() for flag in (False, True)]
+    presets = log.sparkSession.createDataFrame(choices, "preset string, review_anomalies boolean, _high double")
+    literal = F.array(*[F.struct(F.lit(p).alias("preset"), F.lit(r).alias("review_anomalies"), F.lit(h).alias("high")) for p, r, h in choices])
+    actuals = attach_actuals(reports, log)[0].filter("valid").select("recommendation_id", "actual_demand")
+    rows = active_recommendations(log).join(actuals, "recommendation_id", "left").select("*", F.explode(literal).alias("_c"))
+    failed = (F.col("forecasted_demand") == 0) & (F.col("demand_lower") == 0) & (F.col("demand_upper") == 0)
+    calm = ~F.col("_c.review_anomalies") | ~F.coalesce(F.col("anomaly_detected"), F.lit(True))
+    approved = F.coalesce((F.col("confidence_score") >= F.col("_c.high")) & ~failed & calm, F.lit(False))
+    seen = F.col("_approved") & F.col("actual_demand").isNotNull()
+    hit = F.col("actual_demand").between(F.col("demand_lower"), F.col("demand_upper"))
+    replayed = rows.withColumn("_approved", approved).groupBy("_c.preset", "_c.review_anomalies").agg(
+        F.count_if("_approved").alias("approved"),
+        F.count_if(~F.col("_approved")).alias("reviewed"),
+        F.count_if(F.col("_approved") & F.col("anomaly_detected")).alias("approved_anomalies"),
+        F.count_if(seen).alias("n_actuals"),
+        F.avg(F.when(seen, F.coalesce(hit, F.lit(False)).cast("double"))).alias("hit_rate"),
+        F.avg(F.when(seen, F.abs(F.col("actual_demand") - F.col("forecasted_demand")))).alias("mae"),
+    )
+    counts = ["approved", "reviewed", "approved_anomalies", "n_actuals"]
+    return presets.drop("_high").join(replayed, ["preset", "review_anomalies"], "left").fillna(0, counts)
+
+
 def training_rows(records: DataFrame, policies: DataFrame) -> DataFrame:
     """Sales rows built from feedback with observed demand, latest record per series-day.
 
@@ -427,3 +456,27 @@ FROM judged WHERE status = 'OVERRIDDEN'
 GROUP BY 1
 """
 )
+
+POLICY_REPLAY_SQL = (
+    "WITH"
+    + _ACTUALS_CTE
+    + """,
+active AS (
+  SELECT * FROM recommendation_log
+  QUALIFY row_number() OVER (PARTITION BY series_id, price_date ORDER BY issued_at DESC, recommendation_id DESC) = 1),
+choices AS (
+  SELECT * FROM (VALUES ('conservative', 0.95), ('balanced', 0.9), ('aggressive', 0.8)) p(preset, high),
+                (VALUES (false), (true)) r(review_anomalies)),
+judged AS (
+  SELECT c.preset, c.review_anomalies, a.*, t.actual_demand,
+         a.confidence_score >= c.high AND NOT (a.forecasted_demand = 0 AND a.demand_lower = 0 AND a.demand_upper = 0)
+         AND (NOT c.review_anomalies OR NOT a.anomaly_detected) AS ok
+  FROM choices c CROSS JOIN active a LEFT JOIN (SELECT * FROM att WHERE valid) t USING (recommendation_id))
+SELECT preset, review_anomalies, count_if(ok) AS approved, count_if(ok IS NOT TRUE) AS reviewed,
+       count_if(ok AND anomaly_detected) AS approved_anomalies, count(actual_demand) FILTER (ok) AS n_actuals,
+       avg(CASE WHEN actual_demand BETWEEN demand_lower AND demand_upper THEN 1.0 ELSE 0.0 END)
+         FILTER (ok AND actual_demand IS NOT NULL) AS hit_rate,
+       avg(abs(actual_demand - forecasted_demand)) FILTER (ok) AS mae
+FROM judged GROUP BY preset, review_anomalies
+"""
+)

@@ -17,6 +17,7 @@ from elastica.operators import (
     cleaning,
     conformal,
     draws,
+    effects,
     elasticity,
     features,
     feedback,
@@ -145,6 +146,25 @@ def draws_diagnostics_job(spark, d):
     return draws.draws_diagnostics(read_table(spark, d, "posterior_draws"))
 
 
+# Price and weather effects across stores.
+
+
+def store_weather_effect_job(spark, d):
+    return effects.store_weather_effect(_clean(spark, d))
+
+
+def price_effect_did_job(spark, d):
+    return effects.price_effect_did(_clean(spark, d))
+
+
+def price_elasticity_by_product_job(spark, d):
+    """Pooled slope per product; a slope for every priced series, new ones included, is written beside."""
+    slopes = _written(spark, effects.series_slopes(_clean(spark, d)), "series-slopes")
+    products = _written(spark, effects.price_elasticity_by_product(slopes), "product-slopes")
+    _written(spark, effects.slopes_for_pricing(read_table(spark, d, "price_policies"), slopes, products), "pricing-slopes")
+    return products
+
+
 # Forecasts.
 
 
@@ -502,6 +522,10 @@ def recommendation_accuracy_job(spark, d):
     return feedback.recommendation_accuracy(matched, _log(spark, d), _judged(spark, d))
 
 
+def policy_replay_job(spark, d):
+    return feedback.policy_replay(_log(spark, d), read_table(spark, d, "actual_reports"))
+
+
 def read_feedback_job(spark, d):
     """The feedback log as typed records; malformed lines are written beside for repair."""
     records, malformed = feedback_io.parse_feedback_lines(read_table(spark, d, "feedback_lines"))
