@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
+from math import isclose
 
 
 @dataclass(frozen=True)
@@ -54,14 +55,10 @@ class ForecastSettings:
     min_rows: int = 30
 
     def __post_init__(self) -> None:
-        if self.horizon < 1:
-            raise ValueError("horizon must be at least 1")
-        if self.season < 1:
-            raise ValueError("season must be at least 1")
-        if not 0.0 < self.level < 1.0:
-            raise ValueError("level must lie strictly between 0 and 1")
-        if self.min_rows < 10:
-            raise ValueError("min_rows must be at least 10")
+        least = {"horizon": 1, "season": 1, "min_rows": 10}
+        low = [f"{name} {getattr(self, name)} is below {value}" for name, value in least.items() if getattr(self, name) < value]
+        if low or not 0.0 < self.level < 1.0:
+            raise ValueError("; ".join(low) or f"level {self.level} is no probability between 0 and 1")
 
 
 @dataclass(frozen=True)
@@ -94,8 +91,9 @@ class ConfidenceWeights:
     anomaly: float = 0.2
 
     def __post_init__(self) -> None:
-        if abs(self.forecast + self.elasticity + self.anomaly - 1.0) > 0.001:
-            raise ValueError("confidence weights must sum to 1")
+        total = sum(astuple(self))
+        if not isclose(total, 1.0, abs_tol=1e-3):
+            raise ValueError(f"the weights add up to {total}, not 1")
 
 
 @dataclass(frozen=True)

@@ -62,53 +62,39 @@ def rhat(chains: np.ndarray) -> float:
     return max(bulk, folded)
 
 
-def _autocov(x: np.ndarray) -> np.ndarray:
-    n = len(x)
-    c = x - x.mean()
-    size = 1 << (2 * n - 1).bit_length()
-    f = np.fft.rfft(c, size)
-    acov = np.fft.irfft(f * np.conj(f), size)[:n]
-    return acov / n
+def autocorrelations(chains: np.ndarray) -> np.ndarray:
+    """Autocorrelation of the chains together at every lag, allowing for different chain means."""
+    count, length = chains.shape
+    centred = chains - chains.mean(axis=1, keepdims=True)
+    spectrum = np.abs(np.fft.rfft(centred, 2 * length)) ** 2  # padded, so that lags do not wrap around
+    covariance = np.fft.irfft(spectrum)[:, :length].mean(axis=0) / length
+    within = covariance[0] * length / (length - 1)
+    between = chains.mean(axis=1).var(ddof=1) if count > 1 else 0.0
+    total = covariance[0] + between
+    return 1.0 - (within - covariance) / total if total > 0 else np.full(length, np.nan)
 
 
 def ess(chains: np.ndarray) -> float:
+    """Draws divided by the autocorrelation time.
+
+    Sums of neighbouring lags (0 and 1, 2 and 3, ...) are positive and fall for
+    any reversible chain; the sum stops at the first that is not positive, of
+    which only a positive even lag counts, once; no sum counts for more than the
+    one before it. Anticorrelated draws may exceed
+    their number by a factor of its decimal logarithm at most.
+    """
     x = np.asarray(chains, dtype=float)
-    m, n = x.shape
-    if n < 4:
+    if x.shape[1] < 4:
         return float("nan")
-    acov = np.array([_autocov(c) for c in x])
-    chain_mean = x.mean(axis=1)
-    mean_var = acov[:, 0].mean() * n / (n - 1.0)
-    var_plus = mean_var * (n - 1.0) / n
-    if m > 1:
-        var_plus += chain_mean.var(ddof=1)
-    if var_plus <= 0:
+    lags = autocorrelations(x)
+    if np.isnan(lags).any():
         return float("nan")
-    rho = np.zeros(n)
-    rho[0] = 1.0
-    even = 1.0
-    odd = 1.0 - (mean_var - acov[:, 1].mean()) / var_plus
-    rho[1] = odd
-    t = 1
-    while t < n - 3 and even + odd > 0.0:
-        even = 1.0 - (mean_var - acov[:, t + 1].mean()) / var_plus
-        odd = 1.0 - (mean_var - acov[:, t + 2].mean()) / var_plus
-        if even + odd >= 0:
-            rho[t + 1] = even
-            rho[t + 2] = odd
-        t += 2
-    max_t = t - 2
-    if even > 0:
-        rho[max_t + 1] = even
-    t = 1
-    while t <= max_t - 2:
-        if rho[t + 1] + rho[t + 2] > rho[t - 1] + rho[t]:
-            rho[t + 1] = (rho[t - 1] + rho[t]) / 2.0
-            rho[t + 2] = rho[t + 1]
-        t += 2
-    tau = -1.0 + 2.0 * rho[: max_t + 1].sum() + rho[max_t + 1 : max_t + 2].sum()
-    tau = max(tau, 1.0 / math.log10(m * n))
-    return m * n / tau
+    lags[0] = 1.0
+    pairs = lags[: len(lags) // 2 * 2].reshape(-1, 2).sum(axis=1)
+    noise = np.flatnonzero(pairs <= 0)
+    signal = np.minimum.accumulate(pairs[: noise[0]] if len(noise) else pairs)
+    rest = max(lags[2 * noise[0]], 0.0) if len(noise) else 0.0
+    return x.size / max(2.0 * signal.sum() - 1.0 + rest, 1.0 / math.log10(x.size))
 
 
 def bulk_ess(chains: np.ndarray) -> float:

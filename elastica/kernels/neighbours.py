@@ -30,8 +30,12 @@ def _block_neighbours(queries: np.ndarray, refs: np.ndarray, k: int, exclude_off
         if exclude_offset is not None:
             rows = np.arange(len(q))
             d[rows, exclude_offset + start + rows] = np.inf
-        # Stable sort on distance keeps the lower index first on ties.
-        order = np.argsort(d, axis=1, kind="stable")[:, :k]
+        # Only rows up to the k-th distance are ordered; they come by index, which settles ties.
+        furthest = np.partition(d, k - 1, axis=1)[:, k - 1 : k]
+        row, ref = np.nonzero(d <= furthest)
+        near = np.lexsort((d[row, ref], row))
+        first = np.searchsorted(row, np.arange(len(q)))
+        order = ref[near[first[:, None] + np.arange(k)]]
         idx_out[start : start + len(q)] = order
         dist_out[start : start + len(q)] = np.take_along_axis(d, order, axis=1)
     return idx_out, dist_out
