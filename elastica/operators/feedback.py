@@ -177,6 +177,55 @@ def overrides_for_run(judged: DataFrame, log: DataFrame, decisions: DataFrame) -
     return current.groupBy("series_id").agg(F.max_by("human_price", "submitted_at").alias("human_price"))
 
 
+def latest_override(judged: DataFrame) -> DataFrame:
+    """``recommendation_id, human_price``: the accepted override of each recommendation that was submitted last."""
+    accepted = judged.filter(F.col("status") == "OVERRIDDEN")
+    return accepted.groupBy("recommendation_id").agg(F.max_by("human_price", F.struct("submitted_at", "request_id")).alias("human_price"))
+
+
+def override_impact(judged: DataFrame, actuals: DataFrame, posterior: DataFrame) -> DataFrame:
+    """Revenue of each human price, and what the recommended price would have earned that day.
+
+    Demand at the recommended price follows from the observed demand and the
+    series' price slope; without a slope that revenue is null.
+    """
+    slopes = posterior.select("series_id", F.col("elasticity_mean").alias("_slope"))
+    observed = actuals.filter("valid").select(
+        "recommendation_id", "series_id", F.col("optimal_price").alias("recommended_price"), "actual_demand"
+    )
+    rows = latest_override(judged).join(observed, "recommendation_id").join(slopes, "series_id", "left")
+    shifted = F.col("actual_demand") + F.col("_slope") * (F.col("recommended_price") - F.col("human_price"))
+    return rows.select(
+        "recommendation_id",
+        "series_id",
+        "human_price",
+        "recommended_price",
+        "actual_demand",
+        (F.col("human_price") * F.col("actual_demand")).alias("human_revenue"),
+        F.when(shifted.isNotNull(), F.col("recommended_price") * F.greatest(shifted, F.lit(0.0))).alias("recommended_revenue"),
+    )
+
+
+def price_in_force(sales_price: DataFrame, log: DataFrame, judged: DataFrame) -> DataFrame:
+    """``series_id, date, current_price, price_source``: the price that holds now and the next day to price.
+
+    ``sales_price`` has the latest sales price and its day (``last_date``). A
+    recommendation for a later day replaces it, and the last accepted override
+    of that recommendation replaces the recommended price.
+    """
+    published = active_recommendations(log).filter(F.col("optimal_price") > 0)
+    ahead = published.join(sales_price.select("series_id", "last_date"), "series_id").filter(F.col("price_date") > F.col("last_date"))
+    newest = ahead.groupBy("series_id").agg(F.max(F.struct("price_date", "recommendation_id", "optimal_price")).alias("_r"))
+    newest = newest.select("series_id", "_r.*").join(latest_override(judged), "recommendation_id", "left")
+    source = F.when(F.col("human_price").isNotNull(), "override").when(F.col("optimal_price").isNotNull(), "recommendation")
+    return sales_price.join(newest, "series_id", "left").select(
+        "series_id",
+        F.date_add(F.coalesce("price_date", "last_date"), 1).alias("date"),
+        F.coalesce("human_price", "optimal_price", "current_price").alias("current_price"),
+        F.coalesce(source, F.lit("sales")).alias("price_source"),
+    )
+
+
 def recent_feedback(records: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` latest records (ties: greater line number), returned oldest first with a rank."""
     if n < 0:

@@ -10,7 +10,7 @@ paths fold it over the forecast steps with ``aggregate``, so a week (or a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from elastica.config import OPTIMIZER_LIMITS, PIPELINE_LIMITS, PriceLimits
@@ -115,6 +115,25 @@ def optimize_price(inputs: DataFrame) -> DataFrame:
     return _optimum_columns(inputs, with_competitor=False).select(*OPTIMUM_COLUMNS)
 
 
+def slope_and_price(inputs: DataFrame) -> DataFrame:
+    """The slope each series was priced with, and its optimal price."""
+    return _optimum_columns(inputs, with_competitor=False).select("series_id", "slope", "optimal_price")
+
+
+def price_next_day(in_force: DataFrame, forecast: DataFrame, posterior: DataFrame, policies: DataFrame) -> DataFrame:
+    """Optimal price for the day after the one whose price is in force.
+
+    ``in_force`` has ``series_id, date, current_price, price_source``. A day
+    that the forecast does not reach has no price.
+    """
+    covered = forecast.filter(F.col("step") == 1).select("series_id")
+    day = in_force.join(covered, "series_id").join(forecast.select("series_id", "date", "forecast"), ["series_id", "date"], "left")
+    inputs = pricing_inputs(in_force, day.select("series_id", "date", "forecast", "price_source"), posterior, policies, OPTIMIZER_LIMITS)
+    return _optimum_columns(inputs, with_competitor=False).select(
+        "series_id", "date", "current_price", "price_source", "optimal_price", "expected_demand", "expected_revenue", "success"
+    )
+
+
 def optimize_with_competitor(inputs: DataFrame) -> DataFrame:
     """As :func:`optimize_price`, penalising the part of a price above the competitor's."""
     return _optimum_columns(inputs, with_competitor=True).select(*OPTIMUM_COLUMNS)
@@ -378,8 +397,6 @@ def pricing_backtest(
     for every test day; the chain starts from the last training price. Series
     need at least twice ``test_days`` rows.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("series_id").orderBy("ds")
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prices = clean.select("series_id", F.col("date").alias("ds"), "price")
@@ -422,3 +439,53 @@ def pricing_backtest(
         F.when(~infeasible, sy / days).alias("mean_demand"),
         F.when(~infeasible, F.when(sy == 0, F.lit(0.0)).otherwise(pyp / sy)).alias("weighted_price"),
     )
+
+
+def backtest_rows(clean: DataFrame, test_days: int = 30, min_rows: int = 30, max_price: float = 100.0) -> DataFrame:
+    """Clean rows of series long enough to replay, with ``is_test`` for each series' last ``test_days`` rows.
+
+    Rows priced above ``max_price`` are misprints and left out.
+    """
+    everything = Window.partitionBy("series_id")
+    usable = clean.withColumn("_all", F.count("*").over(everything)).filter((F.col("_all") >= min_rows) & (F.col("price") <= max_price))
+    placed = usable.withColumn("_n", F.count("*").over(everything)).filter(F.col("_n") >= 2 * test_days)
+    place = F.row_number().over(everything.orderBy("date"))
+    return placed.withColumn("is_test", place > F.col("_n") - test_days).drop("_all", "_n")
+
+
+def strategy_backtest(
+    tested: DataFrame,
+    current: DataFrame,
+    forecast: DataFrame,
+    posterior: DataFrame,
+    policies: DataFrame,
+    limits: PriceLimits = PIPELINE_LIMITS,
+) -> DataFrame:
+    """Revenue of the chained prices over the test days, with demand reacting to them, and of the prices charged.
+
+    ``current``, ``forecast`` (one season, which repeats) and ``posterior``
+    come from the days before. A day without a feasible price leaves the
+    model's revenue and mean price null.
+    """
+    season = forecast.groupBy("series_id").agg(F.array_sort(F.collect_list(F.struct("step", "forecast"))).alias("_season"))
+    days = tested.groupBy("series_id").agg(
+        F.array_sort(F.collect_list(F.struct("date", F.col("quantity_sold").cast("double").alias("y"), F.col("price").alias("c")))).alias("_days")
+    )
+    joined = days.join(current.select("series_id", "current_price", "last_date"), "series_id").join(season, "series_id")
+    joined = joined.join(slope_table(posterior), "series_id").join(policy_limits(policies, limits), "series_id")
+
+    def step(day: Column) -> Column:
+        ahead = F.date_diff(day["date"], F.col("last_date"))
+        value = F.element_at("_season", ((ahead - 1) % F.size("_season") + 1).cast("int"))["forecast"]
+        return F.struct(ahead.alias("step"), day["date"].alias("date"), value.alias("forecast"))
+
+    path = joined.withColumn("_path", _chain(F.transform("_days", step), F.col("current_price")))
+    rows = path.select("series_id", "slope", F.explode(F.arrays_zip("_path", "_days")).alias("_r"))
+    p, y, c = F.col("_r._path.optimal_price"), F.col("_r._days.y"), F.col("_r._days.c")
+    every_day = F.count(p) == F.count("*")
+    return rows.groupBy("series_id").agg(
+        F.count("*").cast("int").alias("days"),
+        F.when(every_day, F.sum(p * F.greatest(y + F.col("slope") * (p - c), F.lit(0.0)))).alias("model_revenue"),
+        F.sum(c * y).alias("charged_revenue"),
+        F.when(every_day, F.avg(p)).alias("mean_price"),
+    )

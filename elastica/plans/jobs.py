@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from elastica.config import OPTIMIZER_LIMITS, PIPELINE_LIMITS, ForecastSettings
 from elastica.operators import (
     anomaly,
+    audit,
     cleaning,
     conformal,
+    curves,
     draws,
     effects,
     elasticity,
@@ -340,6 +342,32 @@ def pricing_backtest_job(spark, d):
     return pricing.pricing_backtest(series, clean, post, policies)
 
 
+def strategy_backtest_job(spark, d):
+    """Replay the pricing engine over the last 30 days; only the days before shape its prices."""
+    rows = _written(spark, pricing.backtest_rows(_clean(spark, d)), "backtest-rows")
+    earlier, tested = rows.filter("not is_test"), rows.filter("is_test")
+    return pricing.strategy_backtest(
+        tested,
+        cleaning.latest_price(earlier),
+        forecast.seasonal_naive(cleaning.to_series(earlier)),
+        elasticity.elasticity_with_weather(earlier),
+        read_table(spark, d, "price_policies"),
+    )
+
+
+def demand_curve_choice_job(spark, d, shapes=curves.CURVES):
+    """The best of several demand curves per series; callers may pass curves of their own."""
+    clean = _written(spark, _clean(spark, d), "clean-sales")
+    bounds = pricing.price_bounds(cleaning.latest_price(clean), read_table(spark, d, "price_policies"))
+    return curves.demand_curve_choice(clean, bounds, shapes)
+
+
+def price_after_overrides_job(spark, d):
+    """Tomorrow's price from the price now in force, a person's override included."""
+    clean, series, fc, post, current, policies = _pricing_parts(spark, d)
+    return pricing.price_next_day(feedback.price_in_force(current, _log(spark, d), _judged(spark, d)), fc, post, policies)
+
+
 def anomaly_aware_price_job(spark, d):
     clean, series, fc, post, current, policies = _pricing_parts(spark, d)
     return anomaly_aware_price(series, fc, pricing.price_for_step(current, fc, post, policies, step=1))
@@ -550,3 +578,56 @@ def extend_training_job(spark, d):
         "series_id", "date", "price", "quantity_sold", "revenue", "is_raining", "is_sunny", "temperature",
         "day_of_week", "is_weekend", "month", "year", "loaded_at",
     )
+
+
+def override_impact_job(spark, d):
+    """Revenue of human prices against the recommended ones; totals per series are written beside."""
+    matched, _ = feedback.attach_actuals(read_table(spark, d, "actual_reports"), _log(spark, d))
+    impact = _written(spark, feedback.override_impact(_judged(spark, d), matched, elasticity_with_weather_job(spark, d)), "override-impact")
+    _written(spark, impact.groupBy("series_id").agg(F.sum("human_revenue").alias("human_revenue"), F.sum("recommended_revenue").alias("recommended_revenue")), "override-totals")
+    return impact
+
+
+def recommendation_audit_job(spark, d):
+    return audit.recommendation_audit(_log(spark, d), _raw(spark, d))
+
+
+def retrain_with_feedback_job(spark, d):
+    return retrain_with_feedback(_clean(spark, d), read_feedback_job(spark, d), read_table(spark, d, "price_policies"))
+
+
+def retrain_with_feedback(clean: DataFrame, records: DataFrame, policies: DataFrame) -> DataFrame:
+    """Add observed feedback to the sales history, refit, and show how each series' slope and price move.
+
+    The new rows are appended to the written sales table, and the slopes of all
+    series are kept as a table for the next pricing run. Only series with new
+    rows are fitted again; the others keep slope and price.
+    """
+    spark = clean.sparkSession
+    path = work_path(spark, "training-sales")
+    cleaning.write_clean_history(clean, path)
+    history = cleaning.read_clean_history(spark, path)
+    before = _written(spark, _slopes_and_prices(history, policies), "slopes-before")
+    new = _written(spark, feedback.extend_training(records, history, policies), "new-training-rows")
+    new.write.mode("append").partitionBy("year").parquet(path)
+    counts = new.groupBy("series_id").agg(F.count("*").alias("n_new"))
+    extended = cleaning.read_clean_history(spark, path).join(counts, "series_id", "left_semi")
+    after = _slopes_and_prices(extended, policies).select("series_id", F.col("slope").alias("_slope"), F.col("optimal_price").alias("_price"))
+    fitted = F.col("n_new").isNotNull()
+    moved = before.join(counts, "series_id", "left").join(after, "series_id", "left").select(
+        "series_id",
+        F.coalesce("n_new", F.lit(0)).alias("n_new"),
+        F.col("slope").alias("slope_before"),
+        F.when(fitted, F.col("_slope")).otherwise(F.col("slope")).alias("slope_after"),
+        F.col("optimal_price").alias("price_before"),
+        F.when(fitted, F.col("_price")).otherwise(F.col("optimal_price")).alias("price_after"),
+    )
+    moved = _written(spark, moved, "retrained")
+    _written(spark, moved.select("series_id", F.col("slope_after").alias("elasticity_mean")), "refitted-slopes")
+    return moved
+
+
+def _slopes_and_prices(clean: DataFrame, policies: DataFrame) -> DataFrame:
+    step = pricing.step_forecast(forecast.seasonal_naive(cleaning.to_series(clean)), 1)
+    slopes = elasticity.elasticity_with_weather(clean)
+    return pricing.slope_and_price(pricing.pricing_inputs(cleaning.latest_price(clean), step, slopes, policies, OPTIMIZER_LIMITS))
