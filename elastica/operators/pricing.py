@@ -10,6 +10,8 @@ paths fold it over the forecast steps with ``aggregate``, so a week (or a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,14 +170,19 @@ def _grid_prices() -> Column:
     )
 
 
-def revenue_curve(inputs: DataFrame) -> DataFrame:
-    """Demand and revenue on 100 prices from 5 to 50, marking the best grid price."""
+def revenue_curve(inputs: DataFrame, units: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Demand and revenue on 100 prices from 5 to 50, marking the best grid price.
+
+    ``units`` gives the demand at a price and may use the columns of
+    ``inputs``; without it demand is linear around the forecast.
+    """
+    units = units or (lambda p: demand(p, F.col("forecast"), F.col("slope"), F.col("base_price")))
     grid = F.transform(
         _grid_prices(),
         lambda g: F.struct(
             g["point"].alias("point"),
             g["price"].alias("price"),
-            demand(g["price"], F.col("forecast"), F.col("slope"), F.col("base_price")).alias("demand"),
+            F.greatest(units(g["price"]), F.lit(0.0)).alias("demand"),
         ),
     )
     staged = inputs.withColumn(
