@@ -180,7 +180,7 @@ def block_links(block: pd.DataFrame, settings: JoinSettings) -> pd.DataFrame:
 
 
 def gram_table(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``id, n, key, bands`` for rows of ``id, text``: size, digest and bands of the n-gram set."""
+    """``id, text_hash, n, key, bands`` for rows of ``id, text``: size, digest and bands of the n-gram set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -191,10 +191,11 @@ def gram_table(docs: DataFrame, settings: JoinSettings) -> DataFrame:
                 sizes.append(len(grams))
                 keys.append(set_key(grams))
                 bands.append(band_hashes(grams, settings).view(np.int64) if len(grams) else None)
-            arrays = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "key", "bands"])
+            arrays = [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "text_hash", "n", "key", "bands"])
 
-    return docs.mapInArrow(describe, "id long, n long, key long, bands array<long>")
+    hashed = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
+    return hashed.mapInArrow(describe, "id long, text_hash long, n long, key long, bands array<long>")
 
 
 def set_key(grams: np.ndarray) -> int:
@@ -261,7 +262,7 @@ def join_sets(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataF
 
 
 def link_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, text_hash`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the row's own
     included. A text without words links with nothing. A row without ``doc_id``
@@ -277,21 +278,25 @@ def link_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     reached = written(sets.select("key", "id").join(linked, "key", "left").withColumn("component", F.coalesce("component", "key")), "set-components")
     smallest = reached.groupBy("component").agg(F.min("id").alias("component_id"))
     answers = written(reached.join(smallest, "component").select("key", "component_id"), "set-answers")
-    joined = table.select("id", "n", "key").join(answers, "key", "left")
+    joined = table.select("id", "text_hash", "n", "key").join(answers, "key", "left")
     own = F.when(F.col("id").isNotNull() & (F.col("n") > 0), F.col("component_id")).otherwise(F.col("id"))
-    return joined.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), own.alias("component_id"))
+    return joined.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), own.alias("component_id"), "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest id.
 
-    Documents without id are kept.
+    Documents without id are kept. Of rows that repeat an id, only those whose
+    own text is a near copy go.
     """
-    dropped = link_documents(docs, settings).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(written(dropped, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    extra = link_documents(docs, settings).where("component_id <> doc_id")
+    dropped = written(extra.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "near-duplicates")
+    same = (docs["doc_id"] == dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose three-word shingles are equal for nine tenths or more."""
     docs = read_corpus(spark, tables_dir, "documents")
-    return link_documents(docs, JoinSettings(words=3, part=90, whole=100, band_rows=5))
+    linked = link_documents(docs, JoinSettings(words=3, part=90, whole=100, band_rows=5))
+    return linked.select("doc_id", "n_shingles", "component_id")

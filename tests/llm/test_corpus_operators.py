@@ -158,6 +158,17 @@ def test_jaccard_components_match_brute_force(spark, monkeypatch, block):
     assert jaccard.link_documents(docs(spark, rows).limit(0)).count() == 0
 
 
+def test_near_copies_go_and_other_texts_of_their_id_stay(spark):
+    base = [f"w{k}" for k in range(60)]
+    near, other = " ".join([*base[:-1], "changed"]), " ".join(reversed(base))
+    rows = [(1, " ".join(base), "s"), (5, near, "s"), (5, other, None), (None, near, "s"), (7, None, "s"), (8, "", "s")]
+    table = docs(spark, rows).withColumn("_hash", F.lit(0))  # a name that the join uses itself
+    kept = jaccard.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(i, t) for i, t, _ in rows} - {(5, near)}
+    assert jaccard.drop_near_duplicates(table.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("frequent", [1000, 2])
 def test_exact_duplicates(spark, monkeypatch, frequent):
     monkeypatch.setattr(exact, "FREQUENT", frequent)
