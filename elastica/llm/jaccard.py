@@ -10,8 +10,10 @@ these allow can reach the threshold. Pairs that remain are compared exactly.
 
 Pairs that other links connect already are passed over, so a large group of
 near copies costs little more than a walk through it. A group too large for
-one task is cut into blocks; what the blocks leave unconnected is compared
-with every block in a second pass.
+one task is cut into blocks. In a second pass, what the blocks leave unconnected
+visits the other blocks, in parts as bounded as the blocks are. It visits those
+only that hold a set of a fitting size with which it shares one of its rarest
+n-grams, as any two sets that link do.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from elastica.llm.common import WordHashes, in_parts, read_corpus, written
@@ -36,6 +38,8 @@ BLOCK_SETS = 4_096
 BLOCK_GRAMS = 4_000_000
 #: Sets in a leaf of the tree, and children of an inner node.
 LEAF, FANOUT = 32, 4
+#: Cells in which n-grams are counted to tell rare from common ones.
+CELLS = 1 << 18
 
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -229,36 +233,102 @@ def gather(docs: DataFrame, chosen: DataFrame, settings: JoinSettings) -> DataFr
     return docs.join(chosen, "id").select("text", *(f.name for f in rest)).mapInArrow(read, f"{schema}, grams binary")
 
 
+def cell_counts(sets: DataFrame) -> np.ndarray:
+    """How many n-grams of ``sets`` fall into each cell, by their lowest bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in in_parts(batches, "grams"):
+            grams = np.frombuffer(b"".join(batch.column("grams").to_pylist()), np.uint64)
+            total += np.bincount((grams & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+    found = sets.select("grams").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest(grams: np.ndarray, counts: np.ndarray, settings: JoinSettings) -> np.ndarray:
+    """The rarest n-grams of a set, so many that two sets that link have one of them in common.
+
+    A link needs ``part / whole`` of either set. In an order that is the same for
+    all sets, the first n-gram that two such sets share has the rest of these after it.
+    """
+    needed = -(-settings.part * len(grams) // settings.whole)
+    order = np.lexsort((grams, counts[(grams & np.uint64(CELLS - 1)).astype(np.int64)]))
+    return grams[order[: len(grams) - needed + 1]]
+
+
+def rare_grams(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``candidates, key, component, block, n, rare`` for sets with ``grams``: their size and rarest n-grams."""
+    shared = sets.sparkSession.sparkContext.broadcast(cell_counts(sets))
+    names = ["candidates", "key", "component", "block"]
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches, "grams"):
+            grams = [np.frombuffer(g, np.uint64) for g in batch.column("grams").to_pylist()]
+            rare = [rarest(g, shared.value, settings).view(np.int64) for g in grams]
+            arrays = [*(batch.column(name) for name in names), pa.array(map(len, grams), pa.int64()), pa.array(rare, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, [*names, "n", "rare"])
+
+    return sets.select(*names, "grams").mapInArrow(describe, "candidates long, key long, component long, block int, n long, rare array<long>")
+
+
+def find_visits(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``candidates, key, n, block``: the other blocks in which a set may find a link.
+
+    Sets in the largest component of their candidate group stay where they are, as the others come to them.
+    """
+    counts = sets.groupBy("candidates", "component").agg(F.count("*").alias("members"))
+    largest = counts.groupBy("candidates").agg(F.max_by("component", F.struct("members", "component")).alias("main"))
+    rare = written(rare_grams(sets, settings), "rare-grams")
+    held = rare.select("candidates", "block", "n", F.explode("rare").alias("gram")).groupBy("candidates", "gram", "block")
+    held = held.agg(F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    others = rare.join(largest, "candidates").where("component <> main")
+    asking = others.select("candidates", "key", "n", F.col("block").alias("own"), F.explode("rare").alias("gram"))
+    fits = (settings.part * F.col("n") <= settings.whole * F.col("largest")) & (settings.part * F.col("smallest") <= settings.whole * F.col("n"))
+    return asking.join(held, ["candidates", "gram"]).where(fits & (F.col("block") != F.col("own"))).select("candidates", "key", "n", "block").distinct()
+
+
+def blocks_for(sets: str, grams: str) -> Column:
+    """Number of blocks for so many sets and n-grams."""
+    return F.greatest(F.ceil(F.col(sets) / BLOCK_SETS), F.ceil(F.col(grams) / BLOCK_GRAMS)).cast("int")
+
+
 def join_sets(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """``node, component`` of all sets that link with a different one."""
     groups = written(candidate_groups(sets).join(sets.select("key", "id", "n"), "key"), "candidate-groups")
     sizes = groups.groupBy("candidates").agg(F.count("*").alias("members"), F.sum("n").alias("grams_in"))
-    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_SETS), F.ceil(F.col("grams_in") / BLOCK_GRAMS)).cast("int")
-    placed = groups.join(written(sizes.select("candidates", blocks.alias("blocks")), "group-sizes"), "candidates")
+    placed = groups.join(written(sizes.select("candidates", blocks_for("members", "grams_in").alias("blocks")), "group-sizes"), "candidates")
     texts = written(gather(docs, placed.select("id", "key", "candidates", "blocks"), settings), "candidate-sets").dropDuplicates(["key"])
 
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     member = texts.select("*", own.alias("block"), F.lit(False).alias("visitor"))
-    everywhere = lambda rows: rows.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visitor"))
-    compare = lambda rows: rows.groupBy("candidates", "block").applyInPandas(lambda block: block_links(block, settings), "a long, b long")
+    compare = lambda rows, *cell: rows.groupBy("candidates", *cell).applyInPandas(lambda block: block_links(block, settings), "a long, b long")
 
     # First pass: within blocks, which the group's first set visits to tie them together.
-    pivots = everywhere(texts.where("blocks > 1 and key = candidates"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pivots = texts.where("blocks > 1 and key = candidates").select("*", every.alias("block"), F.lit(True).alias("visitor"))
     first = member.unionByName(pivots).withColumns({"component": F.col("key"), "compared": F.lit(False)})
-    links = written(compare(first), "set-links")
+    links = written(compare(first, "block"), "set-links")
     components = connected_components(links)
     if texts.where("blocks > 1").isEmpty():
         return components
 
-    # Second pass, for groups in several blocks: what is not in a group's largest component visits every block.
+    # Second pass, for groups in several blocks: visitors come in parts, each of which meets all members of the block.
     labelled = texts.where("blocks > 1").join(components.withColumnRenamed("node", "key"), "key", "left")
-    labelled = written(labelled.withColumn("component", F.coalesce("component", "key")), "labelled-sets")
-    counts = labelled.groupBy("candidates", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("candidates").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    others = labelled.join(largest, "candidates").where("component <> main").drop("main")
-    members = labelled.select("*", own.alias("block"), F.lit(False).alias("visitor"))
-    second = members.unionByName(everywhere(others)).withColumn("compared", F.lit(True))
-    return connected_components(links.union(compare(second)))
+    labelled = labelled.select("candidates", "key", F.coalesce("component", "key").alias("component"), own.alias("block"), "grams")
+    labelled = written(labelled, "labelled-sets")
+    visits = written(find_visits(labelled, settings), "set-visits")
+    coming = visits.groupBy("candidates", "block").agg(F.count("*").alias("visitors"), F.sum("n").alias("grams_in"))
+    parts = written(coming.select("candidates", "block", blocks_for("visitors", "grams_in").alias("parts")), "visitor-parts")
+    members = labelled.join(parts, ["candidates", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    visitors = visits.drop("n").join(parts, ["candidates", "block"]).join(labelled.drop("candidates", "block"), "key")
+    visitors = visitors.withColumn("part", F.pmod(F.xxhash64("key", F.lit(1)), F.col("parts")).cast("int"))
+    second = members.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
+    return connected_components(links.union(compare(second.withColumn("compared", F.lit(True)), "block", "part")))
 
 
 def link_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

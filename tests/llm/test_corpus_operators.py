@@ -158,6 +158,25 @@ def test_jaccard_components_match_brute_force(spark, monkeypatch, block):
     assert jaccard.link_documents(docs(spark, rows).limit(0)).count() == 0
 
 
+def test_jaccard_compares_a_large_group_in_bounded_blocks(spark, monkeypatch):
+    """Texts that share a passage are candidates for each other, though few of them link."""
+    compare = jaccard.block_links
+
+    def bounded(block, settings):
+        assert len(block) <= 120, f"{len(block)} sets in one task"
+        return compare(block, settings)
+
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 40)
+    monkeypatch.setattr(jaccard, "block_links", bounded)
+    draw = random.Random(2)
+    passage = [f"p{k}" for k in range(60)]
+    texts = [[*passage, *(f"w{draw.randrange(10**6)}" for _ in range(25))] for _ in range(300)]
+    texts += [[*text[:-1], "changed"] for text in texts[:40]]
+    rows = [(i, " ".join(text), None) for i, text in enumerate(texts)]
+    found = jaccard.link_documents(docs(spark, rows), jaccard.JoinSettings(words=3, part=80)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(rows, 3, 80)
+
+
 def test_near_copies_go_and_other_texts_of_their_id_stay(spark):
     base = [f"w{k}" for k in range(60)]
     near, other = " ".join([*base[:-1], "changed"]), " ".join(reversed(base))
