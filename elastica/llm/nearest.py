@@ -8,8 +8,9 @@ partial distance whether a candidate can still be near enough, abandons it if
 not, and reads the next block for the rest only. What survives is ranked by the
 exact cosine of the original vectors.
 
-Centres and each query's first distance bound come from a bounded sample; all
-vectors are searched.
+Centres and each query's distance bound come from a bounded sample; the answers
+all come from the scan. A query that finds too few in its lists visits every
+list, and no candidate within its bound is abandoned then.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from elastica.llm.common import read_corpus
+from elastica.llm.common import read_corpus, written
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,11 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class Index:
-    """Rotation, list centres (rotated) and the sample (rotated, and as it was) with its ids."""
+    """Rotation, list centres and the sample (both rotated) with its ids, each of them once."""
 
     rotation: np.ndarray
     centres: np.ndarray
     sample: np.ndarray
-    originals: np.ndarray
     sample_ids: np.ndarray
 
 
@@ -71,9 +71,9 @@ def fit_index(vectors: DataFrame, settings: SearchSettings) -> Index | None:
     drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(settings.sample_rows).collect()
     if not drawn:
         return None
+    drawn = list({row.id: row for row in drawn}.values())
     rng = np.random.default_rng(settings.seed)
-    originals = np.array([row.vector for row in drawn], np.float64)
-    sample = unit(originals)
+    sample = unit(np.array([row.vector for row in drawn], np.float64))
     rotation = np.linalg.qr(rng.standard_normal((sample.shape[1],) * 2))[0]
     sample = sample @ rotation
     centres = sample[rng.choice(len(sample), min(settings.lists, len(sample)), replace=False)]
@@ -83,7 +83,7 @@ def fit_index(vectors: DataFrame, settings: SearchSettings) -> Index | None:
         np.add.at(sums, nearest, sample)
         length = np.sqrt((sums * sums).sum(axis=1))[:, None]
         centres = np.where(length > 1e-9, sums / np.maximum(length, 1e-9), centres)
-    return Index(rotation, centres, sample, originals, np.array([row.id for row in drawn], np.int64))
+    return Index(rotation, centres, sample, np.array([row.id for row in drawn], np.int64))
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
@@ -139,8 +139,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, settings: SearchSettin
     if index is None:
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     shared = spark.sparkContext.broadcast(index)
-    seed = pa.list_(pa.struct([("id", pa.int64()), ("score", pa.float64())]))
-    probes = max(1, round(settings.probed * len(index.centres)))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
@@ -148,47 +146,36 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, settings: SearchSettin
             near = (unit(_matrix(batch.column("vector"))) @ index.rotation @ index.centres.T).argmax(axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(near, pa.int32()), *batch.columns], ["list", "id", "vector"])
 
-    def aim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Lists to visit, the k nearest sample rows, and the squared distance of the last of them."""
+    def aim(batches: Iterator[pa.RecordBatch], probes: int) -> Iterator[pa.RecordBatch]:
+        """Lists to visit, and the squared distance of the k-th nearest sample row."""
         index = shared.value
         for batch in batches:
             for part in (batch.slice(at, 256) for at in range(0, len(batch), 256)):
-                original, ids = _matrix(part.column("vector")), part.column("id").to_numpy()
-                rotated = unit(original) @ index.rotation
+                rotated, ids = unit(_matrix(part.column("vector"))) @ index.rotation, part.column("id").to_numpy()
                 order = np.argsort(-(rotated @ index.centres.T), axis=1)[:, :probes]
                 gaps = np.maximum(2 - 2 * rotated @ index.sample.T, 0)
                 gaps[ids[:, None] == index.sample_ids] = np.inf
-                near = np.argsort(gaps, axis=1, kind="stable")[:, :k]
-                bounds = np.minimum(np.take_along_axis(gaps, near, axis=1)[:, -1], 4.0) if near.shape[1] == k else np.full(len(part), 4.0)
-                seeds = []
-                for row, chosen in enumerate(near):
-                    chosen = chosen[np.isfinite(gaps[row, chosen])]
-                    scores = cosine(np.repeat(original[row : row + 1], len(chosen), axis=0), index.originals[chosen])
-                    seeds.append([{"id": int(i), "score": float(x)} for i, x in zip(index.sample_ids[chosen], scores)])
-                arrays = [pa.array(list(order), pa.list_(pa.int32())), pa.array(seeds, seed), pa.array(bounds), *part.columns]
-                yield pa.RecordBatch.from_arrays(arrays, ["lists", "seeds", "bound", "id", "vector"])
+                bounds = np.minimum(np.partition(gaps, k - 1, axis=1)[:, k - 1], 4.0) if gaps.shape[1] >= k else np.full(len(part), 4.0)
+                arrays = [pa.array(list(order), pa.list_(pa.int32())), pa.array(bounds), *part.columns]
+                yield pa.RecordBatch.from_arrays(arrays, ["lists", "bound", "id", "vector"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
     queries = vectors.where(is_query)
-    n_rows, n_queries = vectors.count(), queries.count()
+    n_rows = vectors.count()
     # Lists are cut into blocks by hash, so that neither a large list nor a frequent vector makes a large task.
     salt = lambda rows, most: F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 + rows // most)).cast("int")
     packed = lambda df, *columns: df.groupBy("list", "salt").agg(F.collect_list(F.struct(*columns)).alias("rows"))
     listed = vectors.mapInArrow(assign, f"list int, id long, vector {kind}")
     blocks = packed(listed.withColumn("salt", salt(n_rows // len(index.centres), settings.candidates_per_block)), "id", "vector")
-    aimed = queries.mapInArrow(aim, f"lists array<int>, seeds array<struct<id: long, score: double>>, bound double, id long, vector {kind}")
-    visits = aimed.withColumn("list", F.explode("lists")).withColumn("salt", salt(n_queries * probes // len(index.centres), settings.queries_per_block))
-    packs = packed(visits, "id", "bound", "vector")
-    pairs = blocks.select("list", F.col("rows").alias("candidates")).join(packs.select("list", F.col("rows").alias("queries")), "list")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch], block_dims: int) -> Iterator[pa.RecordBatch]:
         rotation = shared.value.rotation
         for batch in batches:
             for cell, pack in zip(batch.column("candidates"), batch.column("queries")):
                 found, asked = cell.values, pack.values
                 ids, rows = found.field("id").to_numpy(), _matrix(found.field("vector"))
                 query_ids, wanted = asked.field("id").to_numpy(), _matrix(asked.field("vector"))
-                left, right = scan(unit(wanted) @ rotation, asked.field("bound").to_numpy(), unit(rows) @ rotation, settings.block_dims, settings.slack)
+                left, right = scan(unit(wanted) @ rotation, asked.field("bound").to_numpy(), unit(rows) @ rotation, block_dims, settings.slack)
                 other = query_ids[left] != ids[right]
                 left, right = left[other], right[other]
                 steps = range(0, len(left), 65_536)
@@ -203,9 +190,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, settings: SearchSettin
                 best = rank < k
                 yield pa.RecordBatch.from_arrays([pa.array(query_ids[left[best]]), pa.array(ids[right[best]]), pa.array(scores[best])], ["query_id", "id", "score"])
 
-    hits = pairs.select("candidates", "queries").mapInArrow(search, "query_id long, id long, score double")
-    seeds = aimed.select(F.col("id").alias("query_id"), F.inline("seeds"))
-    once = hits.unionByName(seeds).groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    def visit(queries: DataFrame, probes: int, block_dims: int) -> DataFrame:
+        """``query_id, id, score`` of the best in each block of the ``probes`` nearest lists."""
+        aimed = queries.mapInArrow(lambda batches: aim(batches, probes), f"lists array<int>, bound double, id long, vector {kind}")
+        visits = aimed.withColumn("list", F.explode("lists")).withColumn("salt", salt(queries.count() * probes // len(index.centres), settings.queries_per_block))
+        packs = packed(visits, "id", "bound", "vector")
+        pairs = blocks.select("list", F.col("rows").alias("candidates")).join(packs.select("list", F.col("rows").alias("queries")), "list")
+        return pairs.select("candidates", "queries").mapInArrow(lambda batches: search(batches, block_dims), "query_id long, id long, score double")
+
+    near = written(visit(queries, max(1, round(settings.probed * len(index.centres))), settings.block_dims), "near-vectors")
+    served = near.groupBy("query_id").agg(F.count_distinct("id").alias("n")).where(F.col("n") >= k)
+    short = queries.join(served, queries["id"] == served["query_id"], "left_anti")
+    # Read in one block, the distance is exact at once.
+    hits = near.union(visit(short, len(index.centres), index.sample.shape[1]))
+    once = hits.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     ranked = once.withColumn("rank", F.expr("row_number() over (partition by query_id order by score desc, id)"))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

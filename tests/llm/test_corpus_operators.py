@@ -70,7 +70,9 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert row.decoded == library.decode(wanted, skip_special_tokens=False)
 
 
-def test_nearest_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("sample_rows", [16_384, 60])
+def test_nearest_vectors_match_brute_force(spark, sample_rows):
+    settings = nearest.SearchSettings(sample_rows=sample_rows)
     draw = np.random.default_rng(3)
     vectors = draw.standard_normal((600, 24))
     vectors[100:130] = vectors[99]
@@ -78,7 +80,7 @@ def test_nearest_vectors_match_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + odd
     table = spark.createDataFrame(rows, "id long, vector array<double>")
     found = collections.defaultdict(list)
-    for r in nearest.nearest(table, F.col("id") % 50 == 0, k=5).orderBy("query_id", "rank").collect():
+    for r in nearest.nearest(table, F.col("id") % 50 == 0, k=5, settings=settings).orderBy("query_id", "rank").collect():
         found[r.query_id].append(r.id)
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     hits = 0
@@ -92,6 +94,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest.nearest(table.where("id < 3"), F.col("id") == 0, k=5).count() == 2
 
 
+def test_nearest_vectors_are_found_by_the_scan_alone(spark, monkeypatch):
+    nothing = np.empty(0, np.int64)
+    monkeypatch.setattr(nearest, "scan", lambda *_: (nothing, nothing))
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(20)], "id long, vector array<double>")
+    assert nearest.nearest(table, F.col("id") == 0, k=5).count() == 0
+
+
 def test_url_rules(spark):
     cases = {
         "https://a.example.com/en/1": ("a.example.com", "/en/1", "example.com/en/", "block"),
