@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
+from math import ceil
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
@@ -61,16 +63,14 @@ def place_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) -
 
 
 def url_parts(url: Column) -> Column:
-    """The parts that rules are made of: the last four host labels, the first three
-    path segments and the first three query keys, without numbers. Their bounded
-    number bounds the combinations that FP-growth can find."""
+    """The parts that rules are made of: all host labels, path segments and query keys but plain numbers."""
     query = F.split(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), "&")
     groups = [
-        ("host", F.slice(F.reverse(F.split(url_host(url), r"\.")), 1, 4)),
-        ("path", F.slice(F.filter(F.split(url_path(url), "/"), lambda x: x != ""), 1, 3)),
-        ("key", F.slice(F.transform(query, lambda x: F.substring_index(x, "=", 1)), 1, 3)),
+        ("host", F.reverse(F.split(url_host(url), r"\."))),
+        ("path", F.split(url_path(url), "/")),
+        ("key", F.transform(query, lambda x: F.substring_index(x, "=", 1))),
     ]
-    named = [_tagged(kind, F.filter(parts, lambda x: (x != "") & ~x.rlike("^[0-9]"))) for kind, parts in groups]
+    named = [_tagged(kind, F.filter(parts, lambda x: (x != "") & ~x.rlike(r"^[0-9]+\z"))) for kind, parts in groups]
     return F.coalesce(F.array_distinct(F.concat(*named)), F.array().cast("array<string>"))
 
 
@@ -78,17 +78,31 @@ def _tagged(kind: str, parts: Column) -> Column:
     return F.transform(parts, lambda x: F.concat(F.lit(kind + ":"), x))
 
 
+def frequent_parts(labelled: DataFrame, min_support: float) -> dict[str, list[str]]:
+    """Parts in a share of at least ``min_support`` of the rows. Those that occur in the same rows stand together, under the first."""
+    least = ceil(min_support * labelled.count())
+    rows = labelled.select("parts", F.xxhash64(F.monotonically_increasing_id()).alias("row")).select(F.explode("parts").alias("part"), "row")
+    counts = rows.groupBy("part").agg(F.count("*").alias("n"), F.bit_xor("row").alias("rows")).where(F.col("n") >= least)
+    together = defaultdict(list)
+    for found in sorted(counts.collect()):
+        together[found.n, found.rows].append(found.part)
+    return {parts[0]: parts for parts in together.values()}
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9) -> list[MinedRule]:
     """Rules from rows with ``parts`` and ``verdict``.
 
-    At most 1,024 combinations exist per URL and each must occur in a share of
-    ``min_support`` of them, so the list is bounded whatever the input's size.
+    Rare parts can't make a rule and are left out first. Parts that always occur
+    together are mined as one, or a long URL pattern would give every combination
+    of its parts; each of them gets the rule afterwards.
     """
-    items = labelled.select(F.array_append("parts", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+    frequent = frequent_parts(labelled, min_support)
+    known = F.array_intersect("parts", F.array(*map(F.lit, frequent)).cast("array<string>"))
+    items = labelled.select(F.array_append(known, F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     found = model.associationRules.where(F.col("consequent")[0].startswith("verdict:")).collect()
     rules = [MinedRule(tuple(sorted(r.antecedent)), r.consequent[0].removeprefix("verdict:"), r.confidence, r.support) for r in found]
-    return most_general(rules)
+    return [replace(r, parts=tuple(sorted(parts))) for r in most_general(rules) for parts in product(*map(frequent.__getitem__, r.parts))]
 
 
 def most_general(rules: list[MinedRule]) -> list[MinedRule]:

@@ -125,6 +125,17 @@ def test_mined_url_rules_need_all_their_parts(spark):
     assert urls.mine_rules(spark.createDataFrame([], "parts array<string>, verdict string")) == []
 
 
+def test_every_part_of_a_url_can_make_a_rule(spark):
+    keys = [f"k{n}" for n in range(40)]
+    deep = "http://888casino.a.b.c.example.com/1/x/y/z/bonus?" + "&".join(f"{k}=1" for k in keys)
+    table = spark.createDataFrame([(deep, "block")] * 30 + [("http://b.c.example.com/x/y/z", "allow")] * 30, "url string, verdict string")
+    labelled = table.select(urls.url_parts(F.col("url")).alias("parts"), "verdict")
+    telling = {"host:888casino", "host:a", "path:bonus", *(f"key:{k}" for k in keys)}
+    assert {*labelled.first().parts} == telling | {"host:b", "host:c", "host:example", "host:com", "path:x", "path:y", "path:z"}
+    rules = urls.mine_rules(labelled)
+    assert {r.parts for r in rules} == {(part,) for part in telling} and {r.verdict for r in rules} == {"block"}
+
+
 def test_every_participant_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Yo"), (1, 3, "ann", None), (1, 2, "bob", "Yo"), (None, 0, None, "alone"), (2, 0, "system", "x")]
     found = {(r.conv_id, r.perspective): r for r in chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
