@@ -2,7 +2,8 @@
 
 For every participant of a conversation the whole dialogue is rendered once,
 with that speaker as the assistant and the others as named users. The loss mask
-marks the assistant's own words. System turns are the same for everyone.
+marks the assistant's own words. System turns are the same for everyone, and
+each part of a long conversation starts with those of the parts before it.
 """
 
 from __future__ import annotations
@@ -33,16 +34,21 @@ def rotate_perspectives(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMP
     text. A null text is an empty turn, a null speaker is ``unknown``, a null
     turn number comes first. Turns without a conversation id stand alone, each
     in a sample of its own. A conversation with system turns only gives none.
+    ``n_turns`` counts the system turns repeated from earlier parts too; of those
+    with the same text, the last is repeated.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit(UNNAMED)).alias("speaker"), _plain(F.col("text")).alias("said")).distinct()
     # The part follows from the turn number, so a conversation of any length is rendered piece by piece.
     alone = F.xxhash64("turn", "speaker", "said")
     part = F.when(F.col("conv_id").isNull(), alone).otherwise(F.floor(F.coalesce("turn", F.lit(0)) / turns_per_sample))
     rows = rows.withColumn("part", part).withColumn("_loner", F.when(F.col("conv_id").isNull(), alone).otherwise(0))
+    told = rows.where("conv_id is not null and speaker = 'system'").withColumnRenamed("part", "_told_in")
+    parts = rows.where("conv_id is not null").select("conv_id", "part").distinct()
+    earlier = told.join(parts, "conv_id").where("_told_in < part").groupBy("conv_id", "speaker", "said", "part", "_loner").agg(F.max("turn").alias("turn"))
     people = rows.where("speaker <> 'system'").select(
         F.col("conv_id").alias("_conv"), F.col("_loner").alias("_loner_of"), F.col("speaker").alias("perspective")
     ).distinct()
-    seen = rows.join(people, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_loner") == F.col("_loner_of")))
+    seen = rows.unionByName(earlier).join(people, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_loner") == F.col("_loner_of")))
 
     own = F.col("speaker") == F.col("perspective")
     head = F.when(own, "<|assistant|>\n").when(F.col("speaker") == "system", "<|system|>\n").otherwise(F.concat(F.lit("<|user name="), _plain(F.col("speaker")), F.lit("|>\n")))

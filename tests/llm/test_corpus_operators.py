@@ -146,6 +146,15 @@ def test_every_participant_becomes_the_assistant(spark):
     assert [found[1, "bob"].text[s.start : s.end] for s in found[1, "bob"].loss_spans] == ["Yo"]
 
 
+def test_every_part_of_a_long_conversation_starts_with_its_instructions(spark):
+    turns = [(1, 0, "system", "Be kind."), *((1, n, "ann" if n % 2 else "bob", f"t{n}") for n in range(1, 7)), (1, 3, "system", "Be brief.")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = {r.part: r for r in chat.rotate_perspectives(table, turns_per_sample=2).where("perspective = 'ann'").collect()}
+    said = {part: [x.split("\n")[1] for x in r.text.split("<|end|>\n")[:-1]] for part, r in found.items()}
+    assert said == {0: ["Be kind.", "t1"], 1: ["Be kind.", "t2", "t3", "Be brief."], 2: ["Be kind.", "Be brief.", "t4", "t5"], 3: ["Be kind.", "Be brief.", "t6"]}
+    assert [found[2].text[s.start : s.end] for s in found[2].loss_spans] == ["t5"] and found[2].n_turns == 4
+
+
 def brute_components(rows, words, part):
     sets = []
     for _, text, _ in rows:
