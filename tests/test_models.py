@@ -1,6 +1,7 @@
 """Model operators against exact computations and known outliers, on series made up for these tests."""
 
 import datetime as dt
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from elastica.config import AnomalySettings, ElasticityPriors, ForecastSettings
+from elastica.kernels import ets
 from elastica.operators import anomaly, cleaning, conformal, draws, elasticity, features, forecast
 from elastica.sources.tables import read_table
 
@@ -107,6 +109,14 @@ def test_learned_forecasts_are_no_worse_than_the_last_week(spark, model):
     assert error.mae.mean() <= 1.2 * naive.mae.mean()
 
 
+def test_a_smoothing_form_that_is_a_close_second_at_first_can_win():
+    history = 50 + np.random.default_rng(91).normal(0, 5, 40).cumsum().round(1)
+    fits = [ets.fit_form(history, 1, form, scales=(None, 1.0, 0.4)) for form in itertools.product("AM", ["N", "A", "Ad"], "N")]
+    best = min(fits, key=lambda fit: fit[0])[1]
+    assert best["phi"] == 1 and best["slope"] > 3
+    assert ets.forecast_series(history, 1, 1, 0.9)[0] == pytest.approx([best["level"] + best["slope"]])
+
+
 def test_a_failing_forecaster_fails_its_series_only(spark):
     def forecaster(history, horizon):
         if len(history) == 40:
