@@ -32,7 +32,10 @@ from elastica.llm.bpe import byte_symbols
 from elastica.llm.common import in_parts, read_corpus, written
 
 #: Tokens of known words that one Python worker remembers before it starts anew.
-KNOWN_TOKENS = 2_000_000
+KNOWN_TOKENS = 1_000_000
+
+#: Bytes of text aligned at once; what is kept of them while they are takes about a hundred times as much.
+PART_BYTES = 1 << 20
 
 #: White space that starts with a space or a line break, and what follows up to the next such place.
 #: Neither tokenizer has a token that reaches from other characters into such white space.
@@ -91,7 +94,7 @@ class TokenPair:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.whole = np.zeros(0, bool)  # whether the tokens of both sides have exactly the word's bytes
-        self.ids = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+        self.ids = [np.zeros(0, np.int32), np.zeros(0, np.int32)]
         self.stops = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
 
     def encode_left(self, words: list[str]) -> list[list[int]]:
@@ -115,7 +118,7 @@ class TokenPair:
             text, ends = b"".join(map(table.__getitem__, ids)), np.cumsum([0, *self.lengths[side][ids]])[stops].tolist()
             texts.append([text[start:stop] for start, stop in pairwise(ends)])
             self.stops[side] = np.concatenate([self.stops[side], stops[1:] + len(self.ids[side])])
-            self.ids[side] = np.concatenate([self.ids[side], np.array(ids, np.int64)])
+            self.ids[side] = np.concatenate([self.ids[side], np.array(ids, np.int32)])
         whole = np.fromiter((a == b == word.encode() for word, a, b in zip(new, *texts)), bool, len(new))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.whole = np.concatenate([self.whole, whole])
@@ -193,7 +196,7 @@ def align_texts(ids: list, texts: list[str | None], pair: TokenPair, writer: Gro
         hashlib.sha256("".join(labels[start:stop])[:-1].encode()).hexdigest() if stop > start else ""
         for start, stop in zip([0, *stops], stops)
     ]
-    at, pairs = pd.factorize(tokens[0][a] << 32 | tokens[1][b])
+    at, pairs = pd.factorize(tokens[0][a].astype(np.int64) << 32 | tokens[1][b])
     per_doc = lambda doc, weights=None: np.bincount(doc, weights, len(texts)).astype(np.int64)
     return {
         "pairs": pairs,
@@ -233,7 +236,7 @@ def align(docs: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
 
         pair = token_pair(*shared.value)
         writer = GroupText(*map(len, pair.lengths))
-        for k, batch in enumerate(in_parts(batches)):
+        for k, batch in enumerate(in_parts(batches, most=PART_BYTES)):
             row = align_texts(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), pair, writer)
             yield pa.RecordBatch.from_pylist([{"chunk": f"{TaskContext.get().partitionId()}-{k}", **row}], arrow_schema)
 

@@ -51,15 +51,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``PART_BYTES`` of text, or of one longer text.
+def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of text, or of one longer text.
 
     What Spark sends at once may hold thousands of long texts; results several
     times their size would otherwise be in memory together.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // most
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, stop in pairwise([*starts.tolist(), batch.num_rows]):
             yield batch.slice(start, stop - start)
