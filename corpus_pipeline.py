@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from elastica.llm import bpe, exact, jaccard, mixing, toxicity
 from elastica.llm.common import read_corpus, written
@@ -20,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents that a classifier trained on ``labels`` does not call toxic."""
     labels = read_corpus(spark, tables_dir, "labels")
     model = toxicity.train(toxicity.labelled_sample(docs, labels, toxicity.FtrlSettings.max_rows))
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    return docs.where(toxicity.toxic_probability(spark, model)(F.col("text")) < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
