@@ -2,8 +2,9 @@
 
 For every participant of a conversation the whole dialogue is rendered once,
 with that speaker as the assistant and the others as named users. The loss mask
-marks the assistant's own words. System turns are the same for everyone, and
-each part of a long conversation starts with those of the parts before it.
+marks the assistant's own words. System turns are the same for everyone. On
+request, long conversations are cut into parts; each then starts with the system
+turns of the parts before it and is rendered for those who speak in it.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 
 from elastica.llm.common import read_corpus
 
-#: Turn numbers that one sample covers; a longer conversation gives several samples in a row.
-TURNS_PER_SAMPLE = 256
 #: Who speaks a turn without a speaker.
 UNNAMED = "unknown"
 
@@ -24,10 +23,18 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
-def rotate_perspectives(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMPLE) -> DataFrame:
+def earlier_system_turns(rows: DataFrame) -> DataFrame:
+    """For each part of a conversation, the system turns of the parts before it; of equal ones the last."""
+    told = rows.where("conv_id is not null and speaker = 'system'").withColumnRenamed("part", "_told_in")
+    parts = rows.where("conv_id is not null").select("conv_id", "part").distinct()
+    return told.join(parts, "conv_id").where("_told_in < part").groupBy("conv_id", "speaker", "said", "part").agg(F.max("turn").alias("turn"))
+
+
+def rotate_perspectives(turns: DataFrame, turns_per_sample: int | None = None) -> DataFrame:
     """One row per conversation, perspective and part: ``text``, ``loss_spans``, ``n_turns``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``role`` names the
+    A conversation is one part, numbered 0, unless ``turns_per_sample`` says how
+    many turn numbers a part covers. ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``role`` names the
     speaker, ``system`` being no participant. ``loss_spans`` are start and end
     (exclusive) of the assistant's words in characters. Exact repeats of a turn
     count once; different texts with one turn number are ordered by speaker and
@@ -38,17 +45,15 @@ def rotate_perspectives(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMP
     with the same text, the last is repeated.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit(UNNAMED)).alias("speaker"), _plain(F.col("text")).alias("said")).distinct()
-    # The part follows from the turn number, so a conversation of any length is rendered piece by piece.
     alone = F.xxhash64("turn", "speaker", "said")
-    part = F.when(F.col("conv_id").isNull(), alone).otherwise(F.floor(F.coalesce("turn", F.lit(0)) / turns_per_sample))
-    rows = rows.withColumn("part", part).withColumn("_loner", F.when(F.col("conv_id").isNull(), alone).otherwise(0))
-    told = rows.where("conv_id is not null and speaker = 'system'").withColumnRenamed("part", "_told_in")
-    parts = rows.where("conv_id is not null").select("conv_id", "part").distinct()
-    earlier = told.join(parts, "conv_id").where("_told_in < part").groupBy("conv_id", "speaker", "said", "part", "_loner").agg(F.max("turn").alias("turn"))
+    part = F.when(F.col("conv_id").isNull(), alone).otherwise(F.floor(F.coalesce("turn", F.lit(0)) / turns_per_sample) if turns_per_sample else F.lit(0).cast("long"))
+    rows = rows.withColumn("part", part)
     people = rows.where("speaker <> 'system'").select(
-        F.col("conv_id").alias("_conv"), F.col("_loner").alias("_loner_of"), F.col("speaker").alias("perspective")
+        F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), F.col("speaker").alias("perspective")
     ).distinct()
-    seen = rows.unionByName(earlier).join(people, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_loner") == F.col("_loner_of")))
+    if turns_per_sample:
+        rows = rows.unionByName(earlier_system_turns(rows))
+    seen = rows.join(people, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("part") == F.col("_part")))
 
     own = F.col("speaker") == F.col("perspective")
     head = F.when(own, "<|assistant|>\n").when(F.col("speaker") == "system", "<|system|>\n").otherwise(F.concat(F.lit("<|user name="), _plain(F.col("speaker")), F.lit("|>\n")))

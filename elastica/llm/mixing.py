@@ -118,10 +118,11 @@ def mixed_rows(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat
     compared with the cut of its source.
     """
     cuts = plan_mix(docs, weights, max_repeats, seed)[1].select("_source", "repeats", "cut_key", "cut_id")
-    joined = docs.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
-    side = against_cut(F.col("doc_id"), random_key(F.col("doc_id"), seed))
+    # Packed into one column, the document's own columns can have any names.
+    joined = docs.select(F.struct("*").alias("doc")).join(cuts, F.col("doc.source").eqNullSafe(F.col("_source")))
+    side = against_cut(F.col("doc.doc_id"), random_key(F.col("doc.doc_id"), seed))
     copies = F.col("repeats") + F.when(side <= 0, 1).otherwise(0)
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(*docs.columns)
+    return joined.select("doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("doc.*")
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from elastica.llm.common import read_corpus
+from elastica.llm.common import read_corpus, written
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -134,15 +134,17 @@ def _gazetteer_vote(kind: str, text: str) -> int:
 
 def proposals(text: str, base: list[tuple[str, int, int]]) -> list[Proposal]:
     """Further spans that overlap neither a base span nor an earlier proposal."""
-    taken, found = [(s, e) for _, s, e in base], []
+    taken, found = bytearray(len(text)), []
+    for _, start, end in base:
+        taken[start:end] = b"\1" * (end - start)
     numbers = _DIGIT.search(text)
     for kind in KINDS:
         possible = re.search("dot", text) if kind == "email" else numbers
         for match in LOOSE[kind].finditer(text) if possible else ():
             start, end = match.span()
-            if any(start < e and s < end for s, e in taken):
+            if 1 in taken[start:end]:
                 continue
-            taken.append((start, end))
+            taken[start:end] = b"\1" * (end - start)
             before = re.findall(r"[\w-]+", text[max(0, start - CONTEXT_CHARS) : start].lower())
             context = -1 if AGAINST & {*before} else 1 if CONTEXT[kind] & {*before} else 0
             shape = re.sub("[a-z]+", "a", re.sub("[0-9]", "9", match[0].lower()))
@@ -212,7 +214,7 @@ def train_classifier(docs: DataFrame, max_spans: int = MAX_SPANS) -> np.ndarray:
 
     spans = docs.select("text").mapInArrow(propose, "kind string, votes array<int>, slots array<int>")
     # Spans that look alike to the classifier are counted, not kept one by one.
-    alike = spans.groupBy("kind", "votes", "slots").agg(F.count("*").alias("n"))
+    alike = written(spans.groupBy("kind", "votes", "slots").agg(F.count("*").alias("n")), "proposed-spans")
     votes = alike.groupBy("kind", "votes").agg(F.sum("n").alias("n"))
     counts = {(r.kind, tuple(r.votes)): r.n for r in votes.collect()}
     if not counts:

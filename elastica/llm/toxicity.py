@@ -9,12 +9,13 @@ weights at zero, so the finished model is a short list of slots and weights.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from elastica.llm.common import WordHashes, in_parts, read_corpus
@@ -25,10 +26,12 @@ MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0
 
 @dataclass(frozen=True)
 class FtrlSettings:
-    """``max_rows`` bounds the labelled texts used for the fit, and slots found in fewer than
-    ``min_texts`` of them are left out; the rest are the usual FTRL constants."""
+    """``max_rows`` bounds the labelled texts used for the fit, and ``max_patterns`` the distinct word
+    patterns of all of them together, which one task holds: the texts from the first one beyond it are left out.
+    Slots found in fewer than ``min_texts`` texts count for nothing; the rest are the usual FTRL constants."""
 
     max_rows: int = 20_000
+    max_patterns: int = 50_000_000
     min_texts: int = 3
     passes: int = 8
     slot_bits: int = 22
@@ -53,13 +56,15 @@ def pattern_slots(text: str, hashes: WordHashes, slot_bits: int) -> np.ndarray:
     return (np.concatenate(found) * a >> np.uint64(64 - slot_bits)).astype(np.int64)
 
 
-def fit_ftrl(rows: list[np.ndarray], labels: list[int], settings: FtrlSettings) -> tuple[np.ndarray, np.ndarray, float]:
-    """Slots and weights that are not zero, and the intercept, which is not penalised."""
+def fit_ftrl(slots: np.ndarray, stops: np.ndarray, labels: list[int], settings: FtrlSettings) -> tuple[np.ndarray, np.ndarray, float]:
+    """Slots and weights that are not zero, and the intercept, which is not penalised.
+
+    ``slots`` holds the distinct slots of all texts in one array; those of text i end at ``stops[i]``.
+    """
     z, n = np.zeros(1 << settings.slot_bits), np.zeros(1 << settings.slot_bits)
-    seen = np.zeros(1 << settings.slot_bits, np.int32)
-    for slots in rows:
-        seen[slots] += 1
-    rows = [slots[seen[slots] >= settings.min_texts] for slots in rows]
+    common = (np.bincount(slots, minlength=1 << settings.slot_bits) >= settings.min_texts)[slots]
+    slots, stops = slots[common], np.concatenate([[0], np.cumsum(common)])[stops]
+    spans = list(pairwise([0, *stops.tolist()]))
     bias, bias_n = 0.0, 0.0
     s = settings
 
@@ -68,13 +73,14 @@ def fit_ftrl(rows: list[np.ndarray], labels: list[int], settings: FtrlSettings)
         return -shrunk / ((s.beta + np.sqrt(n)) / s.alpha + s.l2)
 
     for _ in range(s.passes):
-        for slots, label in zip(rows, labels):
-            zi, ni = z[slots], n[slots]
+        for (start, stop), label in zip(spans, labels):
+            at = slots[start:stop]
+            zi, ni = z[at], n[at]
             w = weights(zi, ni)
             error = 1 / (1 + np.exp(-np.clip(w.sum() + bias, -35, 35))) - label
             grown = ni + error * error
-            z[slots] = zi + error - (np.sqrt(grown) - np.sqrt(ni)) / s.alpha * w
-            n[slots] = grown
+            z[at] = zi + error - (np.sqrt(grown) - np.sqrt(ni)) / s.alpha * w
+            n[at] = grown
             bias_n += error * error
             bias -= s.alpha / (s.beta + np.sqrt(bias_n)) * error
     kept = np.flatnonzero(np.abs(z) > s.l1)
@@ -96,11 +102,16 @@ def train(labelled: DataFrame, settings: FtrlSettings = FtrlSettings()) -> tuple
             yield pa.RecordBatch.from_arrays([batch.column("order"), batch.column("label"), pa.array(slots, pa.list_(pa.int32()))], ["order", "label", "slots"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, labels = [], []
+        # Few large arrays go back to the system when the fit is done; one for each text would stay with the worker.
+        slots, ends, labels = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
         for batch in batches:
-            labels += batch.column("label").to_pylist()
-            rows += [x.values.to_numpy() for x in batch.column("slots")]
-        slots, weights, bias = fit_ftrl(rows, labels, settings)
+            stops = ends[-1][-1:] + np.cumsum(batch.column("slots").value_lengths().to_numpy(), dtype=np.int64)
+            taken = batch.slice(0, int((stops <= settings.max_patterns).sum()))
+            slots.append(taken.column("slots").flatten().to_numpy().copy())
+            labels += taken.column("label").to_pylist()
+            ends.append(stops)
+        stops = np.concatenate(ends)[1 : len(labels) + 1]
+        slots, weights, bias = fit_ftrl(np.concatenate(slots), stops, labels, settings)
         yield pa.RecordBatch.from_pydict({"slot": [-1, *slots.tolist()], "weight": [bias, *weights.tolist()]})
 
     ordered = labelled.select(F.xxhash64("text", "label").alias("order"), F.col("label").cast("int"), "text")
@@ -110,12 +121,12 @@ def train(labelled: DataFrame, settings: FtrlSettings = FtrlSettings()) -> tuple
     return found.slot.to_numpy(), found.weight.to_numpy(), float(model.weight[model.slot < 0].sum())
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], slot_bits: int = FtrlSettings.slot_bits) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is toxic, in place of any such column.
+def toxic_probability(spark: SparkSession, model: tuple[np.ndarray, np.ndarray, float], slot_bits: int = FtrlSettings.slot_bits) -> Callable[[Column], Column]:
+    """A column function: the probability that a text is toxic.
 
-    A null text counts as empty; an empty text's score is the intercept's.
+    A null text counts as empty; an empty text's probability is the intercept's.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,7 +142,12 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], slot_bit
                 sums.append(float(table[found].sum(dtype=np.float64)) + bias)
             yield pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, np.float64), -35, 35))))
 
-    return docs.withColumn("score", judge("text"))
+    return judge
+
+
+def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], slot_bits: int = FtrlSettings.slot_bits) -> DataFrame:
+    """``docs`` with ``score``, the :func:`toxic_probability` of ``text``, in place of any such column."""
+    return docs.withColumn("score", toxic_probability(docs.sparkSession, model, slot_bits)(F.col("text")))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -3,6 +3,8 @@
 import collections
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -147,14 +149,25 @@ def test_every_participant_becomes_the_assistant(spark):
 
 
 def test_every_part_of_a_long_conversation_starts_with_its_instructions(spark):
-    turns = [(1, 0, "system", "Be kind."), *((1, n, "ann" if n % 2 else "bob", f"t{n}") for n in range(1, 7)), (1, 3, "system", "Be brief.")]
+    turns = [(1, 0, "system", "Be kind."), *((1, n, "ann" if n % 2 else "bob", f"t{n}") for n in range(1, 9)), (1, 3, "system", "Be brief.")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     found = {r.part: r for r in chat.rotate_perspectives(table, turns_per_sample=2).where("perspective = 'ann'").collect()}
     said = {part: [x.split("\n")[1] for x in r.text.split("<|end|>\n")[:-1]] for part, r in found.items()}
-    assert said == {0: ["Be kind.", "t1"], 1: ["Be kind.", "t2", "t3", "Be brief."], 2: ["Be kind.", "Be brief.", "t4", "t5"], 3: ["Be kind.", "Be brief.", "t6"]}
+    assert said == {0: ["Be kind.", "t1"], 1: ["Be kind.", "t2", "t3", "Be brief."], 2: ["Be kind.", "Be brief.", "t4", "t5"], 3: ["Be kind.", "Be brief.", "t6", "t7"]}  # only bob speaks in the last part
     assert [found[2].text[s.start : s.end] for s in found[2].loss_spans] == ["t5"] and found[2].n_turns == 4
 
 
+def test_long_dialogues_stay_whole(spark):
+    turns = [(7, n, ("system", "ann", "bob", "cy")[min(n, 1) + n % 3], f"said {n}") for n in range(1000)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = {r.perspective: r for r in chat.rotate_perspectives(table.repartition(7)).collect()}
+    assert found.keys() == {"ann", "bob", "cy"}
+    for name, row in found.items():
+        heads = {"system": "<|system|>", name: "<|assistant|>"}
+        assert row.text == "".join(f"{heads.get(role, f'<|user name={role}|>')}\n{text}<|end|>\n" for _, _, role, text in turns)
+        assert [row.text[s.start : s.end] for s in row.loss_spans] == [text for _, _, role, text in turns if role == name]
+
+
 def brute_components(rows, words, part):
     sets = []
     for _, text, _ in rows:
@@ -275,3 +288,28 @@ def test_mix_meets_every_target_to_the_word(spark):
     again = collections.Counter(r.doc_id for r in mixing.mixed_rows(docs(spark, rows[::-1])).collect())
     assert collections.Counter(r.doc_id for r in copies.collect()) == again and copies.columns == docs(spark, []).columns
     assert mixing.mix_sources(docs(spark, rows).limit(0)).count() == 0
+
+
+def test_personal_data_in_a_long_list_of_numbers():
+    """The work grows with the text, not with the number of spans in it; all numbers are made up."""
+    text = ", ".join(f"(020) 794-{n % 10000:04}" for n in range(100_000))
+    start = time.perf_counter()
+    found = pii.proposals(text, pii.base_spans(text))
+    assert len(found) == 100_000 and time.perf_counter() - start < 60
+    assert [text[p.start : p.end] for p in found[:2]] == ["(020) 794-0000", "(020) 794-0001"]
+
+
+def test_strict_spans_equal_plain_patterns():
+    draw = random.Random(4)
+    parts = ["a", "b.", "@", ".", "1", "25", "255", "4111 1111 1111 1111", "+44 20 7946 0958", " ", "-", "(0)", "x@y.zz", "10.0.0.1", "é"]
+    digits = lambda x: "".join(re.findall("[0-9]", x))
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(p) < 256 for p in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 13 <= len(digits(x)) <= 19 and sum(int(d) if k % 2 == 0 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(digits(x)))) % 10 == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(digits(x)) <= 15),
+    }
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        expected = {(kind, *m.span()) for kind, (pattern, holds) in rules.items() for m in re.finditer(pattern, text) if holds(m[0])}
+        assert set(pii.base_spans(text)) == expected, text
