@@ -102,16 +102,18 @@ def train(labelled: DataFrame, settings: FtrlSettings = FtrlSettings()) -> tuple
             yield pa.RecordBatch.from_arrays([batch.column("order"), batch.column("label"), pa.array(slots, pa.list_(pa.int32()))], ["order", "label", "slots"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Few large arrays go back to the system when the fit is done; one for each text would stay with the worker.
-        slots, ends, labels = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
+        # One large array, of which only the filled part takes memory, goes back to the system when the fit is done.
+        slots, ends, labels, used = np.empty(settings.max_patterns, np.int32), [], [], 0
         for batch in batches:
-            stops = ends[-1][-1:] + np.cumsum(batch.column("slots").value_lengths().to_numpy(), dtype=np.int64)
-            taken = batch.slice(0, int((stops <= settings.max_patterns).sum()))
-            slots.append(taken.column("slots").flatten().to_numpy().copy())
-            labels += taken.column("label").to_pylist()
-            ends.append(stops)
-        stops = np.concatenate(ends)[1 : len(labels) + 1]
-        slots, weights, bias = fit_ftrl(np.concatenate(slots), stops, labels, settings)
+            found = batch.column("slots")
+            stops = used + np.cumsum([0, *found.value_lengths().to_pylist()])[1:]
+            fits = int((stops <= settings.max_patterns).sum())
+            if fits:
+                slots[used : stops[fits - 1]] = found.slice(0, fits).flatten()
+            labels += batch.column("label").to_pylist()[:fits]
+            ends += stops[:fits].tolist()
+            used = int(stops[-1]) if len(stops) else used
+        slots, weights, bias = fit_ftrl(slots[: ends[-1] if ends else 0], np.array(ends, np.int64), labels, settings)
         yield pa.RecordBatch.from_pydict({"slot": [-1, *slots.tolist()], "weight": [bias, *weights.tolist()]})
 
     ordered = labelled.select(F.xxhash64("text", "label").alias("order"), F.col("label").cast("int"), "text")
