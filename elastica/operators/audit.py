@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from elastica.session import ship_library
+
 #: An instant after every other one, in microseconds.
 FOREVER = 2**63 - 1
 
@@ -60,6 +62,7 @@ def recommendation_audit(log: DataFrame, raw: DataFrame) -> DataFrame:
     ``changed_days`` counts the days before the priced one whose present value
     arrived after the issue. Without a known day, date, price and age are null.
     """
+    ship_library(raw.sparkSession)
     issued = log.select(
         "recommendation_id", "series_id", "current_price", F.unix_micros("issued_at").alias("issued"), F.unix_date("price_date").alias("price_day")
     )

@@ -121,6 +121,37 @@ def price_effect_did(clean: DataFrame, max_change: float = 0.3) -> DataFrame:
     return fits.select("product_code", "n", effect.alias("effect"), error.alias("effect_std"))
 
 
+def cross_price_effects(clean: DataFrame, max_change: float = 0.3, min_pairs: int = 30) -> DataFrame:
+    """How a product's demand moves with its own price and with that of another product at the same store.
+
+    Day-to-day changes of demand (percent of the series' mean) are regressed on
+    the price changes of both products over all stores. A store sells each product
+    once, so a row meets at most as many others as there are products, and the
+    pairs are summed before they are shuffled. Changes above ``max_change`` of the
+    earlier price are left out.
+    """
+    along = Window.partitionBy("series_id").orderBy("date")
+    before = lambda c: F.when(F.lag("date").over(along) == F.date_sub("date", 1), F.lag(c).over(along))
+    moves = with_relative_demand(clean).filter(F.col("y").isNotNull()).select(
+        "store_id", "date", "series_id", "product_code", before("price").alias("earlier"),
+        (F.col("price") - before("price")).alias("dp"), (F.col("y") - before("y")).alias("dy"),
+    )
+    moves = moves.filter(F.round(F.abs(F.col("dp")) / F.col("earlier"), 6) <= max_change).drop("earlier")
+    others = moves.select("store_id", "date", F.col("series_id").alias("_other"), F.col("product_code").alias("other_product"), F.col("dp").alias("dz"))
+    pairs = moves.join(others, ["store_id", "date"]).filter(F.col("series_id") != F.col("_other"))
+    covariance = {f"{a}{b}": F.covar_pop(f"d{a}", f"d{b}").alias(f"{a}{b}") for a, b in ("pp", "zz", "yy", "pz", "py", "zy")}
+    fits = pairs.groupBy("product_code", "other_product").agg(F.count("*").alias("n"), *covariance.values())
+    pp, zz, yy, pz, py, zy = map(F.col, covariance)
+    free = pp * zz - pz * pz
+    own, cross = (zz * py - pz * zy) / free, (pp * zy - pz * py) / free
+    left = F.greatest(yy - own * py - cross * zy, F.lit(0.0))
+    unique = fits.filter((F.col("n") >= min_pairs) & (free > 1e-9 * pp * zz))
+    return unique.select(
+        "product_code", "other_product", "n", own.alias("own_effect"), cross.alias("cross_effect"),
+        F.sqrt(left * pp / free / (F.col("n") - 3)).alias("cross_std"),
+    )
+
+
 STORE_WEATHER_EFFECT_SQL = (
     "WITH"
     + CLEAN_SALES_CTE
@@ -186,3 +217,32 @@ FROM freed WHERE z IS NOT NULL AND round(abs(dp) / earlier, 6) <= 0.3
 GROUP BY product_code HAVING count(*) >= 3 AND min(dp) < max(dp)
 """
 )
+
+CROSS_PRICE_EFFECTS_SQL = (
+    "WITH"
+    + CLEAN_SALES_CTE
+    + """,
+relative AS (
+  SELECT *, 100.0 * quantity_sold / nullif(avg(quantity_sold) OVER (PARTITION BY series_id), 0) AS y FROM clean),
+change AS (
+  SELECT a.store_id, a.date, a.series_id, a.product_code, a.price - b.price AS dp, a.y - b.y AS dy
+  FROM relative a JOIN relative b ON b.series_id = a.series_id AND b.date = a.date - 1
+  WHERE a.y IS NOT NULL AND round(abs(a.price - b.price) / b.price, 6) <= 0.3),
+pair AS (
+  SELECT a.product_code, b.product_code AS other_product, a.dy, a.dp, b.dp AS dz
+  FROM change a JOIN change b ON b.store_id = a.store_id AND b.date = a.date AND b.series_id <> a.series_id),
+-- The part of each product's price changes that the other's do not explain gives its slope.
+fit AS (
+  SELECT product_code, other_product, count(*) AS n, regr_slope(dp, dz) AS p_on_z, regr_slope(dz, dp) AS z_on_p,
+         avg(dp) AS mp, avg(dz) AS mz, avg(dy) AS my FROM pair GROUP BY ALL HAVING count(*) >= 30),
+slope AS (
+  SELECT product_code, other_product, n, any_value(mp) AS mp, any_value(mz) AS mz, any_value(my) AS my,
+         sum((dp - mp - p_on_z * (dz - mz)) * dy) / sum((dp - mp - p_on_z * (dz - mz)) ** 2) AS own_effect,
+         sum((dz - mz - z_on_p * (dp - mp)) * dy) / sum((dz - mz - z_on_p * (dp - mp)) ** 2) AS cross_effect,
+         sum((dz - mz - z_on_p * (dp - mp)) ** 2) AS free
+  FROM pair JOIN fit USING (product_code, other_product) GROUP BY ALL)
+SELECT product_code, other_product, n, own_effect, cross_effect,
+       sqrt(sum((dy - my - own_effect * (dp - mp) - cross_effect * (dz - mz)) ** 2) / (n - 3) / free) AS cross_std
+FROM pair JOIN slope USING (product_code, other_product) GROUP BY product_code, other_product, n, own_effect, cross_effect, free
+"""
+)

@@ -172,9 +172,9 @@ def overrides_for_run(judged: DataFrame, log: DataFrame, decisions: DataFrame) -
     """
     priced = decisions.filter(F.col("status") == "completed").select("series_id", F.col("date").alias("price_date"))
     days = log.select("recommendation_id", "price_date")
-    accepted = judged.filter(F.col("status") == "OVERRIDDEN").select("recommendation_id", "series_id", "human_price", "submitted_at")
+    accepted = judged.filter(F.col("status") == "OVERRIDDEN").select("recommendation_id", "series_id", "human_price", "submitted_at", "request_id")
     current = accepted.join(days, "recommendation_id").join(priced, ["series_id", "price_date"])
-    return current.groupBy("series_id").agg(F.max_by("human_price", "submitted_at").alias("human_price"))
+    return current.groupBy("series_id").agg(F.max_by("human_price", F.struct("submitted_at", "request_id")).alias("human_price"))
 
 
 def latest_override(judged: DataFrame) -> DataFrame:

@@ -122,6 +122,45 @@ def slope_and_price(inputs: DataFrame) -> DataFrame:
     return _optimum_columns(inputs, with_competitor=False).select("series_id", "slope", "optimal_price")
 
 
+def store_plan_inputs(inputs: DataFrame) -> DataFrame:
+    """The series of ``inputs`` with a feasible price, and what a store's plan needs of them."""
+    priced = _optimum_columns(inputs, with_competitor=False).filter("success")
+    return priced.select("series_id", "current_price", F.col("_lo").alias("lo"), F.col("_hi").alias("hi"), "forecast", "slope", "base_price")
+
+
+def new_series_price(
+    clean: DataFrame, policies: DataFrame, products: DataFrame, catalog: DataFrame, limits: PriceLimits = OPTIMIZER_LIMITS, min_rows: int = 30, max_price: float = 100.0
+) -> DataFrame:
+    """Price series with fewer than ``min_rows`` sales days, by the price slope of their product.
+
+    ``products`` has a pooled ``slope`` per ``product_code``, in percent of mean
+    demand. Demand is measured from the series' own mean price; a series
+    without usable days starts from the catalog's list price and has no expected
+    demand. Series of a product without slope, or without any price, are left out.
+    """
+    usable = F.col("price") <= max_price
+    seen = clean.groupBy("series_id").agg(
+        F.count("*").alias("_rows"), F.count_if(usable).alias("n_days"),
+        F.max_by(F.when(usable, F.col("price")), F.when(usable, F.col("date"))).alias("_price"),
+        F.avg(F.when(usable, F.col("price"))).alias("_mean_price"), F.avg(F.when(usable, F.col("quantity_sold"))).alias("_mean"),
+    )
+    listed = policy_limits(policies, limits).join(policies.select("series_id", "product_code"), "series_id")
+    joined = (
+        listed.join(seen, "series_id", "left").filter(F.coalesce("_rows", F.lit(0)) < min_rows)
+        .join(products.select("product_code", "slope"), "product_code")
+        .join(catalog.select("product_code", "list_price"), "product_code", "left")
+        .withColumn("current_price", F.coalesce("_price", "list_price"))
+        .filter(F.col("current_price").isNotNull())
+    )
+    lo, hi = _lo_hi(F.col("current_price"))
+    best = best_price(F.col("current_price"), F.lit(100.0), F.col("slope"), F.coalesce("_mean_price", "list_price"), lo, hi)
+    priced = joined.withColumn("_best", best).withColumn("expected_demand", F.col("_mean") * F.col("_best.demand") / 100.0)
+    return priced.select(
+        "series_id", F.coalesce("n_days", F.lit(0)).alias("n_days"), "current_price", F.col("_best.price").alias("optimal_price"),
+        "expected_demand", (F.col("_best.price") * F.col("expected_demand")).alias("expected_revenue"),
+    )
+
+
 def price_next_day(in_force: DataFrame, forecast: DataFrame, posterior: DataFrame, policies: DataFrame) -> DataFrame:
     """Optimal price for the day after the one whose price is in force.
 

@@ -21,12 +21,16 @@ from elastica.operators import (
     draws,
     effects,
     elasticity,
+    exploration,
     features,
     feedback,
     forecast,
     governance,
     pricing,
     quality,
+    quantiles,
+    stock,
+    store_plan,
 )
 from elastica.plans import price_tomorrow as flagship
 from elastica.session import work_path
@@ -167,6 +171,22 @@ def price_elasticity_by_product_job(spark, d):
     return products
 
 
+def cross_price_effects_job(spark, d):
+    return effects.cross_price_effects(_clean(spark, d))
+
+
+def demand_quantiles_job(spark, d):
+    return quantiles.demand_quantiles(_clean(spark, d))
+
+
+def intraday_sellout_job(spark, d):
+    """Series-days that ended sold out; the clean history with these days marked is written beside."""
+    clean = _written(spark, _clean(spark, d), "clean-sales")
+    found = _written(spark, stock.intraday_sellout(read_table(spark, d, "stock_readings"), clean), "sellouts")
+    cleaning.write_clean_history(stock.mark_sellouts(clean, found), work_path(spark, "marked-sales"))
+    return found
+
+
 # Forecasts.
 
 
@@ -327,6 +347,23 @@ def price_for_step_job(spark, d, step: int = 1):
     return priced.select(*pricing.PRICE_FOR_STEP_COLUMNS)
 
 
+def store_price_plan_job(spark, d, keep: float = 0.95):
+    """Prices of all products of a store together, keeping ``keep`` of its customers' demand."""
+    inputs = _written(spark, pricing.store_plan_inputs(_step1_inputs(spark, d)), "store-plan-inputs")
+    return store_plan.store_price_plan(inputs, read_table(spark, d, "price_policies"), keep)
+
+
+def new_series_price_job(spark, d):
+    """Prices of the series that are too new to forecast."""
+    clean = _written(spark, _clean(spark, d), "clean-sales")
+    products = effects.price_elasticity_by_product(_written(spark, effects.series_slopes(clean), "series-slopes"))
+    return pricing.new_series_price(clean, read_table(spark, d, "price_policies"), products, read_table(spark, d, "product_catalog"))
+
+
+def price_exploration_job(spark, d):
+    return exploration.price_exploration(read_table(spark, d, "posterior_draws"), price_bounds_job(spark, d))
+
+
 def price_path_job(spark, d):
     clean, series, fc, post, current, policies = _pricing_parts(spark, d)
     return pricing.price_path(current, fc, post, policies)
@@ -392,10 +429,10 @@ def anomaly_aware_price(series, fc, priced, method: str = "knn") -> DataFrame:
 # Flagship and governance.
 
 
-def _priced_run(spark, d):
+def _priced_run(spark, d, as_of=AS_OF):
     """Decisions of one run of the flagship, and the tables it fitted."""
     raw, policies = _raw(spark, d), read_table(spark, d, "price_policies")
-    return flagship.decisions_for_run(spark, raw, policies, AS_OF, work_path(spark, "price-tomorrow"))
+    return flagship.decisions_for_run(spark, raw, policies, as_of, work_path(spark, "price-tomorrow"))
 
 
 def price_tomorrow_job(spark, d):
@@ -448,9 +485,9 @@ def _written(spark, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _governed_parts(spark, d):
+def _governed_parts(spark, d, as_of=AS_OF):
     """Decisions of the flagship with confidence scores and levels, built on the tables it fitted."""
-    decisions, fitted = _priced_run(spark, d)
+    decisions, fitted = _priced_run(spark, d, as_of)
     policies = read_table(spark, d, "price_policies")
     fc = forecast.seasonal_naive(fitted.series)
     _, scores, levels = _scored(spark, d, (fitted.clean, fitted.series, fc, fitted.posterior, fitted.current, policies))
@@ -465,12 +502,14 @@ def route_decisions_job(spark, d):
     return routes
 
 
-def recommendations_job(spark, d):
-    decisions, scores, levels, routes = _governed_parts(spark, d)
+def recommendations_job(spark, d, log_path: str | None = None, as_of: str = AS_OF):
+    """Publish the run of ``as_of`` to the log at ``log_path``, which lasts beyond the session, and return the log.
+
+    Without a path the run gets a log of its own. A rerun for the same time adds nothing.
+    """
+    decisions, scores, levels, routes = _governed_parts(spark, d, as_of)
     recs = governance.recommendations(decisions, scores, levels, routes)
-    log_path = work_path(spark, "recommendation-log")
-    recs.write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path)
+    return governance.append_recommendations(recs, log_path or work_path(spark, "recommendation-log"))
 
 
 def decision_history_job(spark, d):

@@ -163,6 +163,15 @@ FEEDBACK = T.StructType(
     ]
 )
 
+STOCK_READINGS = T.StructType(
+    [
+        T.StructField("series_id", T.StringType()),
+        T.StructField("read_at", T.TimestampType()),
+        T.StructField("on_hand", T.LongType()),
+        T.StructField("sold_today", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "daily_sales": DAILY_SALES,
     "price_policies": PRICE_POLICIES,
@@ -172,6 +181,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "actual_reports": ACTUAL_REPORTS,
     "feedback_lines": FEEDBACK_LINES,
     "posterior_draws": POSTERIOR_DRAWS,
+    "stock_readings": STOCK_READINGS,
 }
 
 FORECAST = T.StructType(

@@ -18,6 +18,7 @@ TABLES = [
     "actual_reports",
     "feedback_lines",
     "posterior_draws",
+    "stock_readings",
 ]
 
 

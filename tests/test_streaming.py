@@ -11,8 +11,8 @@ import tempfile
 import pandas as pd
 
 from elastica.operators import cleaning
-from elastica.schemas import DAILY_SALES
-from elastica.streaming import anomaly_check, sales_ingest
+from elastica.schemas import ACTUAL_REPORTS, DAILY_SALES, RECOMMENDATION_LOG
+from elastica.streaming import actuals, anomaly_check, sales_ingest
 
 
 def _row(series, day, qty, price, loaded):
@@ -86,3 +86,27 @@ def test_anomaly_stream_marks_late_rows(spark):
     assert day[63].quantity_sold == day[61].quantity_sold == 110
     assert all(day[d].status == "scored" for d in (60, 61, 63, 64, 65))
     assert day[65].is_anomaly and not day[60].is_anomaly
+
+
+def test_reports_are_matched_across_restarts(spark):
+    """Made-up recommendations and reports: in time, at the last instant, too early, too late, repeated and unknown."""
+    root = tempfile.mkdtemp(prefix="stream-actuals-")
+    day = lambda n: dt.datetime(2024, 5, 1) + dt.timedelta(days=n)
+    blank = {f.name: None for f in RECOMMENDATION_LOG.fields}
+    issued = lambda name, n: tuple((blank | {"recommendation_id": name, "series_id": "s", "issued_at": day(n)}).values())
+    runs = [
+        ([issued("a", 0), issued("b", 1), issued("quiet", 1)], [("a", 5.0, day(2)), ("later", 1.0, day(2)), ("b", 4.0, day(3)), ("b", 4.0, day(3)), ("b", None, day(4))]),
+        ([issued("later", 5), issued("last", 5)], [("a", 6.0, day(15)), ("A", 1.0, day(15)), ("quiet", 1.0, day(17))]),
+        ([issued("open", 30)], [("last", -1.0, day(20)), ("a", 9.0, day(31))]),
+    ]
+    for n, (log, reports) in enumerate(runs):
+        for name, rows, schema in (("log", log, RECOMMENDATION_LOG), ("reports", reports, ACTUAL_REPORTS)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/{name}/{n}")
+        actuals.attach_arrived(spark, f"{root}/log/*", f"{root}/reports/*", f"{root}/out")
+    found = {r.recommendation_id: (r.status, r.actual_demand) for r in actuals.reported_demand(spark, f"{root}/out").collect()}
+    assert found == {
+        "a": ("valid", 6.0), "b": ("invalid", None), "last": ("invalid", -1.0),
+        "quiet": ("unreported", None), "later": ("unreported", None), "open": ("unreported", None),
+    }
+    ignored = sorted((r.recommendation_id, r.actual_demand) for r in actuals.ignored_reports(spark, f"{root}/out").collect())
+    assert ignored == [("A", 1.0), ("a", 9.0), ("later", 1.0), ("quiet", 1.0)]
