@@ -9,6 +9,7 @@ uniform point between its node minimum and maximum. The score is
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -86,6 +87,30 @@ def _path_lengths(forest, points: np.ndarray, limit: int) -> np.ndarray:
     return (depth + average_path(size[tree, node])).mean(axis=0)
 
 
+@dataclass(frozen=True)
+class Forest:
+    """Split feature, split value and sampled rows of every tree's nodes (see ``_grow_forest``)."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    size: np.ndarray
+    sample: int
+    depth: int
+
+
+def fit_forest(points: np.ndarray, seed: int, n_trees: int = 100, max_samples: int = 256) -> Forest:
+    sample = min(max_samples, len(points))
+    depth = int(math.ceil(math.log2(max(sample, 2))))
+    rng = np.random.default_rng(seed)
+    return Forest(*_grow_forest(np.asarray(points, dtype=float), rng, n_trees, sample, depth), sample, depth)
+
+
+def forest_scores(forest: Forest, points: np.ndarray) -> np.ndarray:
+    norm = float(average_path(np.array([forest.sample]))[0]) or 1.0
+    lengths = _path_lengths((forest.feature, forest.cut, forest.size), np.asarray(points, dtype=float), forest.depth)
+    return np.power(2.0, -lengths / norm)
+
+
 def isolation_scores(
     points: np.ndarray,
     seed: int,
@@ -94,14 +119,5 @@ def isolation_scores(
     score_points: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """Scores of the training points and, optionally, of other points."""
-    n = len(points)
-    sample = min(max_samples, n)
-    limit = int(math.ceil(math.log2(max(sample, 2))))
-    rng = np.random.default_rng(seed)
-    forest = _grow_forest(np.asarray(points, dtype=float), rng, n_trees, sample, limit)
-    norm = float(average_path(np.array([sample]))[0]) or 1.0
-    scores = np.power(2.0, -_path_lengths(forest, points, limit) / norm)
-    other = None
-    if score_points is not None:
-        other = np.power(2.0, -_path_lengths(forest, np.asarray(score_points, dtype=float), limit) / norm)
-    return scores, other
+    forest = fit_forest(points, seed, n_trees, max_samples)
+    return forest_scores(forest, points), None if score_points is None else forest_scores(forest, score_points)

@@ -7,8 +7,10 @@ import sys
 from pyspark.sql import functions as F
 
 import elastica
+from elastica.operators import anomaly, cleaning, detector
 from elastica.plans import jobs
 from elastica.session import work_path
+from elastica.sources.tables import read_table
 
 
 def test_recommendation_log_outlives_a_run(spark, small_tables_dir):
@@ -19,6 +21,19 @@ def test_recommendation_log_outlives_a_run(spark, small_tables_dir):
     assert len(both) == 2 * first and both.recommendation_id.is_unique and both.issued_at.nunique() == 2
 
 
+def test_kept_detectors_give_the_verdicts_of_a_fresh_fit(spark, tables_dir, scratch):
+    series = cleaning.to_series(cleaning.clean_sales(read_table(spark, tables_dir, "daily_sales"))).cache()
+    detector.fit_detectors(series).write.parquet(f"{scratch}/detectors")
+    kept = spark.read.parquet(f"{scratch}/detectors")
+    last = series.groupBy("series_id").agg(F.max("ds").alias("last"), F.avg("y").alias("mean"))
+    for factor in (1.0, 6.0):
+        values = last.select("series_id", F.date_add("last", 1).alias("ds"), (F.col("mean") * factor).alias("y"))
+        fresh = anomaly.check_candidate(anomaly.with_candidate(series, values), "iforest").toPandas().set_index("series_id").sort_index()
+        reused = detector.judge_candidates(series, values, kept).toPandas().set_index("series_id").sort_index()
+        assert len(fresh) and (fresh.is_anomaly == reused.is_anomaly).all() and reused.is_anomaly.mean() >= (factor > 1) * 0.9
+        assert abs(fresh.score - reused.score).max() < 1e-9 and abs(fresh.threshold - reused.threshold).max() < 1e-9
+
+
 def test_governed_run_publishes_each_priced_series_once(spark, small_tables_dir):
     found = jobs.governed_recommendations_job(spark, small_tables_dir)
     decisions = jobs.price_tomorrow_job(spark, small_tables_dir)
