@@ -66,8 +66,13 @@ def ingest_daily_sales_job(spark: SparkSession, d: str) -> DataFrame:
 
 def to_series_job(spark, d):
     """The modelling series; series too short to forecast are written beside as failed."""
-    _written(spark, cleaning.short_series(_clean(spark, d)), "short-series")
-    return _series(spark, d)
+    return _series_and_failed(spark, d)[0]
+
+
+def _series_and_failed(spark, d):
+    """The modelling series and those too short to forecast, both from one written table of clean sales."""
+    clean = _written(spark, _clean(spark, d), "clean-sales")
+    return cleaning.to_series(clean), _written(spark, cleaning.short_series(clean), "short-series")
 
 
 def calendar_features_job(spark, d):
@@ -207,8 +212,7 @@ def demand_forecast_job(spark, d):
 
     Series too short to forecast are written beside as failed.
     """
-    _written(spark, cleaning.short_series(_clean(spark, d)), "short-series")
-    return forecast.demand_forecast(_series(spark, d), ["naive_x", "seasonal_naive"])
+    return forecast.demand_forecast(_series_and_failed(spark, d)[0], ["naive_x", "seasonal_naive"])
 
 
 def custom_forecaster_job(spark, d, forecaster: forecast.Forecaster = forecast.weekday_mean):
@@ -227,7 +231,7 @@ def interval_width_stats_job(spark, d):
 
 
 def forecast_accuracy_job(spark, d):
-    return forecast.holdout_accuracy(_series(spark, d))
+    return forecast.holdout_accuracy(_written(spark, _series(spark, d), "series"))
 
 
 def forecast_model_comparison_job(spark, d):

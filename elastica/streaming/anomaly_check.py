@@ -29,6 +29,8 @@ from elastica.schemas import DAILY_SALES
 from elastica.session import ship_library
 
 HISTORY = 13
+#: Folders that the training points are dealt to, so that a batch reads only those of its series.
+BUCKETS = 256
 _EPOCH = dt.date(1970, 1, 1)
 
 FEATURE_ROW = T.StructType(
@@ -56,6 +58,10 @@ RESULT = T.StructType(
 STATE = "last_day long, values array<double>, seen_days array<long>, seen_at array<long>"
 
 
+def _bucket() -> F.Column:
+    return F.pmod(F.crc32("series_id"), F.lit(BUCKETS)).cast("int")
+
+
 def fit_stream_model(series: DataFrame, cutoff: str, model_dir: str, settings: AnomalySettings = AnomalySettings()):
     """Write the detector tables fitted on rows before ``cutoff``; returns their paths."""
     train = series.filter(F.col("ds") < F.to_date(F.lit(cutoff)))
@@ -81,7 +87,8 @@ def fit_stream_model(series: DataFrame, cutoff: str, model_dir: str, settings: A
     )
     paths = {name: f"{model_dir}/{name}" for name in ("scaler", "points", "thresholds", "seeds")}
     scaler.write.mode("overwrite").parquet(paths["scaler"])
-    z.select("series_id", "ds", *anomaly.Z_FEATURES).write.mode("overwrite").parquet(paths["points"])
+    points = z.select("series_id", "ds", *anomaly.Z_FEATURES, _bucket().alias("bucket")).repartition("bucket")
+    points.write.mode("overwrite").partitionBy("bucket").parquet(paths["points"])
     thresholds.write.mode("overwrite").parquet(paths["thresholds"])
     seeds.write.mode("overwrite").parquet(paths["seeds"])
     return paths
@@ -147,7 +154,8 @@ def _score_batch(rows: DataFrame, paths: dict, settings: AnomalySettings) -> Dat
     thresholds = spark.read.parquet(paths["thresholds"])
     scored = rows.filter(F.col("status") == "scored").withColumnRenamed("date", "ds")
     z = anomaly.apply_scaler(scored, scaler, keep=["quantity_sold"])
-    needed = points.join(z.select("series_id").distinct(), "series_id", "left_semi")
+    buckets = [row.bucket for row in z.select(_bucket().alias("bucket")).distinct().collect()]
+    needed = points.filter(F.col("bucket").isin(buckets)).drop("bucket").join(z.select("series_id").distinct(), "series_id", "left_semi")
     k = settings.knn_k
 
     def knn(new: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:

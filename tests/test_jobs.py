@@ -11,6 +11,7 @@ from elastica.operators import anomaly, cleaning, detector
 from elastica.plans import jobs
 from elastica.session import work_path
 from elastica.sources.tables import read_table
+from tests.samples import sales
 
 
 def test_recommendation_log_outlives_a_run(spark, small_tables_dir):
@@ -34,6 +35,13 @@ def test_kept_detectors_give_the_verdicts_of_a_fresh_fit(spark, tables_dir, scra
         assert abs(fresh.score - reused.score).max() < 1e-9 and abs(fresh.threshold - reused.threshold).max() < 1e-9
 
 
+def test_series_too_short_to_forecast_are_reported(spark):
+    clean = sales(spark, [("long", k, 10.0, 5, None) for k in range(30)] + [("short", k, 10.0, 5, None) for k in range(29)])
+    assert {r.series_id for r in cleaning.to_series(clean).collect()} == {"long"}
+    failed = cleaning.short_series(clean).collect()
+    assert [(r.series_id, r.n_rows, r.status, r.message) for r in failed] == [("short", 29, "failed", "too short: 29 clean rows, at least 30 needed")]
+
+
 def test_governed_run_publishes_each_priced_series_once(spark, small_tables_dir):
     found = jobs.governed_recommendations_job(spark, small_tables_dir)
     decisions = jobs.price_tomorrow_job(spark, small_tables_dir)
