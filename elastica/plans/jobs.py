@@ -29,6 +29,7 @@ from elastica.operators import (
     pricing,
     quality,
     quantiles,
+    reconcile,
     stock,
     store_plan,
 )
@@ -234,6 +235,12 @@ def forecast_accuracy_job(spark, d):
     return forecast.holdout_accuracy(_written(spark, _series(spark, d), "series"))
 
 
+def reconciled_forecast_job(spark, d):
+    """Forecasts of series, stores, products and the whole business that add up."""
+    clean = _written(spark, _clean(spark, d), "clean-sales")
+    return reconcile.reconciled_forecast(clean, cleaning.to_series(clean))
+
+
 def forecast_model_comparison_job(spark, d):
     return forecast.model_comparison(_series(spark, d))
 

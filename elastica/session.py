@@ -109,3 +109,10 @@ def spread_by_series(df: DataFrame, key: str = "series_id") -> DataFrame:
     """
     shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return df.repartition(FIT_SPLITS * shuffle, key)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under a fresh work folder and read it back: its lineage ends there."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
