@@ -6,10 +6,11 @@ possible, in squares weighted by one over a node's number of series, so that
 every node becomes the sum of its series.
 
 The least-squares conditions say that a series' forecast plus the mean
-forecasts of its store, its product and the business is a known number. The
-conjugate-gradient method solves them by averages per store, product and date
-alone. Averaging never lengthens a vector, so the system's condition number is
-at most 4 whatever the data, and 30 passes are enough at any size.
+forecasts of its store, its product and the business is a known number. Store
+means follow from product means and the reverse, so the two are worked out in
+turn; each pass leaves at most a quarter of the error whatever the data, and a
+few percent of it in common ones. No pass handles more than averages per store,
+product and date.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from elastica.session import written
 
 #: A series takes part if it has a row in this many days up to the latest one.
 RECENT_DAYS = 7
-#: Passes end when the residual has shrunk by this factor.
-PRECISION = 1e-13
-MAX_PASSES = 40
+#: Passes in one Spark job, and the most jobs: 24 passes leave less than 1e-14 of any error.
+PASSES, MAX_JOBS = 4, 6
 LEVELS = {"series": "series_id", "store": "store_id", "product": "product_code", "total": None}
 
 
@@ -77,13 +77,34 @@ def node_forecasts(history: DataFrame, members: DataFrame, models: tuple[str, ..
     return wanted.select(node.alias("node"), "date", F.coalesce("forecast", "naive").alias("base_forecast")).select("node.*", "date", "base_forecast")
 
 
-def _with_means(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``name``: the value of ``column`` plus its means over the row's store, product and date."""
-    total = F.col(column)
-    for number, keys in enumerate((["store_id", "date"], ["product_code", "date"], ["date"])):
-        rows = rows.join(rows.groupBy(*keys).agg(F.avg(column).alias(f"_m{number}")), keys)
-        total = total + F.col(f"_m{number}")
-    return rows.withColumn(name, total).drop("_m0", "_m1", "_m2")
+def _means(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+    """Mean forecasts by ``key`` and date, if those by ``other_key`` are as in ``others``."""
+    left = (F.col("known") - F.col("mean")) / 2
+    return rows.join(others, [other_key, "date"]).groupBy(key, "date").agg(F.avg(left).alias("mean"))
+
+
+def settle_series(targets: DataFrame) -> DataFrame:
+    """Solve ``x + mean of x by store + by product + by date = target`` for every row's ``x``, named ``found``.
+
+    The mean by date is a quarter of the mean target. Starting from it, only
+    differences between products are left to the passes.
+    """
+    overall = targets.groupBy("date").agg((F.avg("target") / 4).alias("overall"))
+    rows = written(targets.join(overall, "date").withColumn("known", F.col("target") - F.col("overall")), "known-sums")
+    size = rows.agg(F.sum(F.col("known") * F.col("known"))).first()[0] or 0.0
+    by_product = rows.groupBy("product_code", "date").agg(F.first("overall").alias("mean"))
+    for _ in range(MAX_JOBS):
+        before = by_product.withColumnRenamed("mean", "before")
+        for _ in range(PASSES):
+            by_product = _means(rows, "product_code", _means(rows, "store_id", by_product, "product_code"), "store_id")
+        by_product = written(by_product.join(before, ["product_code", "date"]), "product-means")
+        moved = by_product.agg(F.sum(F.pow(F.col("mean") - F.col("before"), 2))).first()[0] or 0.0
+        by_product = by_product.drop("before")
+        if moved <= size * 1e-24:
+            break
+    by_store = _means(rows, "store_id", by_product, "product_code").withColumnRenamed("mean", "by_store")
+    both = rows.join(by_product, ["product_code", "date"]).join(by_store, ["store_id", "date"])
+    return both.select("series_id", "store_id", "product_code", "date", (F.col("known") - F.col("mean") - F.col("by_store")).alias("found"))
 
 
 def reconcile(members: DataFrame, base: DataFrame) -> DataFrame:
@@ -97,21 +118,8 @@ def reconcile(members: DataFrame, base: DataFrame) -> DataFrame:
     sizes = belongs.groupBy("level", "id").agg(F.count("*").alias("n_series"))
     base = written(base.join(sizes, ["level", "id"]), "base-forecasts")
     shares = belongs.join(base, ["level", "id"]).groupBy("series_id", "store_id", "product_code", "date")
-    target = shares.agg(F.sum(F.col("base_forecast") / F.col("n_series")).alias("gap"))
-    # found: the solution so far; gap: what the conditions still miss; way: the direction of the next step.
-    state = written(target.select("*", F.lit(0.0).alias("found"), F.col("gap").alias("way")), "reconciled")
-    first = missing = state.agg(F.sum(F.col("gap") * F.col("gap"))).first()[0] or 0.0
-    for _ in range(MAX_PASSES):
-        if missing <= first * PRECISION**2:
-            break
-        state = written(_with_means(state, "way", "effect"), "reconciled")
-        step = missing / state.agg(F.sum(F.col("way") * F.col("effect"))).first()[0]
-        gap = F.col("gap") - step * F.col("effect")
-        left = state.agg(F.sum(gap * gap)).first()[0]
-        found, way = F.col("found") + step * F.col("way"), gap + (left / missing) * F.col("way")
-        state = state.select("series_id", "store_id", "product_code", "date", gap.alias("gap"), found.alias("found"), way.alias("way"))
-        missing = left
-    sums = state.select("date", "found", F.explode(_nodes()).alias("node")).groupBy("node.level", "node.id", "date").agg(F.sum("found").alias("forecast"))
+    settled = settle_series(shares.agg(F.sum(F.col("base_forecast") / F.col("n_series")).alias("target")))
+    sums = settled.select("date", "found", F.explode(_nodes()).alias("node")).groupBy("node.level", "node.id", "date").agg(F.sum("found").alias("forecast"))
     return base.join(sums, ["level", "id", "date"]).select("level", "id", "date", "n_series", "base_forecast", "forecast")
 
 
