@@ -33,6 +33,7 @@ from elastica.operators import (
     stock,
     store_plan,
 )
+from elastica.plans import daily_service
 from elastica.plans import price_tomorrow as flagship
 from elastica.session import work_path
 from elastica.sources import feedback as feedback_io
@@ -40,6 +41,8 @@ from elastica.sources import files
 from elastica.sources.tables import read_table
 
 AS_OF = "2025-01-01 06:00:00"
+#: The last two weeks of 2024, when the pricing service runs at seven.
+MORNINGS = tuple(f"2024-12-{day} 07:00:00" for day in range(18, 32))
 
 
 def _raw(spark: SparkSession, d: str) -> DataFrame:
@@ -523,6 +526,12 @@ def recommendations_job(spark, d, log_path: str | None = None, as_of: str = AS_O
     return governance.append_recommendations(recs, log_path or work_path(spark, "recommendation-log"))
 
 
+def daily_service_job(spark, d, mornings=MORNINGS, home: str | None = None):
+    """The log of the pricing service after ``mornings``; log and detectors last in the folder ``home``."""
+    home = home or work_path(spark, "daily-service")
+    return daily_service.run_mornings(_raw(spark, d), read_table(spark, d, "price_policies"), mornings, home)
+
+
 def decision_history_job(spark, d):
     """Two runs and a rerun of the first: history keeps one row per run and series."""
     raw, policies = _raw(spark, d), read_table(spark, d, "price_policies")
