@@ -10,7 +10,7 @@ never grows with the size of the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -99,11 +99,13 @@ def learned_forecast(series: DataFrame, name: str, settings: ForecastSettings) -
     """Fit ARIMA or ETS per series; a series whose fit fails gives no rows."""
     from elastica.kernels import arima, ets
 
-    fit = {"auto_arima": arima.forecast_series, "auto_ets": ets.forecast_series}[name]
     m, level = settings.season, settings.level
+    if name == "auto_ets":
+        several = lambda histories, horizon: ets.forecast_many([h["y"].to_numpy(dtype=float) for h in histories], horizon, m, level)
+        return forecast_rows(attempt_together(series, several, name, settings))
 
     def forecaster(history: pd.DataFrame, horizon: int):
-        return fit(history["y"].to_numpy(dtype=float), horizon, m, level)[:3]
+        return arima.forecast_series(history["y"].to_numpy(dtype=float), horizon, m, level)[:3]
 
     return forecast_rows(attempt_forecasts(series, forecaster, name, settings))
 
@@ -125,9 +127,29 @@ def attempt_forecasts(
     """
     h = settings.horizon
 
-    def checked(history: pd.DataFrame) -> pd.DataFrame:
-        found = forecaster(history, h)
-        mean, lower, upper = found if isinstance(found, tuple) else (found, None, None)
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        history = pdf[["ds", "y"]].sort_values("ds", ignore_index=True)
+        try:
+            found = forecaster(history, h)
+        except Exception as error:  # whatever a caller's forecaster raises fails this series only
+            found = error
+        return _attempt(pdf["series_id"].iloc[0], history, found, h, model)
+
+    ship_library(series.sparkSession)
+    rows = spread_by_series(series.select("series_id", "ds", "y"))
+    return rows.groupBy("series_id").applyInPandas(per_series, _ATTEMPTS)
+
+
+#: Forecast rows, or one row with the reason why a series has none.
+_ATTEMPTS = StructType([*FORECAST.fields, StructField("reason", StringType())])
+
+
+def _attempt(name: str, history: pd.DataFrame, found, h: int, model: str) -> pd.DataFrame:
+    """Rows of one series from what its forecaster returned or raised."""
+    try:
+        if isinstance(found, Exception):
+            raise found
+        mean, lower, upper = found[:3] if isinstance(found, tuple) else (found, None, None)
         mean = np.asarray(mean, dtype=float)
         if len(mean) != h:
             raise ValueError(f"{len(mean)} forecasts for {h} steps")
@@ -139,20 +161,47 @@ def attempt_forecasts(
         last = pd.Timestamp(history["ds"].iloc[-1])
         dates = [(last + pd.Timedelta(days=s)).date() for s in range(1, h + 1)]
         steps = np.arange(1, h + 1, dtype="int32")
-        return pd.DataFrame({"step": steps, "date": dates, "forecast": mean, "lower_bound": lower, "upper_bound": upper})
+        rows = pd.DataFrame({"step": steps, "date": dates, "forecast": mean, "lower_bound": lower, "upper_bound": upper, "reason": None})
+    except Exception as error:
+        rows = pd.DataFrame({**dict.fromkeys(FORECAST_COLUMNS), "reason": [f"{type(error).__name__}: {error}"]})
+    return rows.assign(series_id=name, model=model).reindex(columns=[*FORECAST_COLUMNS, "reason"])
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        try:
-            rows = checked(pdf[["ds", "y"]].sort_values("ds", ignore_index=True)).assign(reason=None)
-        except Exception as error:  # whatever a caller's forecaster raises fails this series only
-            rows = pd.DataFrame({**dict.fromkeys(FORECAST_COLUMNS), "reason": [f"{type(error).__name__}: {error}"]})
-        rows = rows.assign(series_id=pdf["series_id"].iloc[0], model=model)
-        return rows.reindex(columns=[*FORECAST_COLUMNS, "reason"])
+
+#: Series that a task holds and fits at once.
+TOGETHER = 32
+
+
+def attempt_together(
+    series: DataFrame, fit: Callable[[list[pd.DataFrame], int], list], model: str, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """Like :func:`attempt_forecasts`, for a ``fit`` that is faster for several series than for each alone.
+
+    It gets a list of histories and returns a list with a forecast, or the error, for each.
+    """
+    h = settings.horizon
+
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for held in _whole_series(batches, TOGETHER):
+            for (name, history), found in zip(held, fit([history for _, history in held], h)):
+                yield _attempt(name, history, found, h, model)
 
     ship_library(series.sparkSession)
-    rows = spread_by_series(series.select("series_id", "ds", "y"))
-    schema = StructType([*FORECAST.fields, StructField("reason", StringType())])
-    return rows.groupBy("series_id").applyInPandas(per_series, schema)
+    rows = spread_by_series(series.select("series_id", "ds", "y")).sortWithinPartitions("series_id", "ds")
+    return rows.mapInPandas(per_task, _ATTEMPTS)
+
+
+def _whole_series(batches: Iterator[pd.DataFrame], most: int) -> Iterator[list[tuple[str, pd.DataFrame]]]:
+    """Up to ``most`` series at a time from rows sorted by series; a series may span several batches."""
+    held: dict[str, list[pd.DataFrame]] = {}
+    joined = lambda: [(name, pd.concat(parts, ignore_index=True)) for name, parts in held.items()]
+    for batch in batches:
+        for name, rows in batch.groupby("series_id", sort=False):
+            if name not in held and len(held) == most:
+                yield joined()
+                held.clear()
+            held.setdefault(name, []).append(rows[["ds", "y"]])
+    if held:
+        yield joined()
 
 
 def forecast_rows(attempts: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def test_learned_forecasts_are_no_worse_than_the_last_week(spark, model):
 
 def test_a_smoothing_form_that_is_a_close_second_at_first_can_win():
     history = 50 + np.random.default_rng(91).normal(0, 5, 40).cumsum().round(1)
-    fits = [ets.fit_form(history, 1, form, scales=(None, 1.0, 0.4)) for form in itertools.product("AM", ["N", "A", "Ad"], "N")]
+    fits = [ets.fit_form([history], 1, form, scales=(None, 1.0, 0.4))[0] for form in itertools.product("AM", ["N", "A", "Ad"], "N")]
     best = min(fits, key=lambda fit: fit[0])[1]
     assert best["phi"] == 1 and best["slope"] > 3
     assert ets.forecast_series(history, 1, 1, 0.9)[0] == pytest.approx([best["level"] + best["slope"]])
@@ -187,3 +187,23 @@ def test_demand_regression_band(spark, tables_dir):
     calibration = got[got.is_calibration]
     covered = ((calibration.y >= calibration.lower) & (calibration.y <= calibration.upper)).mean()
     assert 0.85 <= covered <= 0.97
+
+
+def test_smoothing_many_series_equals_one_at_a_time(spark):
+    rng = np.random.default_rng(3)
+    lengths = [40, 200, 9, 40, 1, 120]
+    ys = [np.maximum(np.round(50 + 9 * np.sin(np.arange(n) * 2 * np.pi / 7) + rng.normal(0, 25, n)), 0) for n in lengths] + [np.zeros(50)]
+    for y, found in zip(ys, ets.forecast_many(ys, 7, 7, 0.9)):
+        try:
+            alone = ets.forecast_series(y, 7, 7, 0.9)
+        except FloatingPointError as error:
+            assert str(found) == str(error)
+            continue
+        np.testing.assert_allclose(np.array(found[:3]), np.array(alone[:3]), rtol=1e-9, atol=1e-9)
+
+
+def test_series_are_held_whole_across_batches():
+    rows = pd.DataFrame({"series_id": list("aaabbcdddd"), "ds": range(10), "y": range(10)})
+    for size in (1, 2, 3, 10):
+        found = list(forecast._whole_series((rows[at : at + size] for at in range(0, 10, size)), 2))
+        assert [[(name, list(part.y)) for name, part in held] for held in found] == [[("a", [0, 1, 2]), ("b", [3, 4])], [("c", [5]), ("d", [6, 7, 8, 9])]]
