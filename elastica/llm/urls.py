@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import product
 from math import ceil
 
 import pyarrow as pa
@@ -34,9 +33,12 @@ PLACE_RULES = (
 
 @dataclass(frozen=True)
 class MinedRule:
-    """URL parts that together give a verdict."""
+    """URL parts that together give a verdict.
 
-    parts: tuple[str, ...]
+    Each entry of ``parts`` lists parts that always occur together; a URL needs one of each entry.
+    """
+
+    parts: tuple[tuple[str, ...], ...]
     verdict: str
     confidence: float
     support: float
@@ -93,16 +95,16 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: f
     """Rules from rows with ``parts`` and ``verdict``.
 
     Rare parts can't make a rule and are left out first. Parts that always occur
-    together are mined as one, or a long URL pattern would give every combination
-    of its parts; each of them gets the rule afterwards.
+    together are mined as one and stay one entry of the rule, or a long URL pattern
+    would give every combination of its parts.
     """
     frequent = frequent_parts(labelled, min_support)
     known = F.array_intersect("parts", F.array(*map(F.lit, frequent)).cast("array<string>"))
     items = labelled.select(F.array_append(known, F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     found = model.associationRules.where(F.col("consequent")[0].startswith("verdict:")).collect()
-    rules = [MinedRule(tuple(sorted(r.antecedent)), r.consequent[0].removeprefix("verdict:"), r.confidence, r.support) for r in found]
-    return [replace(r, parts=tuple(sorted(parts))) for r in most_general(rules) for parts in product(*map(frequent.__getitem__, r.parts))]
+    rules = [MinedRule(tuple((part,) for part in sorted(r.antecedent)), r.consequent[0].removeprefix("verdict:"), r.confidence, r.support) for r in found]
+    return [replace(r, parts=tuple(tuple(frequent[part]) for (part,) in r.parts)) for r in most_general(rules)]
 
 
 def most_general(rules: list[MinedRule]) -> list[MinedRule]:
@@ -123,20 +125,20 @@ def apply_rules(urls: DataFrame, rules: list[MinedRule], default: str = "allow")
     """
     index = defaultdict(list)
     for number, rule in enumerate(rules):
-        for part in rule.parts:
-            index[part].append(number)
-    order = [(-r.confidence, -r.support, r.parts) for r in rules]
+        for entry, parts in enumerate(rule.parts):
+            for part in parts:
+                index[part].append((number, entry))
 
     def judge(parts: list[str]) -> tuple[str, str | None]:
-        matched: dict[int, int] = defaultdict(int)
-        for part in parts:
-            for number in index.get(part, ()):
-                matched[number] += 1
-        full = [n for n, count in matched.items() if count == len(rules[n].parts)]
+        matched: dict[int, dict[int, str]] = defaultdict(dict)
+        for part in sorted(parts):
+            for number, entry in index.get(part, ()):
+                matched[number].setdefault(entry, part)
+        full = [(-rules[n].confidence, -rules[n].support, sorted(found.values()), n) for n, found in matched.items() if len(found) == len(rules[n].parts)]
         if not full:
             return default, None
-        best = rules[min(full, key=order.__getitem__)]
-        return best.verdict, " ".join(best.parts)
+        *_, found, best = min(full)
+        return rules[best].verdict, " ".join(found)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

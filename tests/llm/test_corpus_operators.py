@@ -121,12 +121,24 @@ def test_url_rules(spark):
 def test_mined_url_rules_need_all_their_parts(spark):
     labelled = [(["host:pills", "path:buy"], "block")] * 30 + [(["host:pills"], "allow")] * 30 + [(["path:buy"], "allow")] * 30
     rules = urls.mine_rules(spark.createDataFrame(labelled, "parts array<string>, verdict string"))
-    assert [(r.parts, r.verdict) for r in rules if r.verdict == "block"] == [(("host:pills", "path:buy"), "block")]
+    assert [(r.parts, r.verdict) for r in rules if r.verdict == "block"] == [((("host:pills",), ("path:buy",)), "block")]
     asked = spark.createDataFrame([(["path:buy", "host:pills", "key:x"],), (["host:pills"],), (None,)], "parts array<string>")
     assert [r.mined_verdict for r in urls.apply_rules(asked, rules).collect()] == ["block", "allow", "allow"]
     assert urls.mine_rules(spark.createDataFrame([], "parts array<string>, verdict string")) == []
 
 
+def test_parts_that_always_occur_together_make_one_rule(spark):
+    # Made-up URLs: three sets of 30 parts, blocked only where all three meet.
+    sets = [[f"path:{name}{k:02}" for k in range(30)] for name in "abc"]
+    pairs = [(sets[0] + sets[1], "allow"), (sets[0] + sets[2], "allow"), (sets[1] + sets[2], "allow"), (sum(sets, []), "block")]
+    labelled = spark.createDataFrame([pair for pair in pairs for _ in range(20)], "parts array<string>, verdict string")
+    rules = urls.mine_rules(labelled)
+    assert len(rules) < 10 and any(len(rule.parts) == 3 for rule in rules)
+    asked = spark.createDataFrame([(["path:c07", "path:a29", "path:b03", "path:a02"],), (["path:a01", "path:b01"],)], "parts array<string>")
+    found = urls.apply_rules(asked, rules).collect()
+    assert [(r.mined_verdict, r.mined_rule) for r in found] == [("block", "path:a02 path:b03 path:c07"), ("allow", None)]
+
+
 def test_every_part_of_a_url_can_make_a_rule(spark):
     keys = [f"k{n}" for n in range(40)]
     deep = "http://888casino.a.b.c.example.com/1/x/y/z/bonus?" + "&".join(f"{k}=1" for k in keys)
@@ -135,7 +147,9 @@ def test_every_part_of_a_url_can_make_a_rule(spark):
     telling = {"host:888casino", "host:a", "path:bonus", *(f"key:{k}" for k in keys)}
     assert {*labelled.first().parts} == telling | {"host:b", "host:c", "host:example", "host:com", "path:x", "path:y", "path:z"}
     rules = urls.mine_rules(labelled)
-    assert {r.parts for r in rules} == {(part,) for part in telling} and {r.verdict for r in rules} == {"block"}
+    assert [(r.parts, r.verdict) for r in rules] == [((tuple(sorted(telling)),), "block")]
+    asked = spark.createDataFrame([([part, "path:x"],) for part in telling], "parts array<string>")
+    assert all((r.mined_verdict, r.mined_rule) == ("block", r.parts[0]) for r in urls.apply_rules(asked, rules).collect())
 
 
 def test_every_participant_becomes_the_assistant(spark):
