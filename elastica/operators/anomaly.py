@@ -237,3 +237,15 @@ def anomaly_summary(scores: DataFrame) -> DataFrame:
 def with_candidate(series: DataFrame, candidates: DataFrame) -> DataFrame:
     """Append one candidate value per series (``series_id, ds, y``) after its history."""
     return series.select("series_id", "ds", "y").unionByName(candidates.select("series_id", "ds", "y"))
+
+
+def candidate_features(series: DataFrame, candidates: DataFrame) -> DataFrame:
+    """:func:`rolling_features` of one later value per series, without working out those of its history.
+
+    They depend on the rows of the longest window, and on the first date alone.
+    """
+    of_series = Window.partitionBy("series_id")
+    back = F.row_number().over(of_series.orderBy(F.col("ds").desc()))
+    near = series.select("series_id", "ds", "y", back.alias("_back"), F.min("ds").over(of_series).alias("_first"))
+    needed = near.where((F.col("_back") < max(ROLLING_WINDOWS)) | (F.col("ds") == F.col("_first")))
+    return rolling_features(with_candidate(needed, candidates)).join(candidates.select("series_id", "ds"), ["series_id", "ds"], "left_semi")

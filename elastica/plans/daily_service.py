@@ -76,7 +76,7 @@ def run_mornings(raw: DataFrame, policies: DataFrame, mornings: Sequence[str], h
 
     detectors = _detectors(series, priced, f"{home}/detectors")
     candidates = priced.select("series_id", F.col("date").alias("ds"), F.col("forecast").alias("y"))
-    features = anomaly.rolling_features(anomaly.with_candidate(series, candidates)).join(candidates.select("series_id", "ds"), ["series_id", "ds"], "left_semi")
+    features = anomaly.candidate_features(series, candidates)
     verdicts = detector.judge_by_neighbours(features.withColumn("series_id", _series()), detectors)
     rows = priced.withColumn("issued_at", _issued_at()).withColumn("series_id", _series()).join(
         verdicts.select("series_id", F.col("ds").alias("date"), "is_anomaly"), ["series_id", "date"], "left"
