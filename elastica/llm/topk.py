@@ -28,7 +28,7 @@ from elastica.llm.whitening import matrix, of_usual_length, on_grid
 
 @dataclass(frozen=True)
 class TopkSettings:
-    """``sample_rows`` bounds the sample for the first k-th best scores; the others bound what one task holds at a time."""
+    """``sample_rows`` is about the size of the sample for the first k-th best scores; the others bound what one task holds at a time."""
 
     range_rows: int = 8_192
     block_rows: int = 64
@@ -109,9 +109,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, settings: TopkSettings =
     rows = of_usual_length(vectors.where("id is not null")).groupBy("id").agg(F.max("vector").alias("vector"))
     rows = written(rows, "search-vectors")
     queries = rows.where(is_query)
-    ranges, packs = 1 + rows.count() // settings.range_rows, 1 + queries.count() // settings.queries
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(settings.sample_rows).toPandas()
-    if not len(drawn):
+    n = rows.count()
+    ranges, packs = 1 + n // settings.range_rows, 1 + queries.count() // settings.queries
+    # The hash alone decides, so that each task sends its share of the sample and no more.
+    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 + n // settings.sample_rows)) == 0).toPandas()
+    if not n:
         return spark.createDataFrame([], "query_id long, rank int, id long, score long")
     sample = spark.sparkContext.broadcast((drawn["id"].to_numpy(), np.array(drawn["vector"].tolist(), np.int64)))
     lowest = np.iinfo(np.int64).min
@@ -139,9 +141,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, settings: TopkSettings =
     stored = rows.groupBy(dealt(ranges).alias("range")).agg(F.collect_list(F.struct("id", "vector")).alias("vectors"))
     aimed = queries.mapInArrow(aim, "id long, vector array<long>, floor long")
     asked = aimed.groupBy(dealt(packs).alias("pack")).agg(F.collect_list(F.struct("id", "vector", "floor")).alias("queries"))
-    # Every query is held against every range, pack by pack.
+    # Every query is held against every range, pack by pack. These copies are many times what the
+    # optimizer expects of them, so the join is told to shuffle them; a broadcast would pass them all through the driver.
     visits = asked.select("queries", F.explode(F.sequence(F.lit(0), F.lit(ranges - 1))).alias("range"))
-    hits = stored.join(visits, "range").select("vectors", "queries").mapInArrow(search, "query_id long, id long, score long")
+    hits = stored.join(visits.hint("merge"), "range").select("vectors", "queries").mapInArrow(search, "query_id long, id long, score long")
     ranked = hits.withColumn("rank", F.expr("row_number() over (partition by query_id order by score desc, id)"))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

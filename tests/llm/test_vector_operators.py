@@ -41,6 +41,13 @@ def test_search_equals_a_full_scan(spark, clusters):
     assert {(r.query_id, r.rank): (r.id, r.score) for r in found} == plain_top_k(ids, vectors, ids[ids % 10 == 0], 5)
 
 
+def test_copies_of_the_queries_are_never_broadcast(spark, capsys):
+    vectors = np.random.default_rng(3).integers(-20, 20, (300, 4))
+    topk.top_k(table(spark, np.arange(300), vectors), F.col("id") % 10 == 0, 5, SMALL).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_blocks_whose_bound_is_too_low_are_left_out(monkeypatch):
     vectors = np.vstack([np.full((8, 3), 100), np.full((80, 3), -100)])
     blocks = topk.Blocks(np.arange(88), vectors, 8)
