@@ -257,10 +257,10 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind, a digest of the strict spans, and all spans."""
+    """Personal data in every document: counts by kind and a digest of the strict spans, and all spans."""
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, train_classifier(docs))
     every = F.concat("base", "added")
-    number = lambda kind: F.size(F.filter(every, lambda x: x["kind"] == kind)).cast("long")
+    number = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
     counts = [number(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(every).alias("spans"))

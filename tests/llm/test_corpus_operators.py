@@ -287,6 +287,14 @@ def test_personal_data_in_usual_and_unusual_spellings(spark):
     assert cut(5, found[5].added) == [("email", "bob (at) example (dot) com")] and found[4].base == []
 
 
+def test_counts_of_personal_data_leave_out_unusual_spellings(spark, tmp_path):
+    """The addresses are made up for the test."""
+    table = docs(spark, [(1, "email bob (at) example (dot) com", None), (2, "mail ann@mail.example.com", None)])
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in pii.personal_data(spark, str(tmp_path)).collect()}
+    assert found[1].spans == "email:6:32" and (found[1].n_email, found[2].n_email) == (0, 1)
+
+
 def test_mix_meets_every_target_to_the_word(spark):
     draw = random.Random(6)
     rows = [(i, " ".join(["w"] * draw.randint(0, 90)), "big" if i % 3 else draw.choice(["a", None, "tiny"])) for i in range(900)] + [(7000, None, "void"), (None, "a b", "a")]
