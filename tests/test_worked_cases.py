@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from elastica.operators import anomaly, governance, pricing
+from elastica.operators import anomaly, elasticity, governance, pricing
 from elastica.plans import jobs
 from elastica.sources import files
 from tests.samples import DAY, at, policies, sales
@@ -69,6 +69,12 @@ def test_interval_labels(spark):
     assert [r.confidence for r in pricing.interval_label(rows).orderBy("step").collect()] == ["high", "medium", "low", "high", None]
 
 
+def test_slopes_are_integrated_in_many_tasks(spark, capsys):
+    rows = "series_id string, price double, quantity_sold long, is_sunny boolean"
+    elasticity.elasticity_with_weather(spark.createDataFrame([("a", 1.0, 2, True)], rows)).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_rolling_features_and_their_scale(spark):
     y = [float(v) for v in np.random.default_rng(2).integers(10, 90, 40)]
     rolled = anomaly.rolling_features(spark.createDataFrame([("a", day(k), v) for k, v in enumerate(y)], SERIES))
