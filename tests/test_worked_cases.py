@@ -69,6 +69,12 @@ def test_interval_labels(spark):
     assert [r.confidence for r in pricing.interval_label(rows).orderBy("step").collect()] == ["high", "medium", "low", "high", None]
 
 
+def test_each_window_of_the_features_is_worked_out_once(spark, capsys):
+    anomaly.rolling_features(spark.createDataFrame([("a", day(0), 1.0)], SERIES)).explain()
+    # The day before, the first date, and a mean and a spread for each width.
+    assert capsys.readouterr().out.count("windowspecdefinition(") == 2 + 2 * len(anomaly.ROLLING_WINDOWS)
+
+
 def test_slopes_are_integrated_in_many_tasks(spark, capsys):
     rows = "series_id string, price double, quantity_sold long, is_sunny boolean"
     elasticity.elasticity_with_weather(spark.createDataFrame([("a", 1.0, 2, True)], rows)).explain()
