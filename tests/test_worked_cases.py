@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from elastica.operators import anomaly, elasticity, governance, pricing
+from elastica.operators import anomaly, cleaning, conformal, elasticity, governance, pricing
 from elastica.plans import jobs
 from elastica.sources import files
 from tests.samples import DAY, at, policies, sales
@@ -75,6 +75,14 @@ def test_each_window_of_the_features_is_worked_out_once(spark, capsys):
     assert capsys.readouterr().out.count("windowspecdefinition(") == 2 + 2 * len(anomaly.ROLLING_WINDOWS)
 
 
+def test_days_of_a_series_are_sorted_once(spark, capsys):
+    clean = spark.createDataFrame([("a", day(k), k) for k in range(40)], "series_id string, date date, quantity_sold long")
+    anomaly.rolling_features(cleaning.to_series(clean)).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    conformal.conformal_intervals(cleaning.to_series(clean)).explain()
+    assert "DESC" not in capsys.readouterr().out
+
+
 def test_slopes_are_integrated_in_many_tasks(spark, capsys):
     rows = "series_id string, price double, quantity_sold long, is_sunny boolean"
     elasticity.elasticity_with_weather(spark.createDataFrame([("a", 1.0, 2, True)], rows)).explain()
