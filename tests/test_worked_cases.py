@@ -83,6 +83,14 @@ def test_days_of_a_series_are_sorted_once(spark, capsys):
     assert "DESC" not in capsys.readouterr().out
 
 
+def test_detectors_take_the_series_as_they_were_spread(spark, capsys):
+    clean = spark.createDataFrame([("a", day(k), k) for k in range(40)], "series_id string, date date, quantity_sold long")
+    anomaly.anomaly_knn(cleaning.to_series(clean)).explain()
+    # Once for the features and once for their scale; the fit itself shuffles nothing.
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(series_id") == plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_slopes_are_integrated_in_many_tasks(spark, capsys):
     rows = "series_id string, price double, quantity_sold long, is_sunny boolean"
     elasticity.elasticity_with_weather(spark.createDataFrame([("a", 1.0, 2, True)], rows)).explain()
