@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from elastica.operators import anomaly, cleaning, elasticity, forecast, pricing
 from elastica.config import OPTIMIZER_LIMITS
-from elastica.plans.daily_service import run_mornings
+from elastica.plans.daily_service import _known_sales, run_mornings
 from tests.samples import DAY, at, policies, sales
 
 MORNINGS = [f"{DAY + dt.timedelta(days=k)} 07:00:00" for k in (40, 41, 43)]
@@ -56,3 +56,13 @@ def test_a_morning_equals_the_operators_on_the_rows_it_knew(spark, scratch, tabl
             assert found["a", morning][4] == anomaly.check_candidate(anomaly.with_candidate(series, candidate)).first().is_anomaly
     # The restated day, a week before, is the second morning's forecast: far from all that the detector has seen.
     assert found["a", MORNINGS[1]][1] == 900 and found["a", MORNINGS[1]][4]
+
+
+def test_sales_are_kept_once_for_all_mornings(spark, tables):
+    raw, times = tables[0], [F.to_timestamp(F.lit(morning)) for morning in MORNINGS]
+    known = _known_sales(raw, times).cache()
+    # The restated day has a row for the first morning and another for the later two; all other days have one row.
+    assert known.count() == raw.where(F.col("loaded_at") <= F.lit(MORNINGS[-1])).count()
+    assert [r.n for r in known.where("series_id = 'a' and quantity_sold = 900").select(F.size("mornings").alias("n")).collect()] == [2]
+    # A morning copies the last 30 rows of a series, and its first.
+    assert known.where(F.array_contains("recent", times[2])).groupBy("series_id").count().orderBy("series_id").collect() == [("a", 31), ("late", 31)]
