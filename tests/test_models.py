@@ -207,3 +207,45 @@ def test_series_are_held_whole_across_batches():
     for size in (1, 2, 3, 10):
         found = list(forecast._whole_series((rows[at : at + size] for at in range(0, 10, size)), 2))
         assert [[(name, list(part.y)) for name, part in held] for held in found] == [[("a", [0, 1, 2]), ("b", [3, 4])], [("c", [5]), ("d", [6, 7, 8, 9])]]
+
+
+def test_features_that_vary_within_a_node():
+    from elastica.kernels.iforest import _varies
+
+    points = np.random.default_rng(5).integers(0, 2, (60, 4)).astype(float)
+    rows, counts = np.random.default_rng(6).permutation(60), np.array([1, 2, 3, 4, 50])
+    starts = np.cumsum(counts) - counts
+    expected = [np.ptp(points[rows[start : start + count]], axis=0) > 0 for start, count in zip(starts, counts)]
+    assert np.array_equal(_varies(np.ascontiguousarray(points.T), rows, starts, counts), expected)
+
+
+def test_innovations_in_blocks_follow_the_recursion():
+    from elastica.kernels.arima import _residuals
+
+    w = np.random.default_rng(7).normal(size=101)
+    for ma in ({1: 0.5}, {1: -0.4, 2: 0.2, 7: 0.3, 14: 0.1}, {40: 0.6}):
+        expected = w.copy()
+        for t in range(len(w)):
+            expected[t] -= sum(c * expected[t - k] for k, c in ma.items() if k <= t)
+        assert np.allclose(_residuals(w, {}, ma), expected, rtol=1e-12, atol=1e-12)
+
+
+def test_slopes_of_many_series_are_integrated_together():
+    from elastica.config import ElasticityPriors
+    from elastica.operators.elasticity import _integrated
+
+    sums = {"n": 10.0, "s_p": 120.0, "s_pp": 1460.0, "s_y": 900.0, "s_py": 10700.0, "s_yy": 82000.0, "_low": 0.5, "_high": 4.0}
+    one = _integrated({name: np.array([[value]]) for name, value in sums.items()}, ElasticityPriors(), False)[0]
+    many = _integrated({name: np.full((500, 1), value) for name, value in sums.items()}, ElasticityPriors(), False)[0]
+    assert all(np.allclose(many[name], one[name]) and len(many[name]) == 500 for name in one)
+
+
+def test_more_partitions_for_larger_tables(spark, scratch, monkeypatch):
+    from elastica import session
+
+    spark.range(1000).selectExpr("cast(id as string) as series_id").write.parquet(f"{scratch}/table")
+    table = spark.read.parquet(f"{scratch}/table")
+    few = session.spread_by_series(table).rdd.getNumPartitions()
+    monkeypatch.setattr(session, "PARTITION_BYTES", 50)
+    assert session.spread_by_series(table).rdd.getNumPartitions() > few
+    assert session.spread_if_large(table, "series_id").rdd.getNumPartitions() > few
