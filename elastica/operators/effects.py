@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from elastica.operators.cleaning import CLEAN_SALES_CTE
+from elastica.session import spread_if_large
 
 
 def with_relative_demand(clean: DataFrame) -> DataFrame:
@@ -104,13 +105,15 @@ def price_effect_did(clean: DataFrame, max_change: float = 0.3) -> DataFrame:
     """
     along = Window.partitionBy("series_id").orderBy("date")
     before = lambda c: F.when(F.lag("date").over(along) == F.date_sub("date", 1), F.lag(c).over(along))
-    rows = with_relative_demand(clean).filter(F.col("y").isNotNull())
+    rows = with_relative_demand(spread_if_large(clean, "series_id")).filter(F.col("y").isNotNull())
     moves = rows.select(
         "store_id", "product_code", "date", before("price").alias("earlier"),
         (F.col("price") - before("price")).alias("dp"), (F.col("y") - before("y")).alias("dy"),
     ).filter(F.col("earlier").isNotNull())
-    days = moves.groupBy(F.col("store_id").alias("_store"), F.col("date").alias("_date")).agg(F.sum("dy").alias("total"), F.count("*").alias("series"))
-    joined = moves.join(days, F.col("store_id").eqNullSafe(F.col("_store")) & (F.col("date") == F.col("_date")))
+    day = Window.partitionBy("store_id", "date")
+    joined = spread_if_large(moves, "store_id", "date").select(
+        "*", F.sum("dy").over(day).alias("total"), F.count("*").over(day).alias("series")
+    )
     kept = joined.filter((F.col("series") > 1) & (F.round(F.abs("dp") / F.col("earlier"), 6) <= max_change))
     freed, dp = F.col("dy") - (F.col("total") - F.col("dy")) / (F.col("series") - 1), F.col("dp")
     fits = kept.groupBy("product_code").agg(
