@@ -1,10 +1,10 @@
 """Continuous processing of human price overrides.
 
 Requests are read as a stream in arrival order. Repeats and retries of a
-request id within the watermark delay count once: a small stateful step per
-request id keeps the earliest received copy, breaking ties between copies
+request id within the watermark delay count once: a small stateful step for each
+bucket of request ids keeps the earliest received copy, breaking ties between copies
 received at the same instant exactly as the batch operator does, and forgets
-the id once the watermark passes. Each request is judged against the
+an id once the watermark passes. Each request is judged against the
 static recommendation log (a stream-static join on the id), accepted ones
 are appended to the feedback log, and every judged request (rejects with
 their reason) is written per micro-batch, replacing a replayed batch.
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from elastica.operators import feedback
@@ -26,23 +27,32 @@ from elastica.sources import feedback as feedback_io
 # Order of copies of one request: the same keys, nulls last, as dedupe_requests.
 _COPY_ORDER = ["received_at", "submitted_at", "recommendation_id", "human_price", "notes", "reviewer_name"]
 _REQUEST_COLUMNS = [f.name for f in OVERRIDE_REQUESTS.fields]
+#: Groups that request ids are dealt to: a call of the state function costs far more than a request.
+BUCKETS = 1024
 
 
-def _first_copy(delay_ms: int):
-    def first_copy(key, batches: Iterator[pd.DataFrame], state):
+def _first_copies(delay_ms: int):
+    """State function that passes on the first copy of each request of a bucket, and remembers its id for ``delay_ms``."""
+
+    def first_copies(key, batches: Iterator[pd.DataFrame], state):
         if state.hasTimedOut:
             state.remove()
             return
+        ids, until = state.get if state.exists else ([], [])
         rows = pd.concat(list(batches))
-        if state.exists:
-            return
-        first = rows.sort_values(_COPY_ORDER, na_position="last", kind="stable").iloc[:1]
-        received_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
-        state.update((True,))
-        state.setTimeoutTimestamp(received_ms + delay_ms)
+        rows = rows[~rows["request_id"].isin(ids)]
+        first = rows.sort_values(_COPY_ORDER, na_position="last", kind="stable").drop_duplicates("request_id")
+        expiry = first["received_at"].to_numpy(dtype="datetime64[ms]").astype("int64") + delay_ms
+        ids, until = [*ids, *first["request_id"]], [*until, *expiry.tolist()]
+        kept = [(name, at) for name, at in zip(ids, until) if at > state.getCurrentWatermarkMs()]
+        if kept:
+            state.update(tuple(map(list, zip(*kept))))
+            state.setTimeoutTimestamp(max(at for _, at in kept))
+        elif state.exists:
+            state.remove()
         yield first[_REQUEST_COLUMNS]
 
-    return first_copy
+    return first_copies
 
 
 def start_override_stream(
@@ -63,9 +73,10 @@ def start_override_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
         .withWatermark("received_at", delay)
-        .groupBy("request_id")
+        .withColumn("bucket", F.pmod(F.crc32("request_id"), F.lit(BUCKETS)))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _first_copy(delay_ms), OVERRIDE_REQUESTS, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+            _first_copies(delay_ms), OVERRIDE_REQUESTS, "ids array<string>, until array<long>", "append", GroupStateTimeout.EventTimeTimeout
         )
     )
     judged = feedback.match_overrides(requests, log)

@@ -8,11 +8,12 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 
-from elastica.operators import cleaning
-from elastica.schemas import ACTUAL_REPORTS, DAILY_SALES, RECOMMENDATION_LOG
-from elastica.streaming import actuals, anomaly_check, sales_ingest
+from elastica.operators import anomaly, cleaning
+from elastica.schemas import ACTUAL_REPORTS, DAILY_SALES, OVERRIDE_REQUESTS, RECOMMENDATION_LOG
+from elastica.streaming import actuals, anomaly_check, overrides, sales_ingest
 
 
 def _row(series, day, qty, price, loaded):
@@ -110,3 +111,20 @@ def test_reports_are_matched_across_restarts(spark):
     }
     ignored = sorted((r.recommendation_id, r.actual_demand) for r in actuals.ignored_reports(spark, f"{root}/out").collect())
     assert ignored == [("A", 1.0), ("a", 9.0), ("later", 1.0), ("quiet", 1.0)]
+
+
+def test_override_requests_count_once_with_one_state_for_many(spark, monkeypatch):
+    """Made-up requests: a copy in the same file, where the earlier one counts, and a retry after a restart."""
+    monkeypatch.setattr(overrides, "BUCKETS", 1)
+    root = tempfile.mkdtemp(prefix="stream-overrides-")
+    at = lambda hour: dt.datetime(2024, 5, 1) + dt.timedelta(hours=hour)
+    blank = {f.name: None for f in OVERRIDE_REQUESTS.fields}
+    request = lambda name, price, hour: tuple((blank | {"request_id": name, "recommendation_id": "r", "human_price": price, "submitted_at": at(1), "received_at": at(hour)}).values())
+    log = spark.createDataFrame([tuple(({f.name: None for f in RECOMMENDATION_LOG.fields} | {"recommendation_id": "r", "series_id": "s", "issued_at": at(0), "optimal_price": 9.0}).values())], RECOMMENDATION_LOG)
+    for part, arrived in enumerate(([request("a", 5.0, 3), request("a", 4.0, 2), request("b", -1.0, 2)], [request("a", 6.0, 5), request("c", 7.0, 5)])):
+        spark.createDataFrame(arrived, OVERRIDE_REQUESTS).coalesce(1).write.parquet(f"{root}/in/{part}")
+        query = overrides.start_override_stream(spark, f"{root}/in/*", log, f"{root}/judged", f"{root}/feedback", f"{root}/ckpt")
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    judged = {(r.request_id, r.human_price, r.status) for r in overrides.read_judged(spark, f"{root}/judged").collect()}
+    assert judged == {("a", 4.0, "OVERRIDDEN"), ("b", -1.0, "REJECTED"), ("c", 7.0, "OVERRIDDEN")}
+    assert overrides.read_judged(spark, f"{root}/judged").count() == 3
