@@ -1,36 +1,41 @@
 """Score arriving daily demand against each series' fitted detector.
 
-The model is fitted in batch on rows before a cutoff: the scaler, the
-training points and the threshold of the kNN detector, plus a seed of the
-last training values. The stream keeps, per series, only the last 13 values
+The model is fitted in batch on rows before a cutoff: a table of kNN
+detectors, plus a seed of the last training values. The stream keeps, per series, only the last 13 values
 and the last accepted date (``applyInPandasWithState``), enough for the
 14-row rolling features; a row dated on or before the last accepted date is
 ``late`` and not scored. Of several copies of a series-day the one loaded
 first counts, wherever it stands in its file; the state also remembers the days
-that arrived within the lateness limit, so that later copies give no row. Each micro-batch then standardises its rows and scores them
-against the training points of their series (a cogrouped pandas task).
+that arrived within the lateness limit, so that later copies give no row. Each micro-batch then scores its rows
+with the kept detectors of their series.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from elastica.config import AnomalySettings
-from elastica.operators import anomaly
+from elastica.operators import anomaly, detector
 from elastica.schemas import DAILY_SALES
 from elastica.session import ship_library
 
 HISTORY = 13
-#: Folders that the training points are dealt to, so that a batch reads only those of its series.
+#: Groups of series. Detectors lie in a folder for each, so that a batch reads only those it needs, and the
+#: state function is called once for each, since a call costs far more than a series.
 BUCKETS = 256
+#: Training rows that a threshold needs.
+MIN_TRAIN = 6
 _EPOCH = dt.date(1970, 1, 1)
 
 FEATURE_ROW = T.StructType(
@@ -55,7 +60,8 @@ RESULT = T.StructType(
     ]
 )
 
-STATE = "last_day long, values array<double>, seen_days array<long>, seen_at array<long>"
+#: What is remembered of each series of a bucket, as JSON: see ``_accepted``.
+STATE = "series string"
 
 
 def _bucket() -> F.Column:
@@ -65,13 +71,9 @@ def _bucket() -> F.Column:
 def fit_stream_model(series: DataFrame, cutoff: str, model_dir: str, settings: AnomalySettings = AnomalySettings()):
     """Write the detector tables fitted on rows before ``cutoff``; returns their paths."""
     train = series.filter(F.col("ds") < F.to_date(F.lit(cutoff)))
-    feats = anomaly.rolling_features(train)
-    scaler = anomaly.fit_scaler(feats)
-    z = anomaly.apply_scaler(feats, scaler, keep=["y"]).withColumn("_train", F.lit(True))
-    scores = anomaly._score_groups(z, "knn", settings, 6)
-    thresholds = scores.groupBy("series_id").agg(F.first("threshold").alias("threshold"))
-    from pyspark.sql import Window
-
+    detectors = detector.fit_neighbours(train, settings, min_train=1)
+    # A few training rows give distances, but no threshold to judge them by.
+    detectors = detectors.withColumn("threshold", F.when(F.size("history") >= MIN_TRAIN, F.col("threshold")))
     w = Window.partitionBy("series_id").orderBy(F.col("ds").desc())
     seeds = (
         train.withColumn("_back", F.row_number().over(w))
@@ -85,98 +87,71 @@ def fit_stream_model(series: DataFrame, cutoff: str, model_dir: str, settings: A
         )
         .select("series_id", "first_ds", "last_ds", F.transform("_tail", lambda s: s["y"]).alias("seed_values"))
     )
-    paths = {name: f"{model_dir}/{name}" for name in ("scaler", "points", "thresholds", "seeds")}
-    scaler.write.mode("overwrite").parquet(paths["scaler"])
-    points = z.select("series_id", "ds", *anomaly.Z_FEATURES, _bucket().alias("bucket")).repartition("bucket")
-    points.write.mode("overwrite").partitionBy("bucket").parquet(paths["points"])
-    thresholds.write.mode("overwrite").parquet(paths["thresholds"])
+    paths = {name: f"{model_dir}/{name}" for name in ("detectors", "seeds")}
+    dealt = detectors.withColumn("bucket", _bucket()).repartition("bucket")
+    dealt.write.mode("overwrite").partitionBy("bucket").parquet(paths["detectors"])
     seeds.write.mode("overwrite").parquet(paths["seeds"])
     return paths
 
 
-def _features(values: list[float], y: float, day: int, first_day: int | None) -> dict:
-    hist = values + [y]
-    out = {"y": y}
-    for w in anomaly.ROLLING_WINDOWS:
-        win = np.array(hist[-w:])
-        mean = float(win.mean())
-        std = float(win.std(ddof=1)) if len(win) > 1 else 0.0
-        out[f"mean_{w}"], out[f"std_{w}"], out[f"dev_{w}"] = mean, std, y - mean
-    out["diff_1"] = y - values[-1] if values else 0.0
-    out["cycle_pos"] = float((day - first_day) % 7) if first_day is not None else 0.0
-    for k, v in out.items():
-        if not np.isfinite(v):
-            out[k] = 0.0
-    return out
+def _accepted(arrived: list, held: list | None, lateness_s: int) -> tuple[list[tuple], list]:
+    """Result rows of one series' arrivals in order of loading, and what to remember of the series.
+
+    ``held`` is what was remembered before: the last accepted day, the last values and the days seen with their time.
+    """
+    first = arrived[0]
+    if held is None:
+        values = [] if first.seed_values is None else [float(v) for v in first.seed_values]
+        held = [None if first.last_ds is None else (first.last_ds - _EPOCH).days, values, []]
+    last_day, values, seen = held[0], held[1], dict(held[2])
+    out, days, new = [], [], []
+    for r in arrived:
+        day = (r.date - _EPOCH).days
+        if day in seen:
+            continue
+        seen[day] = int(r.loaded_at.timestamp())
+        late = last_day is not None and day <= last_day
+        out.append((r.series_id, r.date, int(r.quantity_sold), "late" if late else "scored"))
+        if not late:
+            days.append(day)
+            new.append(float(r.quantity_sold))
+            last_day = day
+    features = iter(())
+    if new:
+        first_day = days[0] if first.first_ds is None else (first.first_ds - _EPOCH).days
+        positions = np.r_[np.zeros(len(values)), (np.array(days) - first_day) % 7]
+        features = iter(anomaly.features_of_values(np.array(values + new), positions)[len(values) :].tolist())
+    rows = [(*row, *(next(features) if row[3] == "scored" else [None] * len(anomaly.FEATURES))) for row in out]
+    oldest = int(arrived[-1].loaded_at.timestamp()) - lateness_s
+    return rows, [last_day, (values + new)[-HISTORY:], [pair for pair in seen.items() if pair[1] >= oldest]]
 
 
 def _stateful(lateness_s: int):
-    """State function that gives one row per first arrival of a series-day."""
+    """State function that gives one row per first arrival of a series-day, for all series of a bucket."""
 
     def first_arrivals(key, batches: Iterator[pd.DataFrame], state):
-        rows = pd.concat(list(batches)).sort_values(["loaded_at", "date", "quantity_sold"])
-        first = rows.iloc[0]
-        if state.exists:
-            last_day, values, seen_days, seen_at = state.get
-            values, seen = list(values), dict(zip(seen_days, seen_at))
-        else:
-            values = [float(v) for v in first["seed_values"]] if first["seed_values"] is not None else []
-            last_day = (first["last_ds"] - _EPOCH).days if first["last_ds"] is not None else None
-            seen = {}
-        first_day = (first["first_ds"] - _EPOCH).days if first["first_ds"] is not None else None
+        rows = pd.concat(list(batches)).sort_values(["series_id", "loaded_at", "date", "quantity_sold"])
+        held = json.loads(state.get[0]) if state.exists else {}
         out = []
-        for r in rows.itertuples(index=False):
-            day = (r.date - _EPOCH).days
-            if day in seen:
-                continue
-            seen[day] = int(r.loaded_at.timestamp())
-            base = {"series_id": r.series_id, "date": r.date, "quantity_sold": int(r.quantity_sold)}
-            if last_day is not None and day <= last_day:
-                out.append({**base, "status": "late", **{c: None for c in anomaly.FEATURES}})
-                continue
-            y = float(r.quantity_sold)
-            first_day = day if first_day is None else first_day
-            out.append({**base, "status": "scored", **_features(values, y, day, first_day)})
-            values = (values + [y])[-HISTORY:]
-            last_day = day
-        oldest = int(rows["loaded_at"].iloc[-1].timestamp()) - lateness_s
-        seen = {day: at for day, at in seen.items() if at >= oldest}
-        state.update((last_day, values, list(seen), list(seen.values())))
+        for name, arrived in groupby(rows.itertuples(index=False), attrgetter("series_id")):
+            found, held[name] = _accepted(list(arrived), held.get(name), lateness_s)
+            out += found
+        state.update((json.dumps(held),))
         yield pd.DataFrame(out, columns=[f.name for f in FEATURE_ROW.fields])
 
     return first_arrivals
 
 
 def _score_batch(rows: DataFrame, paths: dict, settings: AnomalySettings) -> DataFrame:
-    spark = rows.sparkSession
-    scaler = spark.read.parquet(paths["scaler"])
-    points = spark.read.parquet(paths["points"])
-    thresholds = spark.read.parquet(paths["thresholds"])
+    detectors = rows.sparkSession.read.parquet(paths["detectors"])
     scored = rows.filter(F.col("status") == "scored").withColumnRenamed("date", "ds")
-    z = anomaly.apply_scaler(scored, scaler, keep=["quantity_sold"])
-    buckets = [row.bucket for row in z.select(_bucket().alias("bucket")).distinct().collect()]
-    needed = points.filter(F.col("bucket").isin(buckets)).drop("bucket").join(z.select("series_id").distinct(), "series_id", "left_semi")
-    k = settings.knn_k
-
-    def knn(new: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
-        from elastica.kernels.neighbours import knn_scores
-
-        if new.empty:
-            return pd.DataFrame({"series_id": [], "ds": [], "score": []})
-        pts = train.sort_values("ds")[anomaly.Z_FEATURES].to_numpy(dtype=float)
-        q = new[anomaly.Z_FEATURES].to_numpy(dtype=float)
-        _, other = knn_scores(pts, k, q)
-        return pd.DataFrame({"series_id": new["series_id"].to_numpy(), "ds": new["ds"].to_numpy(), "score": other})
-
-    scores = (
-        z.groupBy("series_id")
-        .cogroup(needed.groupBy("series_id"))
-        .applyInPandas(knn, "series_id string, ds date, score double")
-    )
+    buckets = [row.bucket for row in scored.select(_bucket().alias("bucket")).distinct().collect()]
+    needed = detectors.filter(F.col("bucket").isin(buckets)).drop("bucket")
+    scores = detector.judge_by_neighbours(scored.select("series_id", "ds", *anomaly.FEATURES), needed, settings)
+    scores = scores.select("series_id", "ds", "score", F.when(~F.isnan("threshold"), F.col("threshold")).alias("threshold"))
     judged = (
         scored.select("series_id", "ds", "quantity_sold", "status")
         .join(scores, ["series_id", "ds"], "left")
-        .join(thresholds, "series_id", "left")
         .select(
             "series_id",
             F.col("ds").alias("date"),
@@ -231,7 +206,7 @@ def start_anomaly_stream(
         .select("series_id", "date", "quantity_sold", "loaded_at")
         .join(seeds, "series_id", "left")
     )
-    features = stream.groupBy("series_id").applyInPandasWithState(
+    features = stream.withColumn("bucket", _bucket()).groupBy("bucket").applyInPandasWithState(
         _stateful(int(pd.Timedelta(lateness).total_seconds())), FEATURE_ROW, STATE, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -113,6 +113,23 @@ def test_reports_are_matched_across_restarts(spark):
     assert ignored == [("A", 1.0), ("a", 9.0), ("later", 1.0), ("quiet", 1.0)]
 
 
+def test_arrivals_are_judged_as_in_batch_with_one_state_for_many_series(spark, monkeypatch):
+    monkeypatch.setattr(anomaly_check, "BUCKETS", 1)
+    root = tempfile.mkdtemp(prefix="stream-anomaly-")
+    demand = lambda s, d: 100 + (d * d + 31 * s) % 17 * 3
+    rows = [_row(f"{s}-WX-000{s}", d, demand(s, d), 15.0, d) for s in (1, 2, 3) for d in range(70)]
+    series = cleaning.to_series(cleaning.clean_sales(spark.createDataFrame(pd.DataFrame(rows), DAILY_SALES)))
+    paths = anomaly_check.fit_stream_model(series, "2024-04-30", f"{root}/model")
+    for part, days in enumerate((range(60, 66), range(66, 70))):
+        _write(spark, [r for r in rows if (r["date"] - dt.date(2024, 3, 1)).days in days], f"{root}/in/part-{part}")
+        query = anomaly_check.start_anomaly_stream(spark, f"{root}/in/*", paths, "2024-04-30", f"{root}/out", f"{root}/ckpt")
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    got = anomaly_check.read_stream_scores(spark, f"{root}/out").toPandas().sort_values(["series_id", "date"])
+    batch = anomaly.anomaly_labels(series, "2024-04-30").toPandas().sort_values(["series_id", "ds"])
+    assert len(got) == 30 and np.allclose(got[["score", "threshold"]], batch[["score", "threshold"]])
+    assert list(got.is_anomaly) == list(batch.is_anomaly)
+
+
 def test_override_requests_count_once_with_one_state_for_many(spark, monkeypatch):
     """Made-up requests: a copy in the same file, where the earlier one counts, and a retry after a restart."""
     monkeypatch.setattr(overrides, "BUCKETS", 1)
