@@ -86,9 +86,20 @@ def test_days_of_a_series_are_sorted_once(spark, capsys):
 def test_detectors_take_the_series_as_they_were_spread(spark, capsys):
     clean = spark.createDataFrame([("a", day(k), k) for k in range(40)], "series_id string, date date, quantity_sold long")
     anomaly.anomaly_knn(cleaning.to_series(clean)).explain()
-    # Once for the features and once for their scale; the fit itself shuffles nothing.
+    # Once for the series; features, scale and fit shuffle nothing.
     plan = capsys.readouterr().out
-    assert plan.count("Exchange hashpartitioning(series_id") == plan.count("REPARTITION_BY_NUM") == 2
+    assert plan.count("Exchange hashpartitioning(series_id") == plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_tasks_work_out_the_features_that_spark_does(spark):
+    y = np.random.default_rng(3).integers(0, 9, 60).astype(float)
+    rolled = anomaly.rolling_features(spark.createDataFrame([("a", day(k), float(v)) for k, v in enumerate(y)], SERIES))
+    expected = rolled.orderBy("ds").toPandas()[anomaly.FEATURES].to_numpy(dtype=float)
+    features = anomaly.features_of_values(y, np.arange(60) % 7)
+    assert (features == expected).all()
+    scaler = anomaly.fit_scaler(rolled).toPandas().iloc[0]
+    for part, values in zip("ms", anomaly.scaler_of_points(features)):
+        assert np.allclose(values, scaler[[f"{part}_{name}" for name in anomaly.FEATURES]].to_numpy(dtype=float), rtol=1e-14, atol=1e-14)
 
 
 def test_slopes_are_integrated_in_many_tasks(spark, capsys):
