@@ -1,8 +1,10 @@
 import pytest
 
+from elastica import session
 from elastica.operators import cleaning, features, quality
 from elastica.sources.tables import read_table
 from tests.oracle import check_against_sql
+from tests.samples import sales
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +98,15 @@ def test_missing_column_fails(spark, raw):
         cleaning.clean_sales(raw.drop("price"))
     with pytest.raises(ValueError):
         cleaning.clean_sales(raw.withColumn("date", raw.date.cast("string")))
+
+
+def test_large_sales_are_spread_before_copies_are_reduced(spark, scratch, monkeypatch, capsys):
+    """Reducing them sorts, so it must not start on whole splits of the files."""
+    sales(spark, [("a", k, 10.0, 5, None) for k in range(40)]).write.parquet(f"{scratch}/sales")
+    table = spark.read.parquet(f"{scratch}/sales")
+    monkeypatch.setattr(session, "PARTITION_BYTES", 3000)
+    found = cleaning.clean_sales(table, cleaning.REQUIRED_SALES_COLUMNS)
+    assert found.count() == 40 and found.columns == cleaning.REQUIRED_SALES_COLUMNS
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("SortAggregate") < plan.index("Exchange")
