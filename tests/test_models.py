@@ -12,6 +12,7 @@ from elastica.config import AnomalySettings, ElasticityPriors, ForecastSettings
 from elastica.kernels import ets
 from elastica.operators import anomaly, cleaning, conformal, draws, elasticity, features, forecast
 from elastica.sources.tables import read_table
+from tests.samples import sales
 
 FIRST_DAY = dt.date(2021, 3, 4)
 PROFILE = [40.0, 38.0, 45.0, 52.0, 71.0, 64.0, 30.0]  # demand by position in the week
@@ -175,6 +176,21 @@ def test_model_comparison_ranks_every_model(spark):
         assert (g.n_matched == 7).all()
 
 
+def test_demand_forest_trains_on_alike_rows_once(spark, monkeypatch):
+    """Its training rows follow the combinations of features, their weights the sales."""
+    from pyspark.ml.regression import RandomForestRegressor
+
+    clean = sales(spark, [(s, k, 10.0, 5 + k % 4, None) for s in "ab" for k in range(80)])
+    series = cleaning.to_series(clean)
+    feats = features.demand_features(clean).join(series.withColumnRenamed("ds", "date"), ["series_id", "date"])
+    seen, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(conformal, "_SHARES", 1)
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: seen.append(rows.toPandas()) or fit(self, rows))
+    assert conformal.demand_regression(feats, cleaning.calibration_split(series), num_trees=3).count() == 160
+    # Seven weekdays, sunny or not, and a level for each series.
+    assert len(seen[0]) <= 28 and seen[0].n_fit.sum() == 128
+
+
 def test_demand_regression_band(spark, tables_dir):
     clean = cleaning.clean_sales(read_table(spark, tables_dir, "daily_sales"))
     series = cleaning.to_series(clean)
