@@ -176,6 +176,16 @@ def test_model_comparison_ranks_every_model(spark):
         assert (g.n_matched == 7).all()
 
 
+def test_forest_scores_do_not_depend_on_the_trees_scored_together(monkeypatch):
+    from elastica.kernels import iforest
+
+    points = np.random.default_rng(3).normal(size=(90, 4))
+    forest = iforest.fit_forest(points, 7)
+    together = iforest.forest_scores(forest, points)
+    monkeypatch.setattr(iforest, "_CACHED", 700)
+    assert np.array_equal(iforest.forest_scores(forest, points), together)
+
+
 def test_demand_forest_trains_on_alike_rows_once(spark, monkeypatch):
     """Its training rows follow the combinations of features, their weights the sales."""
     from pyspark.ml.regression import RandomForestRegressor
